@@ -76,7 +76,7 @@ def run_sensor_stream(messages: DataFrame, out: str, checkpoint: str,
     stream = distinct_message_stream(messages, [S.TOPIC], delay)
     writer = (stream.writeStream.option("checkpointLocation", checkpoint)
               .foreachBatch(lambda df, batch_id: process_batch(df, batch_id, out)))
-    run_until_idle(writer, trigger or {"processingTime": "10 seconds"})
+    run_until_idle(writer, trigger)
 
 
 def read_summary(spark: SparkSession, out: str) -> DataFrame:
