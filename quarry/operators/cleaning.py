@@ -98,3 +98,10 @@ def filter_delimited(
 def _regex_literal(text: str) -> str:
     special = set(".^$*+?()[]{}|\\")
     return "".join("\\" + ch if ch in special else ch for ch in text)
+
+
+def parse_delimited(df: DataFrame, col: str, schema: str, sep: str = ",") -> DataFrame:
+    """Raw delimited lines to typed columns (fields beyond the schema are
+    ignored, missing or unparsable ones are null)."""
+    parsed = F.from_csv(F.col(col), schema, {"sep": sep, "mode": "PERMISSIVE"})
+    return df.withColumn("__parsed", parsed).select("*", "__parsed.*").drop("__parsed")

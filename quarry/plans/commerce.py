@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from quarry.operators.aggregates import MONEY, exact_sum, money, ratio
 from quarry.operators.joins import maybe_broadcast
+from quarry.operators.layout import cached
 from quarry.operators.ordering import number_rows, top_k
 from quarry.session import work_dir
 from quarry.sources.files import write_text_lines
@@ -71,19 +72,24 @@ def frequent_customers(spark: SparkSession, base: str, more_than: int = 10) -> D
 
 
 def customer_activity_job(spark: SparkSession, base: str, more_than: int = 10) -> DataFrame:
-    """Counts with most / least / frequent flags, from one joined view that is
-    cached for the three reports and released once they are stored."""
+    """Counts with most / least / frequent flags, from one joined view.
+
+    The view is transactions joined to their customers, reduced to one row
+    per customer before the join (so it stays as small as the customer
+    list). It is cached while the most-active, least-active and frequent
+    reports read it, and released once the combined report is stored.
+    """
     users = read_table(spark, base, "users").select(F.col("id").alias("customer_id"), "name")
-    joined = _txn(spark, base).join(maybe_broadcast(users), "customer_id").select("customer_id", "name")
-    joined = joined.persist()
+    counts = _txn(spark, base).where(F.col("customer_id").isNotNull()) \
+        .groupBy("customer_id").agg(F.count(F.lit(1)).alias("transaction_count"))
+    view = counts.join(users, "customer_id")
     out = work_dir(spark, "customer_activity")
-    try:
-        counts = joined.groupBy("customer_id", "name").agg(F.count(F.lit(1)).alias("transaction_count"))
-        most = top_k(counts, [F.col("transaction_count").desc(), F.col("customer_id").asc()], 1) \
+    with cached(view):
+        most = top_k(view, [F.col("transaction_count").desc(), F.col("customer_id").asc()], 1) \
             .select("customer_id", F.lit(True).alias("is_most"))
-        least = top_k(counts, [F.col("transaction_count").asc(), F.col("customer_id").asc()], 1) \
+        least = top_k(view, [F.col("transaction_count").asc(), F.col("customer_id").asc()], 1) \
             .select("customer_id", F.lit(True).alias("is_least"))
-        report = counts.join(F.broadcast(most), "customer_id", "left").join(F.broadcast(least), "customer_id", "left")
+        report = view.join(F.broadcast(most), "customer_id", "left").join(F.broadcast(least), "customer_id", "left")
         report = report.select(
             "customer_id", "name", "transaction_count",
             F.coalesce("is_most", F.lit(False)).alias("is_most"),
@@ -91,8 +97,6 @@ def customer_activity_job(spark: SparkSession, base: str, more_than: int = 10) -
             (F.col("transaction_count") > more_than).alias("is_frequent"),
         )
         report.write.mode("overwrite").parquet(out)
-    finally:
-        joined.unpersist()
     return spark.read.parquet(out)
 
 

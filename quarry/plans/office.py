@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.operators import ledger
-from quarry.operators.joins import maybe_broadcast
+from quarry.operators.joins import join_lookup_default
 from quarry.session import use_utc
 from quarry.sources.messages import payload_text, read_topics
 from quarry.tables import read_table
@@ -132,14 +132,13 @@ def equipment_stock_levels(spark: SparkSession, base: str) -> DataFrame:
 def allocation_item_lookup(spark: SparkSession, base: str) -> DataFrame:
     """Each allocation request with its item as a nested record, or a placeholder."""
     reqs = equipment_requests(spark, base).where(F.col("action") == "allocate")
-    r = read_table(spark, base, "resources").select(
-        F.col("resource_id").alias("__rid"), F.struct(
-            F.col("resource_id").alias("id"), "name", "kind", "status").alias("__item"))
-    j = reqs.join(maybe_broadcast(r), F.col("itemId") == F.col("__rid"), "left")
-    placeholder = F.struct(F.col("itemId").alias("id"), F.lit("Unknown").alias("name"),
-                           F.lit(None).cast("string").alias("kind"), F.lit("unknown").alias("status"))
-    return j.select(F.col("requestId").alias("request_id"),
-                    F.when(F.col("__rid").isNotNull(), F.col("__item")).otherwise(placeholder).alias("item"))
+    resources = read_table(spark, base, "resources")
+    j = join_lookup_default(
+        reqs, resources, "itemId", "resource_id", "item",
+        fields={"id": F.col("resource_id"), "name": F.col("name"), "kind": F.col("kind"), "status": F.col("status")},
+        default={"id": F.col("itemId"), "name": F.lit("Unknown"), "kind": F.lit(None).cast("string"),
+                 "status": F.lit("unknown")})
+    return j.select(F.col("requestId").alias("request_id"), "item")
 
 
 # ---------------------------------------------------------------- reference SQL

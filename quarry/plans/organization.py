@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from quarry.functions.text import trim_space
 from quarry.operators.aggregates import nest_children
+from quarry.operators.cleaning import filter_compare, filter_in
 from quarry.operators.hierarchy import subtrees, tree_paths
 from quarry.operators.joins import flag_reference, join_nested
 from quarry.operators.ordering import number_rows
@@ -125,8 +126,8 @@ def salary_by_department(spark: SparkSession, base: str) -> DataFrame:
 def high_earners_in_cities(spark: SparkSession, base: str, above: int = 100000,
                            cities=("Norvale", "Amberton")) -> DataFrame:
     """Users earning strictly more than ``above`` in one of ``cities``."""
-    u = read_table(spark, base, "users")
-    return u.where((F.col("salary") > above) & F.col("city").isin(list(cities))).select("id", "name", "city", "salary")
+    u = filter_in(filter_compare(read_table(spark, base, "users"), "salary", gt=above), "city", cities)
+    return u.select("id", "name", "city", "salary")
 
 
 # ---------------------------------------------------------------- reference SQL

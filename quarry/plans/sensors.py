@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from quarry.functions import protobuf
 from quarry.functions.dates import hour_label, hour_start, millis_to_timestamp, previous_hour_label
 from quarry.operators.aggregates import ratio
-from quarry.operators.cleaning import in_ranges
+from quarry.operators.cleaning import filter_text, in_ranges
 from quarry.session import use_utc, work_dir
 from quarry.sources.messages import read_topics
 
@@ -251,7 +251,7 @@ def paginate(df: DataFrame, order_by: Sequence[Column], page: int, size: int) ->
 def sensor_table_page(spark: SparkSession, base: str, prefix: str = "SENSOR-1", page: int = 2, size: int = 10) -> DataFrame:
     """One page of the sensor summary filtered by an id prefix (any case)."""
     s = summarize(valid_readings(readings(spark, base)))
-    s = s.where(F.lower(F.col("sensorId")).startswith(prefix.lower()))
+    s = filter_text(s, "sensorId", prefix, mode="prefix", ignore_case=True)
     s = s.select("sensorId", "avgTemperature", "avgHumidity", "weight")
     return paginate(s, [F.col("sensorId").asc()], page, size)
 
