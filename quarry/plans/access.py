@@ -95,7 +95,7 @@ def audit(requests: DataFrame, users: DataFrame, units: DataFrame, grants: DataF
 
 def access_audit(spark: SparkSession, base: str) -> DataFrame:
     """Judge every logged API request."""
-    msgs = read_topics(spark, base, "topic_messages", ["api-requests"])
+    msgs = read_topics(spark, base, "topic_messages", ["api-requests"], ["value"])
     reqs = msgs.select(F.from_json(payload_text(), API_REQUEST).alias("p")).select("p.*")
     return audit(reqs, read_table(spark, base, "users"), read_table(spark, base, "org_units"), default_grants(spark))
 

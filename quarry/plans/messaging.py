@@ -187,7 +187,7 @@ def reminder_schedule(spark: SparkSession, base: str, as_of: str = "2024-03-11 0
 
 def _batch_reminders(spark, base, topics=REMINDER_TOPICS):
     use_utc(spark)
-    d = decode_reminders(read_topics(spark, base, "topic_messages", topics))
+    d = decode_reminders(read_topics(spark, base, "topic_messages", topics, ["timestamp", "value"]))
     return d.where(F.col("error").isNull())
 
 

@@ -34,7 +34,7 @@ def _order_cols():
 # ---------------------------------------------------------------- equipment
 
 def equipment_requests(spark: SparkSession, base: str) -> DataFrame:
-    msgs = read_topics(spark, base, "topic_messages", ["equipment-requests"])
+    msgs = read_topics(spark, base, "topic_messages", ["equipment-requests"], ["timestamp", "value"])
     p = F.from_json(payload_text(), EQUIPMENT_REQUEST)
     return msgs.select(p.alias("p"), *_order_cols()).select("p.*", "ts", "part", "off")
 

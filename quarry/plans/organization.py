@@ -60,7 +60,7 @@ def organization_documents(spark: SparkSession, base: str) -> DataFrame:
 
 
 def user_changes(spark: SparkSession, base: str) -> DataFrame:
-    msgs = read_topics(spark, base, "topic_messages", ["user-changes"])
+    msgs = read_topics(spark, base, "topic_messages", ["user-changes"], ["timestamp", "value"])
     c = msgs.select(F.from_json(payload_text(), USER_CHANGE).alias("c"), F.col("timestamp").alias("ts"),
                     F.col("partition").alias("part"), F.col("offset").alias("off")).select("c.*", "ts", "part", "off")
     return c.where(F.col("op").isin("update", "delete") & F.col("id").isNotNull())

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from quarry.operators.aggregates import MONEY, agg_holiday_comparison, agg_measure_totals, exact_sum, ratio
 from quarry.operators.joins import maybe_broadcast
+from quarry.operators.layout import cached
 from quarry.operators.windows import lag_trend
 from quarry.session import work_dir
 from quarry.sources.files import copy_as_csv, write_partitioned
@@ -54,12 +55,14 @@ def enrich_sales(sales: DataFrame, features: DataFrame, stores: DataFrame) -> Da
     """Left-match each sale to its features on (Store, Date, IsHoliday), then
     to its store. A null holiday flag never matches (equi-join semantics).
 
-    Features grow with stores times weeks, so their join is left to Spark's
-    size estimate; the stores table is broadcast when its size is proven small.
+    Both dimensions are broadcast only when their size is proven small;
+    features grow with stores times weeks, and beyond the bound their join
+    becomes a shuffle join (AQE splits hot store partitions).
     """
     f = features.select("Store", "Date", "IsHoliday", *FEATURE_COLUMNS)
     s = stores.select("Store", "Type", "Size")
-    out = sales.join(f, ["Store", "Date", "IsHoliday"], "left").join(maybe_broadcast(s), ["Store"], "left")
+    out = sales.join(maybe_broadcast(f), ["Store", "Date", "IsHoliday"], "left") \
+        .join(maybe_broadcast(s), ["Store"], "left")
     return out.select(*SALES_COLUMNS, *FEATURE_COLUMNS, "Type", "Size")
 
 
@@ -220,25 +223,53 @@ def sales_raw_copy(spark: SparkSession, base: str) -> DataFrame:
     return copy_as_csv(spark, raw, work_dir(spark, "sales_csv_copy"), SCHEMAS["weekly_sales"])
 
 
+def report_state(valid: DataFrame) -> DataFrame:
+    """Exact sums and row counts per (Store, Dept, IsHoliday): small (one row
+    per series and flag) and enough to derive the store, department and
+    holiday reports without another pass over the sales."""
+    return valid.groupBy("Store", "Dept", "IsHoliday").agg(
+        exact_sum("Weekly_Sales").alias("total"), F.count(F.lit(1)).alias("n"))
+
+
+def reports_from_state(state: DataFrame) -> dict[str, DataFrame]:
+    """Store, department and holiday reports from :func:`report_state`."""
+    per_store = state.groupBy("Store").agg(F.sum("total").cast(MONEY).alias("__t"), F.sum("n").alias("__n"))
+    store = per_store.select(
+        "Store", (F.col("__t").cast("double") / F.lit(1_000_000.0)).alias("Total_Weekly_Sales_Millions"),
+        ratio(F.col("__t"), F.col("__n")).alias("Average_Weekly_Sales"), "__t",
+    ).orderBy(F.col("__t").desc(), F.col("Store").asc()).drop("__t")
+    per_dept = state.groupBy("Store", "Dept").agg(
+        F.sum("total").cast(MONEY).alias("Total_Department_Sales"), F.sum("n").alias("__n"))
+    department = per_dept.select(
+        "Store", "Dept", "Total_Department_Sales",
+        ratio(F.col("Total_Department_Sales"), F.col("__n")).alias("Average_Department_Sales"),
+    ).orderBy(F.col("Store").asc(), F.col("Total_Department_Sales").desc(), F.col("Dept").asc())
+    holiday = state.where(F.col("IsHoliday").isNotNull()).groupBy("Store", "Dept").agg(
+        F.sum(F.when(F.col("IsHoliday"), F.col("total"))).cast(MONEY).alias("Holiday_Sales"),
+        F.sum(F.when(~F.col("IsHoliday"), F.col("total"))).cast(MONEY).alias("Non_Holiday_Sales"),
+    ).orderBy("Store", "Dept")
+    return {"store_report": store, "department_report": department, "holiday_report": holiday}
+
+
 def run_sales_batch_job(spark: SparkSession, base: str, out: str) -> dict[str, str]:
     """The whole batch job: load with declared schemas, validate, enrich and
     store, then write the store, department, trend and holiday reports.
 
-    Valid sales feed four reports, so they are cached for the job and
-    released at the end. Every output folder is overwritten.
+    The sales table is scanned three times with pruned columns (enrichment,
+    trend, report state) instead of being cached whole; the three reports
+    come from one small cached aggregate. Every output folder is overwritten.
     """
-    sales = _valid(spark, base).persist()
-    try:
-        features = valid_features(read_table(spark, base, "store_features"))
-        stores = valid_stores(read_table(spark, base, "stores"))
-        paths = {name: f"{out}/{name}" for name in ("enriched", "store_report", "department_report", "trend", "holiday_report")}
-        write_partitioned(enrich_sales(sales, features, stores), paths["enriched"], ["Store", "Date"])
-        store_report(sales).write.mode("overwrite").parquet(paths["store_report"])
-        department_report(sales).write.mode("overwrite").parquet(paths["department_report"])
-        weekly_trend(sales).write.mode("overwrite").parquet(paths["trend"])
-        holiday_report(sales).write.mode("overwrite").json(paths["holiday_report"])
-    finally:
-        sales.unpersist()
+    sales = _valid(spark, base)
+    features = valid_features(read_table(spark, base, "store_features"))
+    stores = valid_stores(read_table(spark, base, "stores"))
+    paths = {name: f"{out}/{name}" for name in ("enriched", "store_report", "department_report", "trend", "holiday_report")}
+    write_partitioned(enrich_sales(sales, features, stores), paths["enriched"], ["Store", "Date"])
+    weekly_trend(sales).write.mode("overwrite").parquet(paths["trend"])
+    with cached(report_state(sales)) as state:
+        reports = reports_from_state(state)
+        reports["store_report"].write.mode("overwrite").parquet(paths["store_report"])
+        reports["department_report"].write.mode("overwrite").parquet(paths["department_report"])
+        reports["holiday_report"].write.mode("overwrite").json(paths["holiday_report"])
     return paths
 
 

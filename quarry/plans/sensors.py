@@ -74,7 +74,7 @@ def valid_readings(decoded: DataFrame) -> DataFrame:
 def readings(spark: SparkSession, base: str) -> DataFrame:
     """Decoded sensor messages of a stored topic dump, with reasons."""
     use_utc(spark)
-    return decode_readings(read_topics(spark, base, "sensor_messages", [TOPIC]))
+    return decode_readings(read_topics(spark, base, "sensor_messages", [TOPIC], ["timestamp", "value"]))
 
 
 # ---------------------------------------------------------------- summaries
@@ -242,16 +242,23 @@ def sensor_retention_plan(spark: SparkSession, base: str, as_of: str = "2024-03-
 def paginate(df: DataFrame, order_by: Sequence[Column], page: int, size: int) -> DataFrame:
     """Rows ``(page-1)*size+1 .. page*size`` of a total order, with
     ``page_count = ceil(rows / size)``. The page is a bounded top-n; the
-    count is one aggregate attached as a scalar."""
+    count is one aggregate attached as a scalar subquery, so ``df`` is
+    evaluated twice: page over a stored (small) table, not a raw scan."""
     total = df.select(F.count(F.lit(1))).scalar()
     rows = df.orderBy(*order_by).offset((page - 1) * size).limit(size)
     return rows.withColumn("page_count", F.ceil(total / F.lit(size)).cast("int"))
 
 
 def sensor_table_page(spark: SparkSession, base: str, prefix: str = "SENSOR-1", page: int = 2, size: int = 10) -> DataFrame:
-    """One page of the sensor summary filtered by an id prefix (any case)."""
-    s = summarize(valid_readings(readings(spark, base)))
-    s = filter_text(s, "sensorId", prefix, mode="prefix", ignore_case=True)
+    """One page of the sensor summary filtered by an id prefix (any case).
+
+    As on the dashboard, the summary is published first (one row per
+    sensor) and the page and its page count are read from it, so the
+    messages are decoded once.
+    """
+    out = work_dir(spark, "sensor_summary")
+    summarize(valid_readings(readings(spark, base))).write.mode("overwrite").parquet(out)
+    s = filter_text(spark.read.schema(SUMMARY_SCHEMA).parquet(out), "sensorId", prefix, mode="prefix", ignore_case=True)
     s = s.select("sensorId", "avgTemperature", "avgHumidity", "weight")
     return paginate(s, [F.col("sensorId").asc()], page, size)
 

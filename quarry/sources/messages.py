@@ -44,9 +44,18 @@ def distinct_message_stream(df: DataFrame, topics: Sequence[str] | None = None,
     return df.withWatermark("timestamp", delay).dropDuplicates(IDENTITY + ["timestamp"])
 
 
-def read_topics(spark: SparkSession, base: str, table: str, topics: Sequence[str] | None = None) -> DataFrame:
-    """Distinct messages of ``topics`` from a stored topic dump."""
-    return distinct_messages(read_table(spark, base, table), topics)
+def read_topics(spark: SparkSession, base: str, table: str, topics: Sequence[str] | None = None,
+                columns: Sequence[str] | None = None) -> DataFrame:
+    """Distinct messages of ``topics`` from a stored topic dump.
+
+    ``columns`` (besides the identity) narrows what the scan reads and the
+    deduplication shuffles.
+    """
+    df = read_table(spark, base, table)
+    if columns is not None:
+        keep = list(dict.fromkeys(IDENTITY + list(columns)))
+        df = df.select(*keep)
+    return distinct_messages(df, topics)
 
 
 def replay_topics(spark: SparkSession, base: str, table: str, max_files_per_trigger: int | None = None) -> DataFrame:
