@@ -6,7 +6,7 @@ their sinks stored.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.functions.dates import millis_to_timestamp
@@ -80,9 +80,8 @@ def transaction_window_totals(spark: SparkSession, base: str) -> DataFrame:
     out = work_dir(spark, "transaction_windows")
     run_window_updates(spark, base, out)
     u = _read_updates(spark, out)
-    latest = u.withColumn("__r", F.row_number().over(
-        Window.partitionBy("window_start").orderBy(F.col("batch_id").desc())))
-    return latest.where(F.col("__r") == 1).select("window_start", "window_end", "total_amount")
+    latest = u.groupBy("window_start").agg(F.max_by(F.struct("window_end", "total_amount"), "batch_id").alias("w"))
+    return latest.select("window_start", "w.window_end", "w.total_amount")
 
 
 def enrich_orders(orders: DataFrame, users: DataFrame) -> DataFrame:
