@@ -100,7 +100,7 @@ def access_audit(spark: SparkSession, base: str) -> DataFrame:
     return audit(reqs, read_table(spark, base, "users"), read_table(spark, base, "org_units"), default_grants(spark))
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- the same results in SQL (DuckDB dialect), checked by the tests
 
 ACCESS_AUDIT_SQL = """
 WITH msgs AS (SELECT DISTINCT topic, "partition", "offset", value FROM topic_messages WHERE topic = 'api-requests'),

@@ -168,10 +168,18 @@ def sorted_pairs_text(spark: SparkSession, base: str) -> DataFrame:
     order = [F.col("product_id").asc(), F.col("list_price").asc()]
     numbered = number_rows(pairs, order, "position").select("position", price_line("product_id", "list_price").alias("line"))
     out = work_dir(spark, "sorted_pairs")
-    write_text_lines(numbered.orderBy("position"), out)
+    write_text_lines(numbered.orderBy("position"), f"{out}/lines")
     return numbered
 
 
+def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Lines of a text folder written in order, numbered from 1 in file order
+    (part files sort by name, lines keep their order within a file)."""
+    lines = spark.read.text(path).select(F.input_file_name().alias("__f"), F.col("value").alias("line"),
+                                          F.monotonically_increasing_id().alias("__i"))
+    return number_rows(lines, [F.col("__f"), F.col("__i")], "position").select("position", "line")
+
+
 def completed_orders_export(spark: SparkSession, base: str, status: str = "F") -> DataFrame:
     """Orders with status ``F`` (completed), stored as Parquet and read back.
     The status filter is pushed into the Parquet scan."""
@@ -180,7 +188,7 @@ def completed_orders_export(spark: SparkSession, base: str, status: str = "F") -
     return spark.read.schema(SCHEMAS["orders"]).parquet(out)
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- the same results in SQL (DuckDB dialect), checked by the tests
 
 _COUNTS_SQL = """counts AS (
   SELECT t.customer_id, COUNT(*) AS transaction_count

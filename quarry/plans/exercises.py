@@ -105,7 +105,7 @@ def delimited_line_filter(spark: SparkSession, base: str, threshold: int = 50000
     return ls.where(F.coalesce(value < threshold, F.lit(False)))
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- the same results in SQL (DuckDB dialect), checked by the tests
 
 _LINES_SQL = """lns AS (
   SELECT rtrim(unnest(string_split(text, chr(10))), ' ') AS line FROM documents WHERE text IS NOT NULL)"""

@@ -210,7 +210,7 @@ def reminder_message_keys(spark: SparkSession, base: str) -> DataFrame:
     return r.select("topic", "partition", "offset", key.alias("message_key"))
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- the same results in SQL (DuckDB dialect), checked by the tests
 
 _MSGS = """msgs AS (SELECT DISTINCT topic, "partition", "offset", "timestamp", key, value FROM topic_messages
          WHERE topic IN ({topics})),

@@ -141,7 +141,7 @@ def allocation_item_lookup(spark: SparkSession, base: str) -> DataFrame:
     return j.select(F.col("requestId").alias("request_id"), "item")
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- the same results in SQL (DuckDB dialect), checked by the tests
 
 # The ledger as a recursive query: per item, step through events in arrival
 # order carrying the free stock and the list of open allocations.

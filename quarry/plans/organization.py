@@ -130,7 +130,7 @@ def high_earners_in_cities(spark: SparkSession, base: str, above: int = 100000,
     return u.select("id", "name", "city", "salary")
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- the same results in SQL (DuckDB dialect), checked by the tests
 
 UNIT_HIERARCHY_SQL = """
 WITH RECURSIVE t(unit_id, root_id, depth, path_ids, path_names) AS (

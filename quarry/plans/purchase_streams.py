@@ -113,7 +113,7 @@ def order_stream_enrichment(spark: SparkSession, base: str) -> DataFrame:
     return spark.read.schema(ENRICHED_ORDER_SCHEMA).json(f"{out}/data")
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- the same results in SQL (DuckDB dialect), checked by the tests
 
 ORDER_STREAM_ENRICHMENT_SQL = """
 WITH msgs AS (SELECT DISTINCT topic, "partition", "offset", value FROM topic_messages WHERE topic = 'orders'),

@@ -138,7 +138,7 @@ def ratings_by_year_layout(spark: SparkSession, base: str) -> DataFrame:
     return spark.read.schema(RATINGS_YEAR_SCHEMA).parquet(out).select("userId", "movieId", "rating", "year")
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- the same results in SQL (DuckDB dialect), checked by the tests
 
 _TAGS_SQL = """tags AS (
   SELECT DISTINCT movieId, CASE WHEN g = 'Sci-Fi' THEN 'Science Fiction' ELSE g END AS genre

@@ -280,7 +280,7 @@ def sales_batch_job(spark: SparkSession, base: str) -> DataFrame:
         F.col("Total_Weekly_Sales_Millions").desc(), F.col("Store").asc())
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- the same results in SQL (DuckDB dialect), checked by the tests
 
 _VALID_SQL = """valid AS (
   SELECT * FROM weekly_sales

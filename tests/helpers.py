@@ -1,4 +1,4 @@
-"""Shared test helpers: run reference SQL in DuckDB and compare row multisets."""
+"""Shared test helpers: run equivalent SQL in DuckDB and compare row multisets."""
 
 from __future__ import annotations
 
