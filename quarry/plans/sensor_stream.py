@@ -35,3 +35,12 @@ def sensor_running_summary(spark: SparkSession, base: str) -> DataFrame:
 def sensor_hourly_archive(spark: SparkSession, base: str) -> DataFrame:
     """The event-hour archive of valid readings as proto3 bytes, read back."""
     return stream.read_archive(spark, run(spark, base))
+
+
+def sensor_archive_latest_hour(spark: SparkSession, base: str) -> DataFrame:
+    """The dashboard's snapshot served from the archive: the rows of the
+    newest event-hour folder only, found from the folder names and read
+    with a pruned scan (no other hour is opened)."""
+    out = run(spark, base)
+    newest = stream.newest_archived_hour(spark, out)
+    return newest.select(F.translate("hour", "-", "/").alias("hour"), "partition", "offset", "sensorId", "value")

@@ -223,6 +223,16 @@ def sensor_hourly_anomaly_rate(spark: SparkSession, base: str) -> DataFrame:
              "sensors")
 
 
+def sensor_dead_letter_summary(spark: SparkSession, base: str) -> DataFrame:
+    """Invalid messages per UTC broker day and reason, with the sensors they
+    name (undecodable payloads name none): where bad producers show up."""
+    d = readings(spark, base).where(F.col("reason").isNotNull())
+    d = d.withColumn("day", F.to_date("broker_time"))
+    return d.groupBy("day", "reason").agg(
+        F.count(F.lit(1)).alias("messages"),
+        F.count_distinct(F.when(F.col("sensorId") != "", F.col("sensorId"))).alias("sensors"))
+
+
 def retention_plan(hours: DataFrame, hour_col: str, as_of: str, keep_days: int) -> DataFrame:
     """Mark hours whose end lies at or before ``as_of - keep_days`` as expired.
 

@@ -113,3 +113,22 @@ def test_transaction_windows_stay_within_bounds(spark, scratch, parts):
     assert set(lower) <= set(got) <= set(upper)
     for k, v in got.items():
         assert lower.get(k, 0) <= v <= upper[k]
+
+
+def test_archive_latest_hour_is_the_newest_folder(spark):
+    from quarry.plans import sensor_stream
+
+    base = data_dir("sf0.001")
+    got = sensor_stream.sensor_archive_latest_hour(spark, base)
+    rows = got.collect()
+    valid = sensors.valid_readings(sensors.readings(spark, base))
+    newest = valid.select(F.max(F.date_format("event_time", "yyyy/MM/dd/HH"))).collect()[0][0]
+    want = valid.where(F.date_format("event_time", "yyyy/MM/dd/HH") == newest)
+    assert {r.hour for r in rows} == {newest}
+    assert sorted((r.partition, r.offset) for r in rows) == sorted((r.partition, r.offset) for r in want.collect())
+
+
+def test_dead_letter_summary_counts_every_invalid_message(spark):
+    base = data_dir("sf0.01")
+    total = sensors.sensor_dead_letter_summary(spark, base).agg(F.sum("messages")).collect()[0][0]
+    assert total == sensors.sensor_invalid_messages(spark, base).count()
