@@ -13,18 +13,28 @@ from pyspark.sql import DataFrame, SparkSession
 from quarry.sources.files import list_folders, path_exists
 
 
+def _versions(spark: SparkSession, base: str) -> list[int]:
+    names = list_folders(spark, base)
+    return sorted((int(n.split("=", 1)[1]) for n in names if n.startswith("version=")), reverse=True)
+
+
 def complete_versions(spark: SparkSession, base: str) -> list[int]:
-    out = []
-    for name in list_folders(spark, base):
-        if name.startswith("version=") and path_exists(spark, f"{base}/{name}/_SUCCESS"):
-            out.append(int(name.split("=", 1)[1]))
-    return sorted(out)
+    """All complete versions, oldest first."""
+    return sorted(v for v in _versions(spark, base) if path_exists(spark, f"{base}/version={v}/_SUCCESS"))
 
 
 def latest_version(spark: SparkSession, base: str, before: int | None = None) -> int | None:
-    """Newest complete version, optionally strictly below ``before``."""
-    vs = [v for v in complete_versions(spark, base) if before is None or v < before]
-    return vs[-1] if vs else None
+    """Newest complete version, optionally strictly below ``before``.
+
+    One folder listing, then completeness is checked from the newest
+    version down, so the cost does not grow with the number of versions.
+    """
+    for v in _versions(spark, base):
+        if before is not None and v >= before:
+            continue
+        if path_exists(spark, f"{base}/version={v}/_SUCCESS"):
+            return v
+    return None
 
 
 def read_version(spark: SparkSession, base: str, version: int, schema: str, fmt: str = "parquet") -> DataFrame:
