@@ -11,9 +11,10 @@ MONEY = "decimal(18,2)"
 
 
 def money(col: str | Column) -> Column:
-    """A monetary double taken to cents as an exact decimal."""
+    """A monetary double taken to cents as an exact decimal (half-up on its
+    shortest decimal form). NaN and infinities are not amounts: null."""
     c = F.col(col) if isinstance(col, str) else col
-    return c.cast(MONEY)
+    return c.try_cast(MONEY)
 
 
 def exact_sum(col: str | Column) -> Column:

@@ -157,7 +157,7 @@ def transaction_date_parse(spark: SparkSession, base: str) -> DataFrame:
 
 def price_line(product: str, price: str) -> F.Column:
     """``(product,price)`` with the price rounded half-up to two decimals."""
-    p = F.round(F.col(price), 2).cast("decimal(38,2)").cast("string")
+    p = F.round(F.col(price), 2).try_cast("decimal(38,2)").cast("string")
     return F.concat(F.lit("("), F.col(product).cast("string"), F.lit(","), p, F.lit(")"))
 
 

@@ -15,7 +15,7 @@ from quarry.functions.dates import year_of
 from quarry.functions.text import remap_values, split_tags
 from quarry.operators.aggregates import agg_dedup_audit, agg_duplicate_keys, ratio
 from quarry.operators.joins import maybe_broadcast
-from quarry.session import work_dir
+from quarry.session import use_utc, work_dir
 from quarry.sources.files import read_avro, write_avro, write_csv, write_partitioned
 from quarry.tables import SCHEMAS, read_table
 
@@ -57,6 +57,7 @@ def genre_average_rating(spark: SparkSession, base: str) -> DataFrame:
 
 def genre_rating_by_year(spark: SparkSession, base: str) -> DataFrame:
     """Mean rating per genre and rating year."""
+    use_utc(spark)
     ratings = read_table(spark, base, "ratings").where(F.col("rating").isNotNull())
     ratings = ratings.withColumn("year", year_of(F.col("timestamp"))).where(F.col("year").isNotNull())
     out = tag_average(ratings, movie_genres(read_table(spark, base, "movies")), "movieId", ["year"], "rating")
@@ -131,6 +132,7 @@ def ratings_by_user_layout(spark: SparkSession, base: str) -> DataFrame:
 
 def ratings_by_year_layout(spark: SparkSession, base: str) -> DataFrame:
     """Ratings with the timestamp replaced by its year, one folder per year."""
+    use_utc(spark)
     r = read_table(spark, base, "ratings")
     r = r.select("userId", "movieId", "rating", year_of(F.col("timestamp")).alias("year"))
     out = work_dir(spark, "ratings_by_year")
