@@ -268,3 +268,16 @@ def test_sorted_pairs_text_folder_keeps_the_order(spark):
     back = commerce.read_text_lines(spark, f"{root}/{new[0]}/lines")
     assert [tuple(r) for r in back.orderBy("position").collect()] == \
         [tuple(r) for r in numbered.orderBy("position").collect()]
+
+
+def test_nan_amounts_do_not_break_money_sums(spark):
+    d = dt.date(2022, 1, 7)
+    rows = [(1, 1, d, float("nan"), False), (1, 1, d, 2.5, False), (1, 2, d, float("inf"), True)]
+    out = {r.Store: r for r in sales.store_report(sales.valid_sales(spark.createDataFrame(rows, SALES))).collect()}
+    assert out[1].Total_Weekly_Sales_Millions == 2.5 / 1e6
+
+
+def test_number_rows_spreads_heavy_ties(spark):
+    df = spark.range(0, 300, numPartitions=5).select((F.col("id") % 3 == 0).cast("int").alias("k"))
+    got = [r.position for r in number_rows(df, [F.col("k")]).collect()]
+    assert sorted(got) == list(range(1, 301))
