@@ -7,7 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from quarry.plans import purchase_streams, sales, sales_stream, sensors
+from quarry.plans import purchase_streams, sales_stream, sensors
 from quarry.sources.messages import replay_topics
 from quarry.streaming import sensors as sensor_stream
 from tests.helpers import assert_same_rows, data_dir, spark_rows
