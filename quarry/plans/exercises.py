@@ -1,6 +1,6 @@
 """Word, character and token counts over documents, and key exercises over
-orders: parity filters, grouped lists, expanded counts, buckets, partition
-layouts and delimited-line filters.
+orders: parity filters, grouped lists, expanded counts, buckets and
+partition layouts.
 """
 
 from __future__ import annotations
@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from quarry.functions.text import code_points, line_tokens, lines
 from quarry.operators.aggregates import agg_expand_count, agg_first_n, agg_group_collect
-from quarry.operators.cleaning import delimited_field, filter_modulo
+from quarry.operators.cleaning import filter_modulo
 from quarry.operators.layout import partition_profile, write_copies
 from quarry.session import work_dir
 from quarry.tables import read_table
@@ -91,20 +91,6 @@ def repartition_layouts(spark: SparkSession, base: str, counts=(2, 4, 8)) -> Dat
         F.count(F.lit(1)).alias("row_count"), F.sum("o_orderkey").cast("bigint").alias("key_sum"))
 
 
-def user_lines(users: DataFrame) -> DataFrame:
-    """Users as ``id,name,city,salary`` text lines, nulls as empty fields."""
-    def f(c):
-        return F.coalesce(F.col(c).cast("string"), F.lit(""))
-    return users.select(F.concat_ws(",", f("id"), f("name"), f("city"), f("salary")).alias("line"))
-
-
-def delimited_line_filter(spark: SparkSession, base: str, threshold: int = 50000) -> DataFrame:
-    """User lines whose fourth comma-separated field is an integer below ``threshold``."""
-    ls = user_lines(read_table(spark, base, "users"))
-    value = delimited_field("line", 3, ",").try_cast("bigint")
-    return ls.where(F.coalesce(value < threshold, F.lit(False)))
-
-
 # ---------------------------------------------------------------- the same results in SQL (DuckDB dialect), checked by the tests
 
 _LINES_SQL = """lns AS (
@@ -149,11 +135,3 @@ SELECT CAST(p AS INTEGER) AS partitions, (SELECT COUNT(*) FROM orders) AS row_co
        (SELECT CAST(SUM(o_orderkey) AS BIGINT) FROM orders) AS key_sum
 FROM (VALUES (2), (4), (8)) v(p)
 """
-
-DELIMITED_LINE_FILTER_SQL = """
-WITH l AS (
-  SELECT concat_ws(',', COALESCE(CAST(id AS VARCHAR), ''), COALESCE(name, ''), COALESCE(city, ''),
-                   COALESCE(CAST(salary AS VARCHAR), '')) AS line FROM users)
-SELECT line FROM l
-WHERE len(string_split(line, ',')) >= 4 AND TRY_CAST(string_split(line, ',')[4] AS BIGINT) < 50000
-"""

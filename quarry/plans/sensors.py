@@ -173,16 +173,6 @@ def sensor_hourly_summary(spark: SparkSession, base: str) -> DataFrame:
     return summarize(v, ["sensorId", "hour"])
 
 
-def sensor_summary_merge(spark: SparkSession, base: str, split: str = "2024-03-07 12:00:00") -> DataFrame:
-    """Summaries of the readings stored before and after ``split`` (broker
-    time, UTC), merged row-wise as each streaming batch does."""
-    v = valid_readings(readings(spark, base))
-    cut = F.to_timestamp(F.lit(split))
-    old = summarize(v.where(F.col("broker_time") < cut))
-    new = summarize(v.where(F.col("broker_time") >= cut))
-    return merge_published(old, new)
-
-
 def latest_hour(valid: DataFrame) -> DataFrame:
     """Valid readings of the newest event hour only (compared as times)."""
     newest = valid.select(F.max(hour_start(F.col("event_time")))).scalar()

@@ -102,7 +102,6 @@ def test_running_summary_and_merge(spark, expected):
     base, recs = expected
     want = _summary([r for r in recs if not r["reason"]])
     assert_same_rows(spark_rows(sensors.summarize(sensors.valid_readings(sensors.readings(spark, base)))), want)
-    assert_same_rows(spark_rows(sensors.sensor_summary_merge(spark, base)), want)
     assert_same_rows(spark_rows(sensor_stream.sensor_running_summary(spark, base)), want)
 
 
