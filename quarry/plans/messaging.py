@@ -136,6 +136,8 @@ def run_reminder_stream(spark: SparkSession, base: str, out: str, trigger: dict
     def batch(df: DataFrame, batch_id: int) -> None:
         d = decode_reminders(df).persist()
         try:
+            if d.count() == 0:  # fills the cache; an empty batch writes nothing
+                return
             d.where(F.col("error").isNotNull()).select("topic", "partition", "offset", "value", "error") \
                 .write.mode("overwrite").parquet(f"{out}/dead_letter/batch_id={batch_id}")
             ok = d.where(F.col("error").isNull()).drop("value", "error")

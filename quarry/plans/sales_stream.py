@@ -72,6 +72,8 @@ def process_batch(batch: DataFrame, batch_id: int, out: str, features: DataFrame
     spark = batch.sparkSession
     valid = prepare(batch).persist()
     try:
+        if valid.count() == 0:  # fills the cache; nothing valid leaves every output as it is
+            return
         valid.write.mode("overwrite").parquet(f"{out}/history/batch_id={batch_id}")
         enrich_sales(valid, features, stores).write.mode("overwrite").parquet(f"{out}/enriched/batch_id={batch_id}")
         delta = batch_state(valid)

@@ -65,15 +65,12 @@ def write_text_lines(df: DataFrame, path: str, line: str = "line", mode: str = "
 
 
 def partition_values(spark: SparkSession, path: str, column: str) -> list[str]:
-    """Distinct values of a ``column=value`` folder level, from the file listing only."""
-    files = spark.read.parquet(path).inputFiles()
-    key = f"/{column}="
-    values = set()
-    for f in files:
-        i = f.find(key)
-        if i >= 0:
-            values.add(f[i + len(key):].split("/", 1)[0])
-    return sorted(values)
+    """Values of the top ``column=value`` folder level, from one directory
+    listing (no file is opened and no deeper level is listed)."""
+    from urllib.parse import unquote  # folder names escape special characters as %XX
+
+    key = f"{column}="
+    return sorted(unquote(name[len(key):]) for name in list_folders(spark, path) if name.startswith(key))
 
 
 def scan_latest_partition(
@@ -81,17 +78,11 @@ def scan_latest_partition(
 ) -> DataFrame:
     """Rows of the newest ``column`` folder only; no rows when nothing is there.
 
-    The newest value comes from the file listing (no data is read), then a
-    partition filter prunes the scan to that one folder. ``order_key`` maps a
-    folder value to a sortable key when text order is not time order.
+    The newest value comes from the folder listing, then a partition filter
+    prunes the scan to that one folder. ``order_key`` maps a folder value to
+    a sortable key when text order is not time order.
     """
-    try:
-        values = partition_values(spark, path, column)
-    except Exception as err:  # a missing folder means an empty snapshot
-        if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
-            values = []
-        else:
-            raise
+    values = partition_values(spark, path, column)
     if not values:
         return spark.createDataFrame([], schema)
     newest = max(values, key=order_key) if order_key else max(values)

@@ -39,6 +39,8 @@ def process_batch(batch: DataFrame, batch_id: int, out: str) -> None:
     spark = batch.sparkSession
     decoded = S.decode_readings(batch).persist()
     try:
+        if decoded.count() == 0:  # fills the cache; a batch that only moves the watermark changes nothing
+            return
         bad = decoded.where(F.col("reason").isNotNull())
         bad.select("topic", "partition", "offset", "value", "reason").write.mode("overwrite") \
             .parquet(f"{out}/dead_letter/batch_id={batch_id}")
