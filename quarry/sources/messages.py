@@ -22,13 +22,15 @@ IDENTITY = ["topic", "partition", "offset"]
 def distinct_messages(df: DataFrame, topics: Sequence[str] | None = None) -> DataFrame:
     """Messages of the given topics, each identity once.
 
-    The topic filter reaches the Parquet scan; the deduplication is a
-    shuffle on the message identity, whose keys are near-unique, so no task
-    gets more than its share.
+    A stored copy repeats its original in every column, so whole-row
+    ``distinct`` over the selected columns removes exactly the copies. It is
+    a hash aggregate: copies stored close together are dropped before the
+    shuffle, and the shuffle on near-unique keys spreads evenly. The topic
+    filter reaches the Parquet scan.
     """
     if topics is not None:
         df = df.where(F.col("topic").isin(list(topics)))
-    return df.dropDuplicates(IDENTITY)
+    return df.distinct()
 
 
 def distinct_message_stream(df: DataFrame, topics: Sequence[str] | None = None, delay: str = "1 hour") -> DataFrame:
