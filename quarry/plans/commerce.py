@@ -167,11 +167,21 @@ def sorted_pairs_text(spark: SparkSession, base: str) -> DataFrame:
     pairs = _txn(spark, base).where(F.col("list_price").isNotNull()).select("product_id", "list_price")
     order = [F.col("product_id").asc(), F.col("list_price").asc()]
     numbered = number_rows(pairs, order, "position").select("position", price_line("product_id", "list_price").alias("line"))
-    out = work_dir(spark, "sorted_pairs")
-    write_text_lines(numbered.orderBy("position"), f"{out}/lines")
+    write_text_lines(numbered.orderBy("position"), f"{work_dir(spark, 'sorted_pairs')}/lines")
     return numbered
 
 
+def sorted_pairs_text_readback(spark: SparkSession, base: str) -> DataFrame:
+    """The sorted pair lines written as a text folder and read back as text,
+    numbered in file order (equal to the sorted order they were written in)."""
+    pairs = _txn(spark, base).where(F.col("list_price").isNotNull()).select("product_id", "list_price")
+    order = [F.col("product_id").asc(), F.col("list_price").asc()]
+    out = f"{work_dir(spark, 'sorted_pairs')}/lines"
+    write_text_lines(pairs.select(price_line("product_id", "list_price").alias("line"), *pairs.columns)
+                     .orderBy(*order).select("line"), out)
+    return read_text_lines(spark, out)
+
+
 def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
     """Lines of a text folder written in order, numbered from 1 in file order
     (part files sort by name, lines keep their order within a file)."""

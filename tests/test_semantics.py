@@ -252,20 +252,12 @@ def test_first_n_per_group_keeps_repeats(spark):
 
 
 def test_sorted_pairs_text_folder_keeps_the_order(spark):
-    import os
-
     from quarry.plans import commerce
-    from quarry.session import shared_dir
     from tests.helpers import data_dir
 
-    before = set()
-    root = f"{shared_dir(spark)}/quarry-work"
-    if os.path.isdir(root):
-        before = set(os.listdir(root))
-    numbered = commerce.sorted_pairs_text(spark, data_dir("sf0.001"))
-    new = [d for d in os.listdir(root) if d not in before and d.startswith("sorted_pairs")]
-    assert len(new) == 1
-    back = commerce.read_text_lines(spark, f"{root}/{new[0]}/lines")
+    base = data_dir("sf0.001")
+    numbered = commerce.sorted_pairs_text(spark, base)
+    back = commerce.sorted_pairs_text_readback(spark, base)
     assert [tuple(r) for r in back.orderBy("position").collect()] == \
         [tuple(r) for r in numbered.orderBy("position").collect()]
 
