@@ -132,3 +132,31 @@ def test_dead_letter_summary_counts_every_invalid_message(spark):
     base = data_dir("sf0.01")
     total = sensors.sensor_dead_letter_summary(spark, base).agg(F.sum("messages")).collect()[0][0]
     assert total == sensors.sensor_invalid_messages(spark, base).count()
+
+
+def test_order_enrichment_restart_neither_loses_nor_repeats(spark, scratch):
+    src = data_dir("sf0.001")
+    inp, out = os.path.join(scratch, "in"), os.path.join(scratch, "out")
+    os.makedirs(inp, exist_ok=True)
+    os.symlink(os.path.join(src, "users.parquet"), os.path.join(inp, "users.parquet"))
+    split_table(src, inp, "topic_messages", 3, keep=1)
+    purchase_streams.run_order_enrichment(spark, inp, out)
+    split_table(src, inp, "topic_messages", 3)
+    purchase_streams.run_order_enrichment(spark, inp, out)
+    got = spark.read.schema(purchase_streams.ENRICHED_ORDER_SCHEMA).json(f"{out}/data")
+    want = purchase_streams.order_stream_enrichment(spark, src)
+    assert_same_rows(spark_rows(got), spark_rows(want))
+
+
+def test_reminder_stream_restart_and_replay(spark, scratch):
+    from quarry.plans import messaging
+
+    src = data_dir("sf0.001")
+    inp, out = os.path.join(scratch, "in"), os.path.join(scratch, "out")
+    split_table(src, inp, "topic_messages", 4, keep=2)
+    messaging.run_reminder_stream(spark, inp, out)
+    split_table(src, inp, "topic_messages", 4)
+    messaging.run_reminder_stream(spark, inp, out)
+    got = spark.read.schema(messaging.REMINDER_SCHEMA).parquet(f"{out}/reminders").drop("broker_time")
+    want = messaging.reminder_decode(spark, src)
+    assert_same_rows(spark_rows(got.select(*want.columns)), spark_rows(want))
