@@ -51,18 +51,21 @@ def valid_stores(stores: DataFrame) -> DataFrame:
     return stores.where(F.col("Store").isNotNull() & F.col("Type").isNotNull() & F.col("Size").isNotNull())
 
 
-def enrich_sales(sales: DataFrame, features: DataFrame, stores: DataFrame) -> DataFrame:
+def enrich_sales(sales: DataFrame, features: DataFrame, stores: DataFrame,
+                 small_features: bool | None = None, small_stores: bool | None = None) -> DataFrame:
     """Left-match each sale to its features on (Store, Date, IsHoliday), then
     to its store. A null holiday flag never matches (equi-join semantics).
 
     Both dimensions are broadcast only when their size is proven small;
     features grow with stores times weeks, and beyond the bound their join
-    becomes a shuffle join (AQE splits hot store partitions).
+    becomes a shuffle join (AQE splits hot store partitions). Callers that
+    enrich many batches pass the size decisions (``small_*``) made once.
     """
     f = features.select("Store", "Date", "IsHoliday", *FEATURE_COLUMNS)
     s = stores.select("Store", "Type", "Size")
-    out = sales.join(maybe_broadcast(f), ["Store", "Date", "IsHoliday"], "left") \
-        .join(maybe_broadcast(s), ["Store"], "left")
+    f = maybe_broadcast(f) if small_features is None else (F.broadcast(f) if small_features else f)
+    s = maybe_broadcast(s) if small_stores is None else (F.broadcast(s) if small_stores else s)
+    out = sales.join(f, ["Store", "Date", "IsHoliday"], "left").join(s, ["Store"], "left")
     return out.select(*SALES_COLUMNS, *FEATURE_COLUMNS, "Type", "Size")
 
 

@@ -20,6 +20,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.operators.aggregates import MONEY, money, ratio
+from quarry.operators.joins import fits
+from quarry.operators.layout import cached
 from quarry.plans.sales import enrich_sales, valid_features, valid_stores
 from quarry.session import use_utc, work_dir
 from quarry.sources.files import path_exists
@@ -68,14 +70,17 @@ def holiday_report(state: DataFrame) -> DataFrame:
         F.sum(F.when(~F.col("IsHoliday"), F.col("total"))).cast(MONEY).alias("Non_Holiday_Sales"))
 
 
-def process_batch(batch: DataFrame, batch_id: int, out: str, features: DataFrame, stores: DataFrame) -> None:
+def process_batch(batch: DataFrame, batch_id: int, out: str, features: DataFrame, stores: DataFrame,
+                  small_dims: tuple[bool, bool] | None = None) -> None:
     spark = batch.sparkSession
     valid = prepare(batch).persist()
     try:
         if valid.count() == 0:  # fills the cache; nothing valid leaves every output as it is
             return
         valid.write.mode("overwrite").parquet(f"{out}/history/batch_id={batch_id}")
-        enrich_sales(valid, features, stores).write.mode("overwrite").parquet(f"{out}/enriched/batch_id={batch_id}")
+        small_f, small_s = small_dims if small_dims is not None else (None, None)
+        enrich_sales(valid, features, stores, small_f, small_s) \
+            .write.mode("overwrite").parquet(f"{out}/enriched/batch_id={batch_id}")
         delta = batch_state(valid)
         prev = latest_version(spark, f"{out}/state", before=batch_id)
         state = merge_state(read_version(spark, f"{out}/state", prev, STATE_SCHEMA), delta) if prev is not None else delta
@@ -97,12 +102,14 @@ def run_sales_stream(spark: SparkSession, base: str, out: str, trigger: dict | N
     """Run the refresh over ``weekly_sales`` replayed as a stream (a live
     deployment uses ``{"processingTime": "10 seconds"}``)."""
     use_utc(spark)
-    features = valid_features(read_table(spark, base, "store_features"))
-    stores = valid_stores(read_table(spark, base, "stores"))
-    stream = stream_table(spark, base, "weekly_sales", max_files_per_trigger)
-    w = stream.writeStream.option("checkpointLocation", f"{out}/_checkpoint").foreachBatch(
-        lambda df, batch_id: process_batch(df, batch_id, out, features, stores))
-    run_until_idle(w, trigger)
+    # static dimensions: validated once, cached for every batch, broadcast decision made once
+    with cached(valid_features(read_table(spark, base, "store_features"))) as features, \
+            cached(valid_stores(read_table(spark, base, "stores"))) as stores:
+        dims = (fits(features), fits(stores))
+        stream = stream_table(spark, base, "weekly_sales", max_files_per_trigger)
+        w = stream.writeStream.option("checkpointLocation", f"{out}/_checkpoint").foreachBatch(
+            lambda df, batch_id: process_batch(df, batch_id, out, features, stores, dims))
+        run_until_idle(w, trigger)
 
 
 def read_department_report(spark: SparkSession, out: str) -> DataFrame:
