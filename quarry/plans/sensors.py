@@ -180,8 +180,14 @@ def latest_hour(valid: DataFrame) -> DataFrame:
 
 
 def sensor_latest_snapshot(spark: SparkSession, base: str) -> DataFrame:
-    """The valid readings of the newest event hour."""
-    return latest_hour(valid_readings(readings(spark, base))).select(*READING_COLUMNS)
+    """The valid readings of the newest event hour.
+
+    Finding the newest hour and selecting its rows are two passes; the
+    decoded readings are checkpointed once (to the shared checkpoint folder)
+    so the second pass scans stored columns instead of decoding again.
+    """
+    valid = valid_readings(readings(spark, base)).select(*READING_COLUMNS).checkpoint(eager=True)
+    return latest_hour(valid)
 
 
 def sensor_dashboard_lookup(spark: SparkSession, base: str, sensor: str = "sensor-7") -> DataFrame:
