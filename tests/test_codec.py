@@ -45,6 +45,7 @@ def test_absent_fields_are_proto3_defaults(spark):
 
 
 def test_broken_payloads_are_undecodable(spark):
+    # deliberately corrupted payloads, made up for the test
     good = _msg("sensor-2", "1700000000000", 20.0, 50.0)
     values = [
         good[:5],                                   # cut inside a string
@@ -68,6 +69,7 @@ def test_encode_is_canonical_and_round_trips(spark):
 
 
 def test_reading_reasons(spark):
+    # made-up readings for the test, one per validation outcome
     rows = [
         ("ok-low", _msg("a", "1", -50.0, 0.0)),
         ("ok-high", _msg("a", "1", 150.0, 100.0)),

@@ -131,6 +131,7 @@ def test_ledger_returns_free_only_their_own_allocation(spark):
 
 
 def test_changes_delete_wins_and_last_update_applies(spark):
+    # made-up accounts and change messages for the test
     users = spark.createDataFrame(
         [(1, "a@x", "A", "user", 10, 100, True, "C", 5), (2, "b@x", "B", "user", 10, 100, True, "C", 6),
          (3, "c@x", "C", "admin", 11, 100, True, "C", 7)],
@@ -150,6 +151,7 @@ def test_changes_delete_wins_and_last_update_applies(spark):
 
 
 def test_access_rules(spark):
+    # made-up users, units and requests for the test
     users = spark.createDataFrame([(1, "ADMIN"), (2, "manager"), (3, "user"), (4, None)], "id bigint, role string")
     units = spark.createDataFrame(
         [(100, "organization", True, False), (200, "department", True, True)],
