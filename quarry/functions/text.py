@@ -42,9 +42,16 @@ def line_tokens(line: Column) -> Column:
 
 
 def code_points(text: Column) -> Column:
-    """The characters of a text as Unicode code points ('.' in DOTALL mode
-    matches a whole surrogate pair, and also line breaks)."""
-    return F.regexp_extract_all(text, F.lit("(?s)."), 0)
+    """The characters of a text as Unicode code points.
+
+    Texts within the basic plane take a plain character split; only texts
+    holding a character beyond it take the slower regex, whose '.' (in
+    DOTALL mode, so line breaks count too) matches a whole surrogate pair.
+    """
+    beyond_basic_plane = text.rlike("[\\x{10000}-\\x{10FFFF}]")
+    return (F.when(text == "", F.array().cast("array<string>"))
+            .when(beyond_basic_plane, F.regexp_extract_all(text, F.lit("(?s)."), 0))
+            .otherwise(F.split(text, "", -1)))
 
 
 def message_key(prefix: str, name: Column) -> Column:

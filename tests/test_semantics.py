@@ -212,7 +212,7 @@ def test_tokens_and_code_points(spark):
     toks = [list(r.t) for r in df.select(line_tokens(F.col("line")).alias("t")).collect()]
     assert toks == [["", "a", "", "b"], [], [], ["x\ty"], ["😀é\r"]]
     chars = [list(r.c) for r in df.select(code_points(F.col("line")).alias("c")).collect()]
-    assert chars[4] == ["😀", "é", "\r"] and chars[2] == []
+    assert chars == [[" ", "a", " ", " ", "b", " ", " "], [" ", " ", " "], [], ["x", "\t", "y"], ["😀", "é", "\r"]]
 
 
 def test_merge_published_summaries(spark):
