@@ -80,6 +80,12 @@ def test_sales_stream_any_split_equals_batch(spark, scratch):
     assert_same_rows(spark_rows(got), spark_rows(want))
     history = spark.read.parquet(f"{out}/history")
     assert history.count() == sales_stream.prepare(raw).count()
+    # the newest update of every (store, department) is its row in the final report
+    updates = spark.read.schema(sales_stream.UPDATES_SCHEMA).parquet(f"{out}/updates")
+    assert updates.select("batch_id").distinct().count() >= 2
+    newest = updates.groupBy("Store", "Dept").agg(F.max_by(F.struct(*[c for c in updates.columns if c not in (
+        "Store", "Dept", "batch_id")]), "batch_id").alias("u")).select("Store", "Dept", "u.*")
+    assert_same_rows(spark_rows(newest), spark_rows(got))
 
 
 @pytest.mark.parametrize("parts", [1, 4])
