@@ -89,3 +89,12 @@ def as_messages(df: DataFrame, key: Column, value: Column, topic: str | Column)
         F.encode(value.cast("string"), "UTF-8").alias("value"),
         t.alias("topic"),
     )
+
+
+def publish(messages: DataFrame, servers: str, checkpoint: str, topic: str | None = None):
+    """A stream writer that sends ``key``/``value`` messages to a broker (needs
+    the Kafka connector). Without ``topic`` each row's ``topic`` column picks
+    its destination, as routed messages do. The caller starts the writer."""
+    w = (messages.writeStream.format("kafka").option("kafka.bootstrap.servers", servers)
+         .option("checkpointLocation", checkpoint))
+    return w.option("topic", topic) if topic else w
