@@ -15,10 +15,11 @@ from quarry.sources.messages import replay_topics
 from quarry.streaming import sensors as stream
 
 
-def run(spark: SparkSession, base: str) -> str:
+def run(spark: SparkSession, base: str, outputs=stream.ALL_OUTPUTS) -> str:
     use_utc(spark)
     out = work_dir(spark, "sensor_stream")
-    stream.run_sensor_stream(replay_topics(spark, base, "sensor_messages"), out, f"{out}/_checkpoint")
+    stream.run_sensor_stream(replay_topics(spark, base, "sensor_messages"), out, f"{out}/_checkpoint",
+                             outputs=outputs)
     return out
 
 
@@ -29,18 +30,18 @@ def sensor_stream_job(spark: SparkSession, base: str) -> DataFrame:
 
 def sensor_running_summary(spark: SparkSession, base: str) -> DataFrame:
     """The per-sensor running summary after the whole stream."""
-    return stream.read_summary(spark, run(spark, base))
+    return stream.read_summary(spark, run(spark, base, ("summary",)))
 
 
 def sensor_hourly_archive(spark: SparkSession, base: str) -> DataFrame:
     """The event-hour archive of valid readings as proto3 bytes, read back."""
-    return stream.read_archive(spark, run(spark, base))
+    return stream.read_archive(spark, run(spark, base, ("archive",)))
 
 
 def sensor_archive_latest_hour(spark: SparkSession, base: str) -> DataFrame:
     """The dashboard's snapshot served from the archive: the rows of the
     newest event-hour folder only, found from the folder names and read
     with a pruned scan (no other hour is opened)."""
-    out = run(spark, base)
+    out = run(spark, base, ("archive",))
     newest = stream.newest_archived_hour(spark, out)
     return newest.select(F.translate("hour", "-", "/").alias("hour"), "partition", "offset", "sensorId", "value")

@@ -34,50 +34,60 @@ STATE_SCHEMA = (
 ARCHIVE_SCHEMA = "`partition` int, `offset` bigint, sensorId string, value binary, hour string, batch_id bigint"
 
 
-def process_batch(batch: DataFrame, batch_id: int, out: str) -> None:
-    """Handle one micro-batch; safe to run again for the same ``batch_id``."""
+ALL_OUTPUTS = ("dead_letter", "archive", "summary")
+
+
+def process_batch(batch: DataFrame, batch_id: int, out: str, outputs=ALL_OUTPUTS) -> None:
+    """Handle one micro-batch; safe to run again for the same ``batch_id``.
+
+    ``outputs`` picks which of the dead letters, the archive and the
+    summary this stream maintains.
+    """
     spark = batch.sparkSession
     decoded = S.decode_readings(batch).persist()
     try:
         if decoded.count() == 0:  # fills the cache; a batch that only moves the watermark changes nothing
             return
-        bad = decoded.where(F.col("reason").isNotNull())
-        bad.select("topic", "partition", "offset", "value", "reason").write.mode("overwrite") \
-            .parquet(f"{out}/dead_letter/batch_id={batch_id}")
+        if "dead_letter" in outputs:
+            bad = decoded.where(F.col("reason").isNotNull())
+            bad.select("topic", "partition", "offset", "value", "reason").write.mode("overwrite") \
+                .parquet(f"{out}/dead_letter/batch_id={batch_id}")
 
         valid = S.valid_readings(decoded)
-        encoded = protobuf.encode(
-            valid.select("partition", "offset", "sensorId", "event_time", "event_ms", "temperature", "humidity"),
-            S.READING_FIELDS, "payload",
-        )
-        archive = encoded.select(
-            "partition", "offset", "sensorId", F.col("payload").alias("value"),
-            hour_folder(F.col("event_time")).alias("hour"), F.lit(batch_id).cast("bigint").alias("batch_id"),
-        )
-        archive.hint("rebalance", "hour").write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
-            .partitionBy("hour", "batch_id").parquet(f"{out}/archive")
-
-        batch_state = S.summary_state(valid)
-        prev = latest_version(spark, f"{out}/state", before=batch_id)
-        if prev is not None:
-            state = S.merge_states(read_version(spark, f"{out}/state", prev, STATE_SCHEMA), batch_state)
-        else:
-            state = batch_state
-        write_version(state, f"{out}/state", batch_id)
-        stored = read_version(spark, f"{out}/state", batch_id, STATE_SCHEMA)
-        published = S.publish(stored)
-        write_version(published, f"{out}/summary", batch_id)
-        write_version(published, f"{out}/summary_json", batch_id, fmt="json")
+        if "archive" in outputs:
+            encoded = protobuf.encode(
+                valid.select("partition", "offset", "sensorId", "event_time", "event_ms", "temperature", "humidity"),
+                S.READING_FIELDS, "payload",
+            )
+            archive = encoded.select(
+                "partition", "offset", "sensorId", F.col("payload").alias("value"),
+                hour_folder(F.col("event_time")).alias("hour"), F.lit(batch_id).cast("bigint").alias("batch_id"),
+            )
+            archive.hint("rebalance", "hour").write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
+                .partitionBy("hour", "batch_id").parquet(f"{out}/archive")
+
+        if "summary" in outputs:
+            batch_state = S.summary_state(valid)
+            prev = latest_version(spark, f"{out}/state", before=batch_id)
+            if prev is not None:
+                state = S.merge_states(read_version(spark, f"{out}/state", prev, STATE_SCHEMA), batch_state)
+            else:
+                state = batch_state
+            write_version(state, f"{out}/state", batch_id)
+            stored = read_version(spark, f"{out}/state", batch_id, STATE_SCHEMA)
+            published = S.publish(stored)
+            write_version(published, f"{out}/summary", batch_id)
+            write_version(published, f"{out}/summary_json", batch_id, fmt="json")
     finally:
         decoded.unpersist()
 
 
 def run_sensor_stream(messages: DataFrame, out: str, checkpoint: str,
-                      trigger: dict | None = None, delay: str = "1 hour") -> None:
+                      trigger: dict | None = None, delay: str = "1 hour", outputs=ALL_OUTPUTS) -> None:
     """Run the telemetry stream over ``messages`` until it is idle."""
     stream = distinct_message_stream(messages, [S.TOPIC], delay)
     writer = (stream.writeStream.option("checkpointLocation", checkpoint)
-              .foreachBatch(lambda df, batch_id: process_batch(df, batch_id, out)))
+              .foreachBatch(lambda df, batch_id: process_batch(df, batch_id, out, outputs)))
     run_until_idle(writer, trigger)
 
 
