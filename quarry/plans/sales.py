@@ -148,10 +148,11 @@ def sales_enrich_write(spark: SparkSession, base: str) -> DataFrame:
     """Valid sales with their features and store attributes, stored in one
     folder per store and date, read back."""
     sales = _valid(spark, base)
-    features = valid_features(read_table(spark, base, "store_features"))
     stores = valid_stores(read_table(spark, base, "stores"))
     out = work_dir(spark, "sales_enriched")
-    write_partitioned(enrich_sales(sales, features, stores), out, ["Store", "Date"])
+    # the validated features feed both the broadcast size check and the join
+    with cached(valid_features(read_table(spark, base, "store_features"))) as features:
+        write_partitioned(enrich_sales(sales, features, stores), out, ["Store", "Date"])
     return spark.read.schema(ENRICHED_SCHEMA).parquet(out).select(*[f.split()[0] for f in ENRICHED_SCHEMA.split(", ")])
 
 
@@ -263,10 +264,10 @@ def run_sales_batch_job(spark: SparkSession, base: str, out: str) -> dict[str, s
     come from one small cached aggregate. Every output folder is overwritten.
     """
     sales = _valid(spark, base)
-    features = valid_features(read_table(spark, base, "store_features"))
     stores = valid_stores(read_table(spark, base, "stores"))
     paths = {name: f"{out}/{name}" for name in ("enriched", "store_report", "department_report", "trend", "holiday_report")}
-    write_partitioned(enrich_sales(sales, features, stores), paths["enriched"], ["Store", "Date"])
+    with cached(valid_features(read_table(spark, base, "store_features"))) as features:
+        write_partitioned(enrich_sales(sales, features, stores), paths["enriched"], ["Store", "Date"])
     weekly_trend(sales).write.mode("overwrite").parquet(paths["trend"])
     with cached(report_state(sales)) as state:
         reports = reports_from_state(state)
