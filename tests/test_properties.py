@@ -74,3 +74,26 @@ def test_deduplication_is_idempotent(spark, rows):
     once = sorted(map(tuple, df.distinct().collect()), key=repr)
     twice = sorted(map(tuple, df.distinct().distinct().collect()), key=repr)
     assert once == twice == sorted(set(rows), key=repr)
+
+
+@settings(max_examples=8, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(readings=st.lists(st.tuples(st.sampled_from(["s1", "s2", "s3"]),
+                                   st.floats(-50, 150, width=32), st.floats(0, 100, width=32),
+                                   st.integers(0, 3)), min_size=1, max_size=40))
+def test_merged_summaries_of_any_split_equal_the_whole(spark, readings):
+    from quarry.plans import sensors
+
+    df = spark.createDataFrame(readings, "sensorId string, temperature float, humidity float, part int")
+    whole = {r.sensorId: r for r in sensors.summarize(df).collect()}
+    state = None
+    for p in range(4):
+        piece = sensors.summary_state(df.where(df.part == p))
+        state = piece if state is None else sensors.merge_states(state, piece)
+    merged = {r.sensorId: r for r in sensors.publish(state).collect()}
+    assert set(merged) == set(whole)
+    for k, w in whole.items():
+        m = merged[k]
+        assert (m.weight, m.minTemperature, m.maxTemperature, m.minHumidity, m.maxHumidity) == \
+            (w.weight, w.minTemperature, w.maxTemperature, w.minHumidity, w.maxHumidity)
+        assert abs(m.avgTemperature - w.avgTemperature) <= 1e-9 * max(1.0, abs(w.avgTemperature))
+        assert abs(m.avgHumidity - w.avgHumidity) <= 1e-9 * max(1.0, abs(w.avgHumidity))
