@@ -155,7 +155,8 @@ def sensor_decode_validate(spark: SparkSession, base: str) -> DataFrame:
     out = work_dir(spark, "sensor_checked")
     d = readings(spark, base).withColumn(
         "outcome", F.when(F.col("reason").isNull(), "valid").otherwise("dead_letter"))
-    d.select("topic", "partition", "offset", "value", *READING_COLUMNS[2:], "reason", "outcome") \
+    payload = F.when(F.col("outcome") == "dead_letter", F.col("value"))  # kept with dead letters only
+    d.select("topic", "partition", "offset", payload.alias("value"), *READING_COLUMNS[2:], "reason", "outcome") \
         .write.mode("overwrite").partitionBy("outcome").parquet(out)
     back = spark.read.parquet(out)
     return back.where(F.col("outcome") == "valid").select(*READING_COLUMNS)
