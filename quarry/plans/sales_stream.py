@@ -26,7 +26,7 @@ from quarry.plans.sales import enrich_sales, valid_features, valid_stores
 from quarry.session import use_utc, work_dir
 from quarry.sources.files import path_exists
 from quarry.streaming.runner import run_until_idle
-from quarry.streaming.versions import latest_version, read_version, write_version
+from quarry.streaming.versions import RunVersions, latest_version, read_version, write_version
 from quarry.tables import read_table, stream_table
 
 STATE_SCHEMA = "Store bigint, Dept int, IsHoliday boolean, total decimal(18,2), n bigint"
@@ -71,7 +71,7 @@ def holiday_report(state: DataFrame) -> DataFrame:
 
 
 def process_batch(batch: DataFrame, batch_id: int, out: str, features: DataFrame, stores: DataFrame,
-                  small_dims: tuple[bool, bool] | None = None) -> None:
+                  small_dims: tuple[bool, bool] | None = None, versions: RunVersions | None = None) -> None:
     spark = batch.sparkSession
     valid = prepare(batch).persist()
     try:
@@ -90,6 +90,9 @@ def process_batch(batch: DataFrame, batch_id: int, out: str, features: DataFrame
         write_version(dept, f"{out}/reports/department", batch_id)
         write_version(store_report(stored), f"{out}/reports/store", batch_id)
         write_version(holiday_report(stored), f"{out}/reports/holiday", batch_id, fmt="json")
+        if versions is not None:
+            versions.wrote(spark, [f"{out}/state", f"{out}/reports/department", f"{out}/reports/store",
+                                   f"{out}/reports/holiday"], batch_id)
         touched = valid.select("Store", "Dept").distinct()
         dept.join(touched, ["Store", "Dept"], "left_semi").withColumn("batch_id", F.lit(batch_id).cast("bigint")) \
             .write.mode("overwrite").parquet(f"{out}/updates/batch_id={batch_id}")
@@ -98,7 +101,7 @@ def process_batch(batch: DataFrame, batch_id: int, out: str, features: DataFrame
 
 
 def run_sales_stream(spark: SparkSession, base: str, out: str, trigger: dict | None = None,
-                     max_files_per_trigger: int | None = None) -> None:
+                     max_files_per_trigger: int | None = None, keep_versions: int = 3) -> None:
     """Run the refresh over ``weekly_sales`` replayed as a stream (a live
     deployment uses ``{"processingTime": "10 seconds"}``)."""
     use_utc(spark)
@@ -106,9 +109,10 @@ def run_sales_stream(spark: SparkSession, base: str, out: str, trigger: dict | N
     with cached(valid_features(read_table(spark, base, "store_features"))) as features, \
             cached(valid_stores(read_table(spark, base, "stores"))) as stores:
         dims = (fits(features), fits(stores))
+        versions = RunVersions(keep_versions)
         stream = stream_table(spark, base, "weekly_sales", max_files_per_trigger)
         w = stream.writeStream.option("checkpointLocation", f"{out}/_checkpoint").foreachBatch(
-            lambda df, batch_id: process_batch(df, batch_id, out, features, stores, dims))
+            lambda df, batch_id: process_batch(df, batch_id, out, features, stores, dims, versions))
         run_until_idle(w, trigger)
 
 

@@ -25,7 +25,7 @@ from quarry.plans import sensors as S
 from quarry.sources.files import scan_latest_partition
 from quarry.sources.messages import distinct_message_stream
 from quarry.streaming.runner import run_until_idle
-from quarry.streaming.versions import latest_version, read_version, write_version
+from quarry.streaming.versions import RunVersions, latest_version, read_version, write_version
 
 STATE_SCHEMA = (
     "sensorId string, sumTemperature double, sumHumidity double, minTemperature float, maxTemperature float, "
@@ -37,11 +37,13 @@ ARCHIVE_SCHEMA = "`partition` int, `offset` bigint, sensorId string, value binar
 ALL_OUTPUTS = ("dead_letter", "archive", "summary")
 
 
-def process_batch(batch: DataFrame, batch_id: int, out: str, outputs=ALL_OUTPUTS) -> None:
+def process_batch(batch: DataFrame, batch_id: int, out: str, outputs=ALL_OUTPUTS,
+                  versions: RunVersions | None = None) -> None:
     """Handle one micro-batch; safe to run again for the same ``batch_id``.
 
     ``outputs`` picks which of the dead letters, the archive and the
-    summary this stream maintains.
+    summary this stream maintains; ``versions`` lets a run drop its own
+    older summary versions once a newer one is complete.
     """
     spark = batch.sparkSession
     decoded = S.decode_readings(batch).persist()
@@ -78,16 +80,21 @@ def process_batch(batch: DataFrame, batch_id: int, out: str, outputs=ALL_OUTPUTS
             published = S.publish(stored)
             write_version(published, f"{out}/summary", batch_id)
             write_version(published, f"{out}/summary_json", batch_id, fmt="json")
+            if versions is not None:
+                versions.wrote(spark, [f"{out}/state", f"{out}/summary", f"{out}/summary_json"], batch_id)
     finally:
         decoded.unpersist()
 
 
 def run_sensor_stream(messages: DataFrame, out: str, checkpoint: str,
-                      trigger: dict | None = None, delay: str = "1 hour", outputs=ALL_OUTPUTS) -> None:
-    """Run the telemetry stream over ``messages`` until it is idle."""
+                      trigger: dict | None = None, delay: str = "1 hour", outputs=ALL_OUTPUTS,
+                      keep_versions: int = 3) -> None:
+    """Run the telemetry stream over ``messages`` until it is idle, keeping
+    the newest ``keep_versions`` summary versions this run writes."""
+    versions = RunVersions(keep_versions)
     stream = distinct_message_stream(messages, [S.TOPIC], delay)
     writer = (stream.writeStream.option("checkpointLocation", checkpoint)
-              .foreachBatch(lambda df, batch_id: process_batch(df, batch_id, out, outputs)))
+              .foreachBatch(lambda df, batch_id: process_batch(df, batch_id, out, outputs, versions)))
     run_until_idle(writer, trigger)
 
 

@@ -43,3 +43,28 @@ def read_version(spark: SparkSession, base: str, version: int, schema: str, fmt:
 
 def write_version(df: DataFrame, base: str, version: int, fmt: str = "parquet") -> None:
     df.write.mode("overwrite").format(fmt).save(f"{base}/version={version}")
+
+
+def remove_version(spark: SparkSession, base: str, version: int) -> None:
+    """Delete one version folder (only for versions the caller wrote itself)."""
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(f"{base}/version={version}")
+    path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+
+
+class RunVersions:
+    """Versions written during one run of a stream, so that the run can drop
+    its own older versions once newer ones are complete. Versions from
+    earlier runs are never touched; the newest ``keep`` always stay."""
+
+    def __init__(self, keep: int = 3):
+        self.keep = max(1, keep)
+        self.written: list[int] = []
+
+    def wrote(self, spark: SparkSession, bases: list[str], version: int) -> None:
+        if version not in self.written:
+            self.written.append(version)
+        while len(self.written) > self.keep:
+            old = self.written.pop(0)
+            for base in bases:
+                remove_version(spark, base, old)

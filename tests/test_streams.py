@@ -166,3 +166,31 @@ def test_reminder_stream_restart_and_replay(spark, scratch):
     got = spark.read.schema(messaging.REMINDER_SCHEMA).parquet(f"{out}/reminders").drop("broker_time")
     want = messaging.reminder_decode(spark, src)
     assert_same_rows(spark_rows(got.select(*want.columns)), spark_rows(want))
+
+
+def test_run_drops_only_its_own_older_versions(spark, scratch):
+    from quarry.streaming.versions import RunVersions, complete_versions, latest_version, write_version
+
+    base = os.path.join(scratch, "v")
+    df = spark.range(3)
+    write_version(df, base, 0)  # written by an earlier run: never removed
+    run = RunVersions(keep=2)
+    for v in (1, 2, 3, 4):
+        write_version(df, base, v)
+        run.wrote(spark, [base], v)
+    assert complete_versions(spark, base) == [0, 3, 4]
+    assert latest_version(spark, base) == 4 and latest_version(spark, base, before=4) == 3
+
+
+def test_sales_stream_keeping_one_version_still_equals_batch(spark, scratch):
+    src = data_dir("sf0.001")
+    inp, out = os.path.join(scratch, "in"), os.path.join(scratch, "out")
+    os.makedirs(inp, exist_ok=True)
+    for t in ("store_features", "stores"):
+        os.symlink(os.path.join(src, f"{t}.parquet"), os.path.join(inp, f"{t}.parquet"))
+    split_table(src, inp, "weekly_sales", 3)
+    sales_stream.run_sales_stream(spark, inp, out, max_files_per_trigger=1, keep_versions=1)
+    raw = spark.read.parquet(os.path.join(src, "weekly_sales.parquet"))
+    want = sales_stream.department_report(sales_stream.batch_state(sales_stream.prepare(raw)))
+    assert_same_rows(spark_rows(sales_stream.read_department_report(spark, out)), spark_rows(want))
+    assert len([d for d in os.listdir(f"{out}/state") if d.startswith("version=")]) == 1
