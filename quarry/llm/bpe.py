@@ -29,7 +29,7 @@ from quarry.llm.tables import Remembered, map_arrow, read_corpus
 
 # in lower-case texts of characters below 256, where these classes are complete
 LETTER, NUMBER, SPACE = "a-zªµºß-öø-ÿ", "0-9²³¹¼-¾", r"\t-\r \x85\xa0"
-WORD = re.compile(f"'s|'t|'re|'ve|'m|'ll|'d|[{LETTER}]+|[{NUMBER}]|[^{LETTER}{NUMBER}{SPACE}]+")
+WORD = re.compile(f"[{LETTER}]+|'s|'t|'re|'ve|'m|'ll|'d|[{NUMBER}]|[^{LETTER}{NUMBER}{SPACE}]+")
 
 
 def byte_symbols() -> list[str]:
@@ -46,7 +46,8 @@ class Bpe:
     Latin-1 as the vocabulary file says; merging is done here.
     """
 
-    def __init__(self, description: str):
+    def __init__(self, description: str, by_library: bool = False):
+        """``by_library``: the tokenizers library merges each word, too."""
         spec = json.loads(description)
         vocab, end = spec["model"]["vocab"], spec["model"]["end_of_word_suffix"]
         pairs = spec["model"]["merges"]
@@ -61,7 +62,9 @@ class Bpe:
         self.strings = np.array([strings.get(i, "") for i in range(max(strings) + 1)], dtype=object)
         rules = Tokenizer.from_str(description)
         self.normalize, self.split = rules.normalizer.normalize_str, rules.pre_tokenizer.pre_tokenize_str
-        self.merged_words = Remembered(self.merge_word)
+        self.tokenize = rules.model.tokenize
+        self.symbols = dict(enumerate(byte_symbols()))
+        self.merged_words = Remembered(self.library_word if by_library else self.merge_word)
 
     def words(self, text: str) -> list[str]:
         """The stretches of normalised text that are encoded by themselves."""
@@ -103,6 +106,11 @@ class Bpe:
                 heappush(queue, ranks[pair] << low | h)
         return array("i", [i for i in ids if i >= 0]).tobytes()
 
+    def library_word(self, word: str) -> bytes:
+        """As ``merge_word``, by the tokenizers library."""
+        tokens = self.tokenize(word.encode().decode("latin-1").translate(self.symbols))
+        return array("i", [token.id for token in tokens]).tobytes()
+
     def encode(self, text: str) -> np.ndarray:
         out = []
         for part in self.special_pattern.split(text) if "<|" in text else [text]:
@@ -117,10 +125,10 @@ class Bpe:
         return " ".join(self.strings[ids])
 
 
-@lru_cache(maxsize=2)
-def loaded(description: str) -> Bpe:
+@lru_cache(maxsize=1)
+def loaded(description: str, by_library: bool = False) -> Bpe:
     """One encoder a worker process, with what it remembers."""
-    return Bpe(description)
+    return Bpe(description, by_library)
 
 
 def read_description(path: str | None, name: str = "word_bpe_49k.json") -> str:
