@@ -9,11 +9,6 @@ import os
 
 import duckdb
 
-TABLES = [
-    "sensor_messages", "topic_messages", "weekly_sales", "store_features", "stores", "movies",
-    "movie_metadata", "ratings", "transactions", "users", "org_units", "resources", "orders", "documents",
-]
-
 
 def data_dir(scale: str) -> str:
     """Folder of one scale, below the folder named by TEST_DATA_DIR."""
@@ -23,10 +18,10 @@ def data_dir(scale: str) -> str:
 def duckdb_rows(base: str, sql: str) -> tuple[list[str], list[tuple]]:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
-    for t in TABLES:
-        path = os.path.join(base, f"{t}.parquet")
-        if os.path.exists(path):
-            con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
+    for file in sorted(os.listdir(base)):
+        if file.endswith(".parquet"):
+            name, path = file.removesuffix(".parquet"), os.path.join(base, file)
+            con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
     cur = con.execute(sql)
     cols = [d[0] for d in cur.description]
     return cols, cur.fetchall()
