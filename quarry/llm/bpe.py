@@ -64,7 +64,7 @@ class Bpe:
         self.normalize, self.split = rules.normalizer.normalize_str, rules.pre_tokenizer.pre_tokenize_str
         self.tokenize = rules.model.tokenize
         self.symbols = dict(enumerate(byte_symbols()))
-        self.merged_words = Remembered(self.library_word if by_library else self.merge_word)
+        self.merged_words = Remembered(self.library_word if by_library else self.merge_word, most=600_000)
 
     def words(self, text: str) -> list[str]:
         """The stretches of normalised text that are encoded by themselves."""
