@@ -56,4 +56,4 @@ class Remembered(dict):
 
 def spread(parts: int) -> F.Column:
     """A number below ``parts`` for each row, by its place in the input: as even for repeated rows as for others."""
-    return F.monotonically_increasing_id() % parts
+    return (F.monotonically_increasing_id() % parts).cast("int")

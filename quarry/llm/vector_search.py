@@ -87,7 +87,7 @@ def top_inner_products(vectors: DataFrame, queries: DataFrame, k: int = 5,
     keys = ["length", "part", "query_part"]
     left = vectors.withColumns({"length": F.size("vector"), "part": spread(parts)}).withColumn(
         "query_part", every(query_parts))
-    right = queries.withColumns({"length": F.size("vector"), "query_part": F.pmod(F.xxhash64("vec_id"), F.lit(query_parts))}
+    right = queries.withColumns({"length": F.size("vector"), "query_part": F.pmod(F.hash("vec_id"), F.lit(query_parts))}
                                 ).withColumn("part", every(parts))
 
     def search(block: pa.Table, asked: pa.Table) -> pa.Table:

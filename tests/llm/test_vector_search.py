@@ -6,8 +6,16 @@ import pytest
 from quarry.llm.vector_search import nearest_embeddings, top_inner_products
 
 
+@pytest.fixture()
+def separate_tasks(spark):
+    """Small shuffles are not merged into one task, so keys must be dealt alike on both sides."""
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    yield
+    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+
+
 @pytest.mark.parametrize("spreading", [1, 40, 400])
-def test_equals_scoring_every_pair(spark, spreading):
+def test_equals_scoring_every_pair(spark, spreading, separate_tasks):
     rng = np.random.default_rng(spreading)
     vectors = rng.integers(-spreading, spreading + 1, (500, 12))
     vectors[100:250] = vectors[7]  # one very common vector
