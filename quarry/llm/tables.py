@@ -8,6 +8,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarry.session import work_dir
+
 
 def read_corpus(spark: SparkSession, base: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{base.rstrip('/')}/{name}.parquet")
@@ -57,3 +59,10 @@ class Remembered(dict):
 def spread(parts: int) -> F.Column:
     """A number below ``parts`` for each row, by its place in the input: as even for repeated rows as for others."""
     return (F.monotonically_increasing_id() % parts).cast("int")
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written to the shared folder and read back: later steps start from there, also after a lost executor."""
+    path = work_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
