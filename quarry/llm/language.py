@@ -17,38 +17,61 @@ from pyspark.sql import functions as F
 from quarry.llm.tables import fold, map_arrow, read_corpus
 
 UNDETERMINED = "und"
-
-
-def language_samples(docs: DataFrame, texts: int = 200, size: int = 100_000) -> dict[str, bytes]:
-    """``size`` bytes at most of lower-case text for each ``lang``, from the first ``texts`` documents by a hash."""
-    first = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id", "text"))
-    rows = (docs.where("lang IS NOT NULL AND text IS NOT NULL").select("lang", F.substring("text", 1, size).alias("text"), "doc_id")
-            .withColumn("n", F.row_number().over(first)).where(F.col("n") <= texts).select("lang", "n", "text").collect())
-    samples: dict[str, bytes] = {}
-    for lang, _, text in sorted(rows):
-        # each document fills its share, so that no long one fills the dictionary alone
-        samples[lang] = samples.get(lang, b"") + text.lower().encode()[:max(2000, size // texts)] + b"\n"
-    return {lang: sample[:size] for lang, sample in samples.items()}
+PIECE = 1000
+#: Languages differ in syllables more than in long phrases, so matches of three bytes count.
+SHORT_MATCHES = zstandard.ZstdCompressionParameters(
+    compression_level=5, min_match=3, strategy=zstandard.STRATEGY_BTOPT, window_log=18, hash_log=17, chain_log=17,
+    search_log=4, write_content_size=0, write_dict_id=0)
 
 
 class Compressors:
     """A compressor for each language."""
 
-    def __init__(self, samples: dict[str, bytes], piece: int = 3000):
+    def __init__(self, samples: dict[str, bytes], piece: int = PIECE):
         self.langs, self.piece = sorted(samples), piece
         self.compress = []
         for lang in self.langs:
             words = zstandard.ZstdCompressionDict(samples[lang], dict_type=zstandard.DICT_TYPE_RAWCONTENT)
-            words.precompute_compress(level=3)
-            self.compress.append(zstandard.ZstdCompressor(
-                dict_data=words, write_content_size=False, write_dict_id=False).compress)
+            words.precompute_compress(compression_params=SHORT_MATCHES)
+            self.compress.append(zstandard.ZstdCompressor(dict_data=words, compression_params=SHORT_MATCHES).compress)
 
-    def sizes(self, text: str) -> np.ndarray:
-        data = text.lower().encode()
+    def sizes(self, data: bytes) -> np.ndarray:
+        """Of lower-case text as bytes."""
         pieces = [data[i:i + self.piece] for i in range(0, len(data), self.piece)]
         return np.array([sum(len(compress(p)) for p in pieces) for compress in self.compress])
 
 
+def language_samples(docs: DataFrame, texts: int = 400, size: int = 100_000) -> dict[str, bytes]:
+    """Lower-case text of each ``lang``, ``size`` bytes at most.
+
+    It comes from the first ``texts`` documents of each language by a hash,
+    cut into pieces. Documents quote other languages, or are labelled wrongly:
+    each half of the pieces is judged by dictionaries made from the other half,
+    and only pieces that are found to be in their own language remain.
+    """
+    first = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id", "text"))
+    rows = (docs.where("lang IS NOT NULL AND text IS NOT NULL")
+            .select("lang", F.substring("text", 1, size).alias("text"), F.row_number().over(first).alias("n"))
+            .where(F.col("n") <= texts).collect())
+    halves: tuple[dict[str, list[bytes]], ...] = ({}, {})
+    share = max(1, 4 * size // texts // PIECE)
+    for lang, text, n in sorted(rows, key=lambda row: (row.lang, row.n)):
+        data = text.lower().encode()
+        halves[n % 2].setdefault(lang, []).extend(data[i * PIECE:(i + 1) * PIECE] for i in range(share) if data[i * PIECE:])
+
+    def joined(pieces: dict[str, list[bytes]]) -> dict[str, bytes]:
+        return {lang: b"\n".join(found)[:size] for lang, found in pieces.items()}
+
+    kept: dict[str, list[bytes]] = {}
+    for own, other in (halves, halves[::-1]):
+        judge = Compressors(joined(other))
+        for lang, pieces in own.items():
+            kept.setdefault(lang, []).extend(
+                p for p in pieces if lang not in other or judge.langs[int(judge.sizes(p).argmin())] == lang)
+    everything = {lang: [*halves[0].get(lang, []), *halves[1].get(lang, [])] for lang in kept}
+    return joined({lang: pieces or everything[lang] for lang, pieces in kept.items()})
+
+
 def classify_languages(docs: DataFrame, samples: dict[str, bytes], least_margin: float = 0.02) -> DataFrame:
     """``doc_id``, ``lang_pred``, ``score`` and ``accepted`` for every row of ``docs``.
 
@@ -66,7 +89,7 @@ def classify_languages(docs: DataFrame, samples: dict[str, bytes], least_margin:
             if not samples or not text or not any(map(str.isalpha, text)):
                 found.append((UNDETERMINED, 0.0, False))
                 continue
-            sizes = by.sizes(text)
+            sizes = by.sizes(text.lower().encode())
             order = np.argsort(sizes, kind="stable")
             margin = 1 - sizes[order[0]] / sizes[order[1]] if len(order) > 1 else 1.0
             found.append((by.langs[order[0]], float(1 / (1 + np.exp(-20 * margin))), bool(margin >= least_margin)))
