@@ -29,6 +29,7 @@ from quarry.llm.tables import Remembered, fold, map_arrow, read_corpus, stored
 #: What a character other than a letter may stand for, besides nothing.
 DISGUISES = {"0": "o", "1": "il", "2": "z", "3": "e", "4": "a", "5": "s", "6": "g", "7": "t", "8": "b", "9": "g",
              "@": "a", "$": "s", "!": "i", "|": "il", "+": "t", "€": "e", "(": "c", "£": "l"}
+LEAST = 0.6  # chance from which a word counts
 USUAL = 0.1  # chance that a document is toxic before anything is known of its words
 SUBSTITUTED, DROPPED, REPEATED = -1.0, -1.5, -0.5  # log chances of the channel
 SPACED = re.compile(r"(?<![^\W_])(?:[^\W_][ .\-_*]{1,2}){3,}[^\W_](?![^\W_])")
@@ -171,7 +172,7 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, sample: int = 20_000) ->
         """The longest known beginning of a word with its chance, if that is high."""
         word = restorer.plain(chunk)
         stem = next((word[:n] for n in reversed(STEMS) if word[:n] in chances), None)
-        return (chances[stem], stem) if stem and chances[stem] >= 0.5 else ()
+        return (chances[stem], stem) if stem and chances[stem] >= LEAST else ()
 
     def score(batch: pa.RecordBatch) -> pa.RecordBatch:
         known = held.get("words") or held.setdefault("words", Remembered(telling))
