@@ -45,7 +45,7 @@ def test_language_of_held_out_documents(spark, base):
 
 def test_disguised_words(spark):
     # made up for the test
-    plain = ["you are a total idiot and a loser", "what a stupid idiot said", "the idiot lost", "some loser called idiot"] * 5
+    plain = [f"{w} idiot and a {w} loser" for w in ("you", "total", "such", "stupid", "the", "old", "that", "poor", "one", "real")]
     clean = [f"the {w} sat on the mat and talked about {w} things" for w in ("cat", "dog", "loom", "iris", "idle", "hall")] * 9
     disguised = ["you 1d10t", "i d i o t", "an id!ot said", "iiidiooot", "what l0ser is this", "i.d.i.o.t", "IDIOT!!"]
     innocent = ["idle 100 m", "a b c d e", "x=1d10", "***", "10 iris"]
