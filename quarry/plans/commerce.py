@@ -143,7 +143,7 @@ def union_distinct_ids(spark: SparkSession, base: str) -> DataFrame:
 
 def transaction_date_parse(spark: SparkSession, base: str) -> DataFrame:
     """Year, month and day of each whole-text ``dddd-dd-dd`` date, flagged."""
-    pat = r"^(\d{4})-(\d{2})-(\d{2})$"
+    pat = r"^(\d{4})-(\d{2})-(\d{2})\z"
     d = F.col("transaction_date")
     matched = F.coalesce(d.rlike(pat), F.lit(False))
 

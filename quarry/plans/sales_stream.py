@@ -101,15 +101,18 @@ def process_batch(batch: DataFrame, batch_id: int, out: str, features: DataFrame
 
 
 def run_sales_stream(spark: SparkSession, base: str, out: str, trigger: dict | None = None,
-                     max_files_per_trigger: int | None = None, keep_versions: int = 3) -> None:
+                     max_files_per_trigger: int | None = None, keep_versions: int | None = None) -> None:
     """Run the refresh over ``weekly_sales`` replayed as a stream (a live
-    deployment uses ``{"processingTime": "10 seconds"}``)."""
+    deployment uses ``{"processingTime": "10 seconds"}``).
+
+    Every report version stays, unless ``keep_versions`` asks for only the
+    newest ones of this run."""
     use_utc(spark)
     # static dimensions: validated once, cached for every batch, broadcast decision made once
     with cached(valid_features(read_table(spark, base, "store_features"))) as features, \
             cached(valid_stores(read_table(spark, base, "stores"))) as stores:
         dims = (fits(features), fits(stores))
-        versions = RunVersions(keep_versions)
+        versions = RunVersions(keep_versions) if keep_versions else None
         stream = stream_table(spark, base, "weekly_sales", max_files_per_trigger)
         w = stream.writeStream.option("checkpointLocation", f"{out}/_checkpoint").foreachBatch(
             lambda df, batch_id: process_batch(df, batch_id, out, features, stores, dims, versions))

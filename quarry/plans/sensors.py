@@ -48,7 +48,7 @@ def decode_readings(messages: DataFrame) -> DataFrame:
     """
     m = messages.select("topic", "partition", "offset", F.col("timestamp").alias("broker_time"), "value")
     d = protobuf.decode(m, READING_FIELDS, "value", "decoded")
-    digits = F.col("event_ms").rlike("^[0-9]+$")
+    digits = F.col("event_ms").rlike(r"^[0-9]+\z")
     reason = (
         F.when(~F.col("decoded"), "undecodable")
         .when(F.col("sensorId") == "", "missing_sensor")
@@ -63,7 +63,7 @@ def decode_readings(messages: DataFrame) -> DataFrame:
 def counted_readings(decoded: DataFrame) -> DataFrame:
     """Readings that decode with a sensor and a numeric timestamp, with an
     ``anomaly`` flag for measures outside their ranges (NaN included)."""
-    c = decoded.where(F.col("decoded") & (F.col("sensorId") != "") & F.col("event_ms").rlike("^[0-9]+$"))
+    c = decoded.where(F.col("decoded") & (F.col("sensorId") != "") & F.col("event_ms").rlike(r"^[0-9]+\z"))
     return c.withColumn("anomaly", ~in_ranges(RANGES))
 
 

@@ -33,17 +33,17 @@ def distinct_messages(df: DataFrame, topics: Sequence[str] | None = None) -> Dat
     return df.distinct()
 
 
-def distinct_message_stream(df: DataFrame, topics: Sequence[str] | None = None, delay: str = "1 hour") -> DataFrame:
+def distinct_message_stream(df: DataFrame, topics: Sequence[str] | None = None) -> DataFrame:
     """Streaming form of :func:`distinct_messages`.
 
-    A stored copy carries the same broker time as its original, so the
-    broker time joins the identity and a watermark on it bounds the state:
-    identities older than ``delay`` behind the newest broker time seen are
-    forgotten.
+    Messages may arrive in any order and any number of batches, so every
+    identity seen is remembered: a limit in time would drop messages that come
+    later than newer ones. The state grows by one identity for each message;
+    for a long-lived stream, let the session keep it on disk (RocksDB).
     """
     if topics is not None:
         df = df.where(F.col("topic").isin(list(topics)))
-    return df.withWatermark("timestamp", delay).dropDuplicates(IDENTITY + ["timestamp"])
+    return df.dropDuplicates(IDENTITY)
 
 
 def read_topics(spark: SparkSession, base: str, table: str, topics: Sequence[str] | None = None,

@@ -87,12 +87,14 @@ def process_batch(batch: DataFrame, batch_id: int, out: str, outputs=ALL_OUTPUTS
 
 
 def run_sensor_stream(messages: DataFrame, out: str, checkpoint: str,
-                      trigger: dict | None = None, delay: str = "1 hour", outputs=ALL_OUTPUTS,
-                      keep_versions: int = 3) -> None:
-    """Run the telemetry stream over ``messages`` until it is idle, keeping
-    the newest ``keep_versions`` summary versions this run writes."""
-    versions = RunVersions(keep_versions)
-    stream = distinct_message_stream(messages, [S.TOPIC], delay)
+                      trigger: dict | None = None, outputs=ALL_OUTPUTS,
+                      keep_versions: int | None = None) -> None:
+    """Run the telemetry stream over ``messages`` until it is idle.
+
+    Every summary version stays, unless ``keep_versions`` asks for only the
+    newest ones of this run."""
+    versions = RunVersions(keep_versions) if keep_versions else None
+    stream = distinct_message_stream(messages, [S.TOPIC])
     writer = (stream.writeStream.option("checkpointLocation", checkpoint)
               .foreachBatch(lambda df, batch_id: process_batch(df, batch_id, out, outputs, versions)))
     run_until_idle(writer, trigger)

@@ -7,7 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from quarry.plans import purchase_streams, sales_stream, sensors
+from quarry.plans import messaging, purchase_streams, sales_stream, sensors
 from quarry.sources.messages import replay_topics
 from quarry.streaming import sensors as sensor_stream
 from tests.helpers import assert_same_rows, data_dir, spark_rows
@@ -194,3 +194,37 @@ def test_sales_stream_keeping_one_version_still_equals_batch(spark, scratch):
     want = sales_stream.department_report(sales_stream.batch_state(sales_stream.prepare(raw)))
     assert_same_rows(spark_rows(sales_stream.read_department_report(spark, out)), spark_rows(want))
     assert len([d for d in os.listdir(f"{out}/state") if d.startswith("version=")]) == 1
+
+
+@pytest.fixture(scope="module")
+def newest_first(tmp_path_factory):
+    """Topic tables with a file for each partition or slice, the newest messages in the file that is read first."""
+    base = str(tmp_path_factory.mktemp("newest-first"))
+    for name in ("topic_messages", "sensor_messages"):
+        table = pq.read_table(os.path.join(data_dir("sf0.001"), f"{name}.parquet")).sort_by(
+            [("timestamp", "descending"), ("partition", "ascending"), ("offset", "ascending")])
+        os.makedirs(os.path.join(base, f"{name}.parquet"))
+        size = -(-table.num_rows // 4)
+        for i in range(4):
+            path = os.path.join(base, f"{name}.parquet", f"part-{i}.parquet")
+            pq.write_table(table.slice(i * size, size), path)
+            os.utime(path, (1_700_000_000 + i, 1_700_000_000 + i))  # files are read by age
+    return base
+
+
+@pytest.mark.parametrize("job", [
+    messaging.message_routing, messaging.message_fan_in, messaging.reminder_decode, messaging.reminder_dead_letters,
+    messaging.reminder_schedule,
+])
+def test_late_batches_with_older_messages_lose_nothing(spark, newest_first, monkeypatch, job):
+    expected = spark_rows(job(spark, data_dir("sf0.001")))
+    monkeypatch.setattr(messaging, "replay_topics", lambda s, base, table: replay_topics(s, base, table, 1))
+    assert_same_rows(spark_rows(job(spark, newest_first)), expected)
+
+
+def test_sensor_summary_of_newest_batches_first(spark, newest_first, scratch):
+    run_sensors(spark, newest_first, scratch)
+    expected = spark_rows(batch_summary(spark, data_dir("sf0.001")))
+    assert_same_rows(spark_rows(sensor_stream.read_summary(spark, scratch)), expected, places=9)
+    # every published version stays
+    assert len([d for d in os.listdir(f"{scratch}/summary") if not d.startswith(("_", "."))]) == 4
