@@ -49,7 +49,7 @@ class SortedLists:
         """Ids and scores of the ``k`` best vectors, ties to the smaller id; the query's own id is left out."""
         size = len(self.ids)
         others = self.ids != query_id
-        depth = ceil(size / 4)
+        depth = ceil(size / 2)  # at less, bounds over many components rule out hardly any vector
         while True:
             bounds, unseen = self.upper_bounds(query.astype(np.float64), depth)
             bounds[~others] = -np.inf
@@ -57,7 +57,7 @@ class SortedLists:
             leaders = leaders[others[leaders]]
             least = (self.vectors[leaders] @ query).min() if len(leaders) == k else -np.inf
             rest = np.flatnonzero((bounds >= least) & others)
-            if depth == size or unseen < least and len(rest) <= size // 8:
+            if depth == size or unseen < least and len(rest) <= size // 3:
                 break
             depth = min(size, depth * 2)
         scores = self.vectors[rest] @ query
