@@ -29,7 +29,7 @@ class SortedLists:
     def __init__(self, ids: np.ndarray, vectors: np.ndarray):
         order = np.argsort(ids, kind="stable")
         self.ids, self.vectors = ids[order], vectors[order]
-        self.places = np.argsort(self.vectors, axis=0).T.astype(np.int32)
+        self.places = np.argsort(self.vectors, axis=0).T.copy()
         self.values = np.take_along_axis(self.vectors.T, self.places, axis=1).astype(np.float64)
 
     def upper_bounds(self, query: np.ndarray, depth: int) -> tuple[np.ndarray, float]:
@@ -40,7 +40,8 @@ class SortedLists:
             if rows.any():
                 weights = query[rows, None]
                 frontier = self.values[rows, last, None] * weights
-                gain = self.values[rows, read] * weights - frontier
+                gain = self.values[rows, read] * weights
+                gain -= frontier
                 bounds += np.bincount(self.places[rows, read].ravel(), gain.ravel(), size)
                 unseen += frontier.sum()
         return bounds + unseen, unseen
