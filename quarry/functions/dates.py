@@ -10,8 +10,9 @@ HOUR_FOLDER = "yyyy-MM-dd-HH"
 
 
 def millis_to_timestamp(ms: Column) -> Column:
-    """Epoch milliseconds to a timestamp; null outside the representable range."""
-    return F.when(ms.between(-(10**15), 10**15), F.timestamp_millis(ms))
+    """Epoch milliseconds to a timestamp; null outside the range of 64-bit microseconds."""
+    most = (2**63 - 1) // 1000
+    return F.when(ms.between(-most, most), F.timestamp_millis(ms))
 
 
 def millis_text(ms: Column) -> Column:

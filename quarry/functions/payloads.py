@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 INTEGER_TYPES = ["TINYINT", "SMALLINT", "INT", "BIGINT"]
@@ -18,7 +18,9 @@ _KIND_TYPES = {"int": INTEGER_TYPES, "string": ["STRING"], "bool": ["BOOLEAN"]}
 _KIND_CASTS = {"int": "bigint", "string": "string", "bool": "boolean"}
 
 
-def parse(text: Column) -> Column:
+def parse(messages: DataFrame, text: Column) -> Column:
+    """``text`` of ``messages`` as a variant. Objects may repeat a key; its last value counts."""
+    messages.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     return F.try_parse_json(text)
 
 

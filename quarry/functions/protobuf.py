@@ -12,8 +12,9 @@ A field list is a sequence of ``(name, number, kind)`` with kind one of
 proto3 leaves fields at their default (0, "", false) out of the encoding, so
 an absent field decodes to its default, never to null. A payload that is not
 a well-formed message of the declared shape -- broken wire format, invalid
-UTF-8 in a string, or fields the shape does not declare -- is "undecodable":
-its fields are null and the status column is false.
+UTF-8 in a string, or only fields the shape does not declare -- is
+"undecodable": its fields are null and the status column is false. Further
+fields beside declared ones are ignored, so senders may add some.
 """
 
 from __future__ import annotations
@@ -89,7 +90,7 @@ def _decode_batches(batches, fields: tuple, col: str, arrow_schema):
                 msg = cls()
                 try:
                     msg.ParseFromString(raw)
-                    if len(unknown_fields.UnknownFieldSet(msg)):
+                    if len(unknown_fields.UnknownFieldSet(msg)) and not msg.ListFields():
                         msg = None
                 except Exception:
                     msg = None

@@ -12,9 +12,10 @@ MONEY = "decimal(18,2)"
 
 def money(col: str | Column) -> Column:
     """A monetary double taken to cents as an exact decimal (half-up on its
-    shortest decimal form). NaN and infinities are not amounts: null."""
+    shortest decimal form). NaN and infinities are not amounts: null. An
+    amount too large for the type fails the job instead of missing in a sum."""
     c = F.col(col) if isinstance(col, str) else col
-    return c.try_cast(MONEY)
+    return F.when(F.abs(c.cast("double")) < float("inf"), c.cast(MONEY))  # NaN sorts above infinity
 
 
 def exact_sum(col: str | Column) -> Column:
@@ -27,15 +28,6 @@ def ratio(num: Column, den: Column) -> Column:
     return F.try_divide(num.cast("double"), den.cast("double"))
 
 
-def agg_global(df: DataFrame, col: str) -> DataFrame:
-    """One row: all rows, non-null values, their exact sum and true mean."""
-    return df.agg(
-        F.count(F.lit(1)).alias("row_count"),
-        F.count(col).alias("value_count"),
-        exact_sum(col).alias("total"),
-    ).withColumn("mean", ratio(F.col("total"), F.col("value_count")))
-
-
 def agg_measure_totals(
     df: DataFrame, keys: Sequence[str], measure: str, total: str = "total", count: str = "row_count"
 ) -> DataFrame:
@@ -66,11 +58,6 @@ def agg_holiday_comparison(
     )
 
 
-def agg_distinct_rows(df: DataFrame) -> DataFrame:
-    """Whole-row deduplication; nulls compare equal. Idempotent."""
-    return df.distinct()
-
-
 def agg_duplicate_keys(df: DataFrame, keys: Sequence[str], count: str = "count") -> DataFrame:
     """Keys that occur in more than one row, with their row counts."""
     return df.groupBy(*keys).agg(F.count(F.lit(1)).alias(count)).where(F.col(count) > 1)
@@ -89,11 +76,6 @@ def agg_dedup_audit(df: DataFrame) -> DataFrame:
     ).withColumn("rows_removed", F.col("rows_before") - F.col("rows_after"))
 
 
-def agg_having(df: DataFrame, keys: Sequence[str], more_than: int, count: str = "count") -> DataFrame:
-    """Keys with strictly more than ``more_than`` rows."""
-    return df.groupBy(*keys).agg(F.count(F.lit(1)).alias(count)).where(F.col(count) > more_than)
-
-
 def agg_expand_count(df: DataFrame, exprs: Sequence[Column], name: str = "value") -> DataFrame:
     """Emit several values per row and count how often each value occurs."""
     return (
@@ -128,11 +110,6 @@ def agg_first_n(df: DataFrame, keys: Sequence[str], order: str, n: int, name: st
     )
 
 
-def agg_join_strings(df: DataFrame, keys: Sequence[str], col: str, sep: str = ",", name: str = "joined") -> DataFrame:
-    """Values of each key joined into one text, sorted in code-point order."""
-    return df.groupBy(*keys).agg(F.array_join(F.sort_array(F.collect_list(col)), sep).alias(name))
-
-
 def nest_children(
     parent: DataFrame,
     child: DataFrame,

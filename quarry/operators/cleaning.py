@@ -21,11 +21,6 @@ def in_ranges(ranges: Mapping[str, tuple[float, float]]) -> Column:
     return cond
 
 
-def filter_valid_ranges(df: DataFrame, ranges: Mapping[str, tuple[float, float]]) -> DataFrame:
-    """Keep rows whose measures all lie in their closed ranges."""
-    return df.filter(in_ranges(ranges))
-
-
 def drop_nulls(df: DataFrame, required: Iterable[str]) -> DataFrame:
     """Drop rows with a null in any required column."""
     return df.na.drop(how="any", subset=list(required))

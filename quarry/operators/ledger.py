@@ -17,75 +17,55 @@ import sys
 
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, IntegerType, StringType, StructField, StructType
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-DECISION_SCHEMA = (
-    "item_id bigint, request_id bigint, kind string, ok boolean, reason string, stock_after int, units int"
-)
+EVENT = ["item_id", "start_stock", "kind", "request_id", "ref_id", "quantity"]
+DECISION = [("ok", BooleanType()), ("reason", StringType()), ("stock_after", IntegerType()), ("units", IntegerType())]
 
 
-def _fold(frames):
+def _fold(batches):
     """Fold sorted events of whole items; state resets when the item changes."""
-    import pandas as pd
+    import pyarrow as pa
 
-    item = None
-    stock = 0
-    open_allocations: dict = {}
-    for frame in frames:
-        out = {"item_id": [], "request_id": [], "kind": [], "ok": [], "reason": [], "stock_after": [], "units": []}
-        for ev in frame.itertuples(index=False):
-            if ev.item_id != item:
-                item = ev.item_id
-                stock = int(ev.start_stock)
-                open_allocations = {}
-            if ev.kind == "allocate":
-                q = ev.quantity
-                if q is None or pd.isna(q) or int(q) < 1:
-                    ok, reason, units = False, "bad_quantity", None
-                elif int(q) > stock:
-                    ok, reason, units = False, "insufficient_stock", None
-                else:
-                    q = int(q)
-                    stock -= q
-                    open_allocations[ev.request_id] = q
-                    ok, reason, units = True, None, q
+    item, stock, open_allocations = object(), None, {}
+    for batch in batches:
+        columns = [batch.column(name).to_pylist() for name in EVENT]
+        decisions = []
+        for item_id, start_stock, kind, request_id, ref_id, quantity in zip(*columns):
+            if item_id != item:
+                item, stock, open_allocations = item_id, start_stock, {}
+            reason, units = None, None
+            if stock is None:
+                reason = "unknown_item"
+            elif kind == "return":
+                units = open_allocations.pop(ref_id, None)
+                reason = "not_open" if units is None else None
+                stock += units or 0
+            elif quantity is None or quantity < 1:
+                reason = "bad_quantity"
+            elif quantity > stock:
+                reason = "insufficient_stock"
             else:
-                units = open_allocations.pop(ev.ref_id, None)
-                ok = units is not None
-                reason = None if ok else "not_open"
-                if ok:
-                    stock += units
-            out["item_id"].append(ev.item_id)
-            out["request_id"].append(ev.request_id)
-            out["kind"].append(ev.kind)
-            out["ok"].append(ok)
-            out["reason"].append(reason)
-            out["stock_after"].append(stock)
-            out["units"].append(units)
-        yield pd.DataFrame(out).astype({"units": "Int32", "stock_after": "int32"})
+                units = open_allocations[request_id] = quantity
+                stock -= quantity
+            decisions.append((reason is None, reason, stock, units))
+        types = [pa.bool_(), pa.string(), pa.int32(), pa.int32()]
+        added = [pa.array(c, t) for c, t in zip(zip(*decisions), types)] if decisions else [pa.array([], t) for t in types]
+        yield pa.RecordBatch.from_arrays([*batch.columns, *added], [*batch.schema.names, "ok", "reason", "stock_after", "units"])
 
 
 def decide(events: DataFrame, partitions: int | None = None) -> DataFrame:
-    """Decide ledger events.
+    """``events`` with a decision on each.
 
-    ``events`` columns: item_id, start_stock, kind ('allocate' or 'return'),
-    request_id, ref_id (the allocation a return names), quantity, and the
-    arrival order ``ts``, ``part``, ``off``. Returns one decision per event
-    (``DECISION_SCHEMA``): for an allocation, ok = accepted, units = the
-    quantity taken; for a return, ok = valid, units = the quantity given back.
+    ``events`` has item_id, start_stock (null: no such item), kind ('allocate'
+    or 'return'), request_id, ref_id (the allocation a return names), quantity,
+    and the arrival order ``ts``, ``part``, ``off``; further columns stay. Added
+    are ok, reason, stock_after and units: what an accepted allocation takes or
+    a valid return gives back.
     """
     n = partitions or int(events.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    cols = ["item_id", "start_stock", "kind", "request_id", "ref_id", "quantity"]
-    ordered = (events.repartition(n, "item_id")
-               .sortWithinPartitions("item_id", "ts", "part", "off")
-               .select(*cols))
-    return ordered.mapInPandas(_fold, DECISION_SCHEMA)
-
-
-def returns_with_items(returns: DataFrame, allocations: DataFrame) -> DataFrame:
-    """Attach to each return the item of the allocation it names (returns
-    naming no known allocation drop out: they can never be valid)."""
-    a = allocations.select(F.col("request_id").alias("ref_id"), "item_id")
-    return returns.join(a, "ref_id")
+    ordered = events.repartition(n, "item_id").sortWithinPartitions("item_id", "ts", "part", "off")
+    schema = StructType([*events.schema.fields, *(StructField(name, kind) for name, kind in DECISION)])
+    return ordered.mapInArrow(_fold, schema)

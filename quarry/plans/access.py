@@ -50,22 +50,11 @@ def role_grants(own: DataFrame, parents: DataFrame) -> DataFrame:
     return closure.join(own.withColumnRenamed("role", "ancestor"), "ancestor").select("role", "permission").distinct()
 
 
-def expanded_role_permissions() -> dict[str, set[str]]:
-    """The fixed role table with inheritance applied (configuration only)."""
-    out = {}
-    for role in ROLE_OWN_PERMISSIONS:
-        perms, r = set(), role
-        while r is not None:
-            perms |= set(ROLE_OWN_PERMISSIONS[r])
-            r = ROLE_PARENT.get(r)
-        out[role] = perms
-    return out
-
-
 def default_grants(spark: SparkSession) -> DataFrame:
-    """The fixed grant table as a small DataFrame (58 rows)."""
-    rows = [(r, p) for r, ps in sorted(expanded_role_permissions().items()) for p in sorted(ps)]
-    return spark.createDataFrame(rows, "role string, permission string")
+    """The grants of the fixed roles, inherited ones included (58 rows)."""
+    own = [(role, permission) for role, permissions in ROLE_OWN_PERMISSIONS.items() for permission in permissions]
+    return role_grants(spark.createDataFrame(own, "role string, permission string"),
+                       spark.createDataFrame([*ROLE_PARENT.items()], "role string, parent string"))
 
 
 def audit(requests: DataFrame, users: DataFrame, units: DataFrame, grants: DataFrame) -> DataFrame:

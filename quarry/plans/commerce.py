@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.operators.aggregates import MONEY, exact_sum, money, ratio
-from quarry.operators.joins import maybe_broadcast
 from quarry.operators.layout import cached
 from quarry.operators.ordering import number_rows, top_k
 from quarry.session import work_dir
@@ -41,11 +40,11 @@ def customer_counts(transactions: DataFrame, users: DataFrame) -> DataFrame:
 def transactions_with_customers(spark: SparkSession, base: str) -> DataFrame:
     """Each transaction of a known customer with the customer's name.
 
-    The user table is broadcast when its size is proven small; otherwise a
+    Spark broadcasts the user table if its measured size is small; otherwise a
     shuffle join runs, where AQE splits the partitions of hot customers.
     """
     users = read_table(spark, base, "users").select(F.col("id").alias("customer_id"), "name")
-    return _txn(spark, base).join(maybe_broadcast(users), "customer_id").select(*TXN_COLUMNS, "name")
+    return _txn(spark, base).join(users, "customer_id").select(*TXN_COLUMNS, "name")
 
 
 def customer_transaction_counts(spark: SparkSession, base: str) -> DataFrame:
@@ -163,11 +162,13 @@ def price_line(product: str, price: str) -> F.Column:
 
 def sorted_pairs_text(spark: SparkSession, base: str) -> DataFrame:
     """(product, price) pairs sorted by product then price, one text line
-    each, written as a text folder in that order; returned with positions."""
+    each, written as a text folder in that order; returned with positions.
+
+    Numbered rows are in order already, so they are written as they are."""
     pairs = _txn(spark, base).where(F.col("list_price").isNotNull()).select("product_id", "list_price")
     order = [F.col("product_id").asc(), F.col("list_price").asc()]
     numbered = number_rows(pairs, order, "position").select("position", price_line("product_id", "list_price").alias("line"))
-    write_text_lines(numbered.orderBy("position"), f"{work_dir(spark, 'sorted_pairs')}/lines")
+    write_text_lines(numbered, f"{work_dir(spark, 'sorted_pairs')}/lines")
     return numbered
 
 

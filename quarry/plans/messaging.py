@@ -39,7 +39,7 @@ DEAD_SCHEMA = "topic string, `partition` int, `offset` bigint, value binary, err
 
 def route(messages: DataFrame) -> DataFrame:
     """Destination topic from the message type; dead letters get an error."""
-    v = J.parse(payload_text())
+    v = J.parse(messages, payload_text())
     mtype = F.when(J.has_field(v, "messageType", "string"), F.try_variant_get(v, "$.messageType", "string"))
     dest = F.lit(DEAD_LETTER)
     for t, topic in reversed(list(ROUTES.items())):
@@ -65,12 +65,9 @@ def message_routing(spark: SparkSession, base: str) -> DataFrame:
     return spark.read.schema(ROUTED_SCHEMA).parquet(f"{out}/data")
 
 
-def fan_in(*streams: DataFrame, topic: str) -> DataFrame:
-    """Merge topics into one, keeping every message, key and duplicate payload."""
-    merged = streams[0]
-    for s in streams[1:]:
-        merged = merged.unionByName(s)
-    return merged.select(
+def fan_in(messages: DataFrame, topic: str) -> DataFrame:
+    """Messages of several topics as one topic, keeping every message, key and duplicate payload."""
+    return messages.select(
         F.col("topic").alias("source_topic"), F.col("partition").alias("source_partition"),
         F.col("offset").alias("source_offset"), "key", "value", F.lit(topic).alias("topic"))
 
@@ -79,9 +76,8 @@ def message_fan_in(spark: SparkSession, base: str) -> DataFrame:
     """The network, cloud and app topics merged into 'all-messages'."""
     use_utc(spark)
     out = work_dir(spark, "message_fan_in")
-    streams = [distinct_message_stream(replay_topics(spark, base, "topic_messages"), [t])
-               for t in ("network-message", "cloud-message", "app-message")]
-    _stream_to_folder(fan_in(*streams, topic="all-messages"), out)
+    s = distinct_message_stream(replay_topics(spark, base, "topic_messages"), list(ROUTES.values()))
+    _stream_to_folder(fan_in(s, "all-messages"), out)
     return spark.read.schema(FAN_IN_SCHEMA).parquet(f"{out}/data")
 
 
@@ -90,7 +86,7 @@ def message_fan_in(spark: SparkSession, base: str) -> DataFrame:
 def decode_reminders(messages: DataFrame) -> DataFrame:
     """Typed reminder columns plus ``error`` (null when valid): malformed,
     unknown_type or incomplete, checked in that order."""
-    v = J.parse(payload_text())
+    v = J.parse(messages, payload_text())
     mtype = F.when(J.has_field(v, "messageType", "string"), F.try_variant_get(v, "$.messageType", "string"))
     eq, mt = REMINDER_FIELDS["equipment"], REMINDER_FIELDS["meeting"]
     is_eq, is_mt = mtype == "equipment", mtype == "meeting"

@@ -8,7 +8,7 @@ decisions or new table snapshots instead of acting on one request at a time.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.operators import ledger
@@ -47,86 +47,57 @@ def equipment_items(spark: SparkSession, base: str) -> DataFrame:
         F.coalesce(F.col("available"), F.lit(0)).alias("start_stock"))
 
 
-def equipment_ledger(spark: SparkSession, base: str):
-    """(requests, items, decisions) for the equipment request topic."""
+def equipment_decisions(spark: SparkSession, base: str) -> DataFrame:
+    """Every allocation request, and every return that names one, decided in arrival order.
+
+    A return gets its item and user from its allocation: both have the same
+    ``ref_id``, by which they meet. So the topic is read and decided once.
+    """
     use_utc(spark)
-    reqs = equipment_requests(spark, base)
-    items = equipment_items(spark, base)
-    allocs = reqs.where(F.col("action") == "allocate").select(
-        F.col("requestId").alias("request_id"), F.col("itemId").alias("item_id"),
-        F.lit("allocate").alias("kind"), F.lit(None).cast("bigint").alias("ref_id"), "quantity", "ts", "part", "off")
-    known = allocs.join(items.select("item_id", "start_stock"), "item_id")
-    rets = reqs.where(F.col("action") == "return").select(
-        F.col("requestId").alias("request_id"), F.lit("return").alias("kind"),
-        F.col("allocationRequestId").alias("ref_id"), F.lit(None).cast("int").alias("quantity"), "ts", "part", "off")
-    rets = ledger.returns_with_items(rets, known).join(items.select("item_id", "start_stock"), "item_id")
-    events = known.unionByName(rets)
-    return reqs, items, ledger.decide(events)
+    reqs = equipment_requests(spark, base).where(F.col("action").isin("allocate", "return"))
+    allocates = F.col("kind") == "allocate"
+    events = reqs.select(
+        F.col("action").alias("kind"), F.col("requestId").alias("request_id"), "quantity", "ts", "part", "off",
+        F.when(F.col("action") == "allocate", F.col("requestId")).otherwise(F.col("allocationRequestId")).alias("ref_id"),
+        F.col("itemId").alias("item_id"), F.col("userId").alias("user_id"), F.col("returnCondition").alias("condition"))
+    together = Window.partitionBy("ref_id")
+    events = events.withColumns({c: F.when(allocates, F.col(c)).otherwise(F.max(F.when(allocates, F.col(c))).over(together))
+                                 for c in ("item_id", "user_id")})
+    events = events.where(allocates | F.col("item_id").isNotNull())
+    return ledger.decide(events.join(equipment_items(spark, base), "item_id", "left"))
 
 
 def equipment_allocation(spark: SparkSession, base: str) -> DataFrame:
     """One decision per allocation request, in arrival order."""
-    reqs, _, decisions = equipment_ledger(spark, base)
-    d = decisions.where(F.col("kind") == "allocate").select(
-        "request_id", F.col("ok").alias("accepted"), F.col("reason").alias("d_reason"), "stock_after")
-    a = reqs.where(F.col("action") == "allocate").select(
-        F.col("requestId").alias("request_id"), F.col("itemId").alias("item_id"),
-        F.col("userId").alias("user_id"), "quantity")
-    j = a.join(d, "request_id", "left")
-    return j.select(
-        "request_id", "item_id", "user_id", "quantity",
-        F.coalesce(F.col("accepted"), F.lit(False)).alias("accepted"),
-        F.when(F.col("accepted").isNull(), F.lit("unknown_item")).otherwise(F.col("d_reason")).alias("reason"),
-        F.col("stock_after").cast("int").alias("stock_after"),
-    )
-
-
-def _valid_returns(reqs: DataFrame, decisions: DataFrame) -> DataFrame:
-    r = reqs.where(F.col("action") == "return").select(
-        F.col("requestId").alias("request_id"), F.col("allocationRequestId").alias("allocation_request_id"),
-        "returnCondition", F.col("ts").alias("returned_at"))
-    ok = decisions.where((F.col("kind") == "return") & F.col("ok")).select("request_id", "item_id", "units")
-    return r.join(ok, "request_id")
+    return equipment_decisions(spark, base).where("kind = 'allocate'").select(
+        "request_id", "item_id", "user_id", "quantity", F.col("ok").alias("accepted"), "reason", "stock_after")
 
 
 def equipment_release(spark: SparkSession, base: str) -> DataFrame:
     """Valid returns: the allocation's item, user and quantity, the condition
     ('Good' when not given) and one notice per returned unit."""
-    reqs, _, decisions = equipment_ledger(spark, base)
-    users = reqs.where(F.col("action") == "allocate").select(
-        F.col("requestId").alias("allocation_request_id"), F.col("userId").alias("user_id"))
-    v = _valid_returns(reqs, decisions).join(users, "allocation_request_id", "left")
-    return v.select(
-        "request_id", "allocation_request_id", "item_id", "user_id", F.col("units").alias("quantity"),
-        F.coalesce(F.col("returnCondition"), F.lit("Good")).alias("condition"), F.col("units").alias("notices"))
+    return equipment_decisions(spark, base).where("kind = 'return' AND ok").select(
+        "request_id", F.col("ref_id").alias("allocation_request_id"), "item_id", "user_id",
+        F.col("units").alias("quantity"), F.coalesce("condition", F.lit("Good")).alias("condition"),
+        F.col("units").alias("notices"))
 
 
 def outstanding_allocations(spark: SparkSession, base: str, as_of: str = "2024-03-11 00:00:00") -> DataFrame:
     """Accepted allocations made by ``as_of`` and not validly returned by then."""
-    reqs, items, decisions = equipment_ledger(spark, base)
-    cut = F.to_timestamp(F.lit(as_of))
-    accepted = decisions.where((F.col("kind") == "allocate") & F.col("ok")).select("request_id")
-    a = reqs.where(F.col("action") == "allocate").select(
-        F.col("requestId").alias("request_id"), F.col("itemId").alias("item_id"), F.col("userId").alias("user_id"),
-        "quantity", F.col("ts").alias("allocated_at")).join(accepted, "request_id")
-    a = a.where(F.col("allocated_at") <= cut)
-    returned = _valid_returns(reqs, decisions).where(F.col("returned_at") <= cut) \
-        .select(F.col("allocation_request_id").alias("request_id"))
-    a = a.join(returned, "request_id", "left_anti")
-    return a.join(items.select("item_id", "item_name"), "item_id", "left").select(
-        "request_id", "item_id", "item_name", "user_id", "quantity", "allocated_at")
+    done = equipment_decisions(spark, base).where(F.col("ok") & (F.col("ts") <= F.to_timestamp(F.lit(as_of))))
+    returned = F.max(F.col("kind") == "return").over(Window.partitionBy("ref_id"))
+    return done.withColumn("returned", returned).where("NOT returned").select(
+        "request_id", "item_id", "item_name", "user_id", "quantity", F.col("ts").alias("allocated_at"))
 
 
 def equipment_stock_levels(spark: SparkSession, base: str) -> DataFrame:
     """Start stock, final stock and units still out, per active equipment item."""
-    reqs, items, decisions = equipment_ledger(spark, base)
-    taken = decisions.where((F.col("kind") == "allocate") & F.col("ok")).select("item_id", "request_id", "units")
-    back = _valid_returns(reqs, decisions).select(F.col("allocation_request_id").alias("request_id"))
-    out_now = taken.join(back, "request_id", "left_anti").groupBy("item_id").agg(F.sum("units").alias("out"))
-    j = items.join(out_now, "item_id", "left")
+    change = F.when(F.col("kind") == "allocate", F.col("units")).otherwise(-F.col("units"))
+    out_now = equipment_decisions(spark, base).where("ok").groupBy("item_id").agg(F.sum(change).alias("out"))
     units = F.coalesce(F.col("out"), F.lit(0)).cast("int")
-    return j.select("item_id", F.col("start_stock").cast("int").alias("start_stock"),
-                    (F.col("start_stock") - units).cast("int").alias("final_stock"), units.alias("allocated_units"))
+    return equipment_items(spark, base).join(out_now, "item_id", "left").select(
+        "item_id", F.col("start_stock").cast("int").alias("start_stock"),
+        (F.col("start_stock") - units).cast("int").alias("final_stock"), units.alias("allocated_units"))
 
 
 def allocation_item_lookup(spark: SparkSession, base: str) -> DataFrame:

@@ -10,8 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.functions.dates import millis_to_timestamp
-from quarry.operators.joins import maybe_broadcast
-from quarry.session import use_utc, work_dir
+from quarry.session import use_state_on_disk, use_utc, work_dir
 from quarry.sources.messages import distinct_message_stream, payload_text, replay_topics
 from quarry.streaming.runner import run_until_idle
 from quarry.tables import read_table
@@ -40,7 +39,10 @@ def window_totals(transactions: DataFrame, size: str = "10 seconds", delay: str
 
 
 def _decoded_transactions(spark: SparkSession, base: str) -> DataFrame:
-    msgs = replay_topics(spark, base, "topic_messages").where(F.col("topic") == "transactions")
+    """Transactions of a stored topic in one batch: stored files are in no
+    order of event time, so a second batch would drop some as late."""
+    use_state_on_disk(spark)
+    msgs = replay_topics(spark, base, "topic_messages", batch_bytes=None).where(F.col("topic") == "transactions")
     p = F.from_json(payload_text(), TRANSACTION)
     d = msgs.select("topic", "partition", "offset", p.alias("p"))
     return d.select("topic", "partition", "offset", "p.amount",
@@ -86,11 +88,10 @@ def transaction_window_totals(spark: SparkSession, base: str) -> DataFrame:
 
 def enrich_orders(orders: DataFrame, users: DataFrame) -> DataFrame:
     """Orders with the name and e-mail of the user whose decimal id equals
-    ``userId`` exactly; unknown users give nulls. The user table is
-    broadcast when its size is proven small."""
+    ``userId`` exactly; unknown users give nulls."""
     u = users.select(F.col("id").cast("string").alias("__uid"), F.col("name").alias("userName"),
                      F.col("email").alias("userEmail"))
-    return orders.join(maybe_broadcast(u), F.col("userId") == F.col("__uid"), "left").drop("__uid")
+    return orders.join(u, F.col("userId") == F.col("__uid"), "left").drop("__uid")
 
 
 def run_order_enrichment(spark: SparkSession, base: str, out: str, trigger: dict | None = None) -> None:

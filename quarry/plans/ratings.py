@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from quarry.functions.dates import year_of
 from quarry.functions.text import remap_values, split_tags
 from quarry.operators.aggregates import agg_dedup_audit, agg_duplicate_keys, ratio
-from quarry.operators.joins import maybe_broadcast
+from quarry.operators.cleaning import drop_nulls
 from quarry.session import use_utc, work_dir
 from quarry.sources.files import read_avro, write_avro, write_csv, write_partitioned
 from quarry.tables import SCHEMAS, read_table
@@ -67,12 +67,12 @@ def genre_rating_by_year(spark: SparkSession, base: str) -> DataFrame:
 def movie_ratings_joined(spark: SparkSession, base: str) -> DataFrame:
     """Ratings of catalogued movies with their titles.
 
-    The catalogue side is reduced to distinct (movieId, title) and broadcast
-    when small, so popular movies do not skew a shuffle join.
+    The catalogue side is reduced to distinct (movieId, title). Spark sends it
+    to every task while it is small, and splits popular movies beyond that.
     """
     titles = read_table(spark, base, "movies").select("movieId", "title").distinct()
     ratings = read_table(spark, base, "ratings")
-    return ratings.join(maybe_broadcast(titles), "movieId").select("userId", "movieId", "rating", "timestamp", "title")
+    return ratings.join(titles, "movieId").select("userId", "movieId", "rating", "timestamp", "title")
 
 
 def repair_titles(movies: DataFrame, metadata: DataFrame) -> DataFrame:
@@ -124,7 +124,7 @@ def movie_avro_export(spark: SparkSession, base: str) -> DataFrame:
 def ratings_by_user_layout(spark: SparkSession, base: str) -> DataFrame:
     """Complete rating rows stored in one folder per user, read back."""
     cols = ["userId", "movieId", "rating", "timestamp"]
-    ratings = read_table(spark, base, "ratings").na.drop(how="any", subset=cols)
+    ratings = drop_nulls(read_table(spark, base, "ratings"), cols)
     out = work_dir(spark, "ratings_by_user")
     write_partitioned(ratings, out, ["userId"])
     return spark.read.schema(SCHEMAS["ratings"]).parquet(out).select(*cols)

@@ -11,8 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.operators.aggregates import MONEY, agg_holiday_comparison, agg_measure_totals, exact_sum, ratio
-from quarry.operators.joins import maybe_broadcast
+from quarry.operators.aggregates import MONEY, agg_holiday_comparison, agg_measure_totals, ratio
 from quarry.operators.layout import cached
 from quarry.operators.windows import lag_trend
 from quarry.session import work_dir
@@ -20,6 +19,7 @@ from quarry.sources.files import copy_as_csv, write_partitioned
 from quarry.tables import SCHEMAS, read_table
 
 SALES_COLUMNS = ["Store", "Dept", "Date", "Weekly_Sales", "IsHoliday"]
+TOTALS_KEYS = ["Store", "Dept", "IsHoliday"]
 FEATURE_COLUMNS = [
     "Temperature", "Fuel_Price", "MarkDown1", "MarkDown2", "MarkDown3", "MarkDown4", "MarkDown5",
     "CPI", "Unemployment",
@@ -51,42 +51,42 @@ def valid_stores(stores: DataFrame) -> DataFrame:
     return stores.where(F.col("Store").isNotNull() & F.col("Type").isNotNull() & F.col("Size").isNotNull())
 
 
-def enrich_sales(sales: DataFrame, features: DataFrame, stores: DataFrame,
-                 small_features: bool | None = None, small_stores: bool | None = None) -> DataFrame:
+def enrich_sales(sales: DataFrame, features: DataFrame, stores: DataFrame) -> DataFrame:
     """Left-match each sale to its features on (Store, Date, IsHoliday), then
-    to its store. A null holiday flag never matches (equi-join semantics).
-
-    Both dimensions are broadcast only when their size is proven small;
-    features grow with stores times weeks, and beyond the bound their join
-    becomes a shuffle join (AQE splits hot store partitions). Callers that
-    enrich many batches pass the size decisions (``small_*``) made once.
-    """
+    to its store. A null holiday flag never matches (equi-join semantics)."""
     f = features.select("Store", "Date", "IsHoliday", *FEATURE_COLUMNS)
-    s = stores.select("Store", "Type", "Size")
-    f = maybe_broadcast(f) if small_features is None else (F.broadcast(f) if small_features else f)
-    s = maybe_broadcast(s) if small_stores is None else (F.broadcast(s) if small_stores else s)
-    out = sales.join(f, ["Store", "Date", "IsHoliday"], "left").join(s, ["Store"], "left")
+    out = sales.join(f, ["Store", "Date", "IsHoliday"], "left").join(stores.select("Store", "Type", "Size"), "Store", "left")
     return out.select(*SALES_COLUMNS, *FEATURE_COLUMNS, "Type", "Size")
 
 
-def store_report(valid: DataFrame) -> DataFrame:
+def sales_totals(valid: DataFrame, *keys: str) -> DataFrame:
+    """Exact ``total`` and row count ``n`` per key. Without ``keys`` they are
+    kept per store, department and holiday flag: few rows, from which every
+    report below follows, and which add up over batches."""
+    return agg_measure_totals(valid, keys or TOTALS_KEYS, "Weekly_Sales", "total", "n")
+
+
+def store_report(totals: DataFrame) -> DataFrame:
     """Total (in millions) and per-row mean sales per store, largest first."""
-    t = agg_measure_totals(valid, ["Store"], "Weekly_Sales", "__total", "__n")
-    return t.select(
+    t = totals.groupBy("Store").agg(F.sum("total").cast(MONEY).alias("total"), F.sum("n").alias("n"))
+    return t.orderBy(F.col("total").desc(), F.col("Store").asc()).select(
         "Store",
-        (F.col("__total").cast("double") / F.lit(1_000_000.0)).alias("Total_Weekly_Sales_Millions"),
-        ratio(F.col("__total"), F.col("__n")).alias("Average_Weekly_Sales"),
-        "__total",
-    ).orderBy(F.col("__total").desc(), F.col("Store").asc()).drop("__total")
+        (F.col("total").cast("double") / F.lit(1_000_000.0)).alias("Total_Weekly_Sales_Millions"),
+        ratio(F.col("total"), F.col("n")).alias("Average_Weekly_Sales"),
+    )
 
 
-def department_report(valid: DataFrame) -> DataFrame:
-    """Exact total and per-row mean sales per store and department."""
-    t = agg_measure_totals(valid, ["Store", "Dept"], "Weekly_Sales", "Total_Department_Sales", "__n")
-    return t.select(
-        "Store", "Dept", "Total_Department_Sales",
-        ratio(F.col("Total_Department_Sales"), F.col("__n")).alias("Average_Department_Sales"),
-    ).orderBy(F.col("Store").asc(), F.col("Total_Department_Sales").desc(), F.col("Dept").asc())
+def department_totals(totals: DataFrame) -> DataFrame:
+    """Exact total, row count and per-row mean sales per store and department."""
+    t = totals.groupBy("Store", "Dept").agg(
+        F.sum("total").cast(MONEY).alias("Total_Department_Sales"), F.sum("n").alias("Row_Count"))
+    return t.withColumn("Average_Department_Sales", ratio(F.col("Total_Department_Sales"), F.col("Row_Count")))
+
+
+def department_report(totals: DataFrame) -> DataFrame:
+    """Total and mean sales per store and department, each store's largest first."""
+    return department_totals(totals).drop("Row_Count").orderBy(
+        F.col("Store").asc(), F.col("Total_Department_Sales").desc(), F.col("Dept").asc())
 
 
 def weekly_trend(valid: DataFrame) -> DataFrame:
@@ -96,9 +96,9 @@ def weekly_trend(valid: DataFrame) -> DataFrame:
                      "Previous_Weekly_Sales", "Weekly_Trend")
 
 
-def holiday_report(valid: DataFrame) -> DataFrame:
+def holiday_report(totals: DataFrame) -> DataFrame:
     """Holiday and other sales side by side per store and department."""
-    return agg_holiday_comparison(valid, ["Store", "Dept"], "IsHoliday", "Weekly_Sales").orderBy("Store", "Dept")
+    return agg_holiday_comparison(totals, ["Store", "Dept"], "IsHoliday", "total").orderBy("Store", "Dept")
 
 
 def format_store_report(report: DataFrame) -> DataFrame:
@@ -118,12 +118,12 @@ def _valid(spark: SparkSession, base: str) -> DataFrame:
 
 def store_sales_metrics(spark: SparkSession, base: str) -> DataFrame:
     """Total and mean weekly sales per store over valid sales, largest first."""
-    return store_report(_valid(spark, base))
+    return store_report(sales_totals(_valid(spark, base), "Store"))
 
 
 def department_sales_metrics(spark: SparkSession, base: str) -> DataFrame:
     """Total and mean weekly sales per store and department."""
-    return department_report(_valid(spark, base))
+    return department_report(sales_totals(_valid(spark, base), "Store", "Dept"))
 
 
 def weekly_sales_trend(spark: SparkSession, base: str) -> DataFrame:
@@ -135,13 +135,13 @@ def holiday_sales_comparison(spark: SparkSession, base: str) -> DataFrame:
     """Holiday vs. other sales per store and department, stored as JSON lines
     (a side without sales is omitted from its object) and read back."""
     out = work_dir(spark, "holiday_report")
-    holiday_report(_valid(spark, base)).write.mode("overwrite").json(out)
+    holiday_report(sales_totals(_valid(spark, base))).write.mode("overwrite").json(out)
     return spark.read.schema(HOLIDAY_SCHEMA).json(out).orderBy("Store", "Dept")
 
 
 def sales_report_strings(spark: SparkSession, base: str) -> DataFrame:
     """The store report as display text."""
-    return format_store_report(store_report(_valid(spark, base)))
+    return format_store_report(store_sales_metrics(spark, base))
 
 
 def sales_enrich_write(spark: SparkSession, base: str) -> DataFrame:
@@ -150,9 +150,8 @@ def sales_enrich_write(spark: SparkSession, base: str) -> DataFrame:
     sales = _valid(spark, base)
     stores = valid_stores(read_table(spark, base, "stores"))
     out = work_dir(spark, "sales_enriched")
-    # the validated features feed both the broadcast size check and the join
-    with cached(valid_features(read_table(spark, base, "store_features"))) as features:
-        write_partitioned(enrich_sales(sales, features, stores), out, ["Store", "Date"])
+    features = valid_features(read_table(spark, base, "store_features"))
+    write_partitioned(enrich_sales(sales, features, stores), out, ["Store", "Date"])
     return spark.read.schema(ENRICHED_SCHEMA).parquet(out).select(*[f.split()[0] for f in ENRICHED_SCHEMA.split(", ")])
 
 
@@ -162,9 +161,9 @@ def store_type_sales_summary(spark: SparkSession, base: str) -> DataFrame:
     Sales are reduced to one row per store before the join, so the join and
     the final grouping only see as many rows as there are stores.
     """
-    per_store = agg_measure_totals(_valid(spark, base), ["Store"], "Weekly_Sales", "total", "n")
+    per_store = sales_totals(_valid(spark, base), "Store")
     stores = read_table(spark, base, "stores").select("Store", "Type")
-    j = per_store.join(maybe_broadcast(stores), ["Store"], "left")
+    j = per_store.join(stores, ["Store"], "left")
     return j.groupBy("Type").agg(
         F.count(F.lit(1)).alias("store_count"),
         F.sum("n").alias("row_count"),
@@ -227,53 +226,24 @@ def sales_raw_copy(spark: SparkSession, base: str) -> DataFrame:
     return copy_as_csv(spark, raw, work_dir(spark, "sales_csv_copy"), SCHEMAS["weekly_sales"])
 
 
-def report_state(valid: DataFrame) -> DataFrame:
-    """Exact sums and row counts per (Store, Dept, IsHoliday): small (one row
-    per series and flag) and enough to derive the store, department and
-    holiday reports without another pass over the sales."""
-    return valid.groupBy("Store", "Dept", "IsHoliday").agg(
-        exact_sum("Weekly_Sales").alias("total"), F.count(F.lit(1)).alias("n"))
-
-
-def reports_from_state(state: DataFrame) -> dict[str, DataFrame]:
-    """Store, department and holiday reports from :func:`report_state`."""
-    per_store = state.groupBy("Store").agg(F.sum("total").cast(MONEY).alias("__t"), F.sum("n").alias("__n"))
-    store = per_store.select(
-        "Store", (F.col("__t").cast("double") / F.lit(1_000_000.0)).alias("Total_Weekly_Sales_Millions"),
-        ratio(F.col("__t"), F.col("__n")).alias("Average_Weekly_Sales"), "__t",
-    ).orderBy(F.col("__t").desc(), F.col("Store").asc()).drop("__t")
-    per_dept = state.groupBy("Store", "Dept").agg(
-        F.sum("total").cast(MONEY).alias("Total_Department_Sales"), F.sum("n").alias("__n"))
-    department = per_dept.select(
-        "Store", "Dept", "Total_Department_Sales",
-        ratio(F.col("Total_Department_Sales"), F.col("__n")).alias("Average_Department_Sales"),
-    ).orderBy(F.col("Store").asc(), F.col("Total_Department_Sales").desc(), F.col("Dept").asc())
-    holiday = state.where(F.col("IsHoliday").isNotNull()).groupBy("Store", "Dept").agg(
-        F.sum(F.when(F.col("IsHoliday"), F.col("total"))).cast(MONEY).alias("Holiday_Sales"),
-        F.sum(F.when(~F.col("IsHoliday"), F.col("total"))).cast(MONEY).alias("Non_Holiday_Sales"),
-    ).orderBy("Store", "Dept")
-    return {"store_report": store, "department_report": department, "holiday_report": holiday}
-
-
 def run_sales_batch_job(spark: SparkSession, base: str, out: str) -> dict[str, str]:
     """The whole batch job: load with declared schemas, validate, enrich and
     store, then write the store, department, trend and holiday reports.
 
     The sales table is scanned three times with pruned columns (enrichment,
-    trend, report state) instead of being cached whole; the three reports
+    trend, totals) instead of being cached whole; the three reports
     come from one small cached aggregate. Every output folder is overwritten.
     """
     sales = _valid(spark, base)
     stores = valid_stores(read_table(spark, base, "stores"))
     paths = {name: f"{out}/{name}" for name in ("enriched", "store_report", "department_report", "trend", "holiday_report")}
-    with cached(valid_features(read_table(spark, base, "store_features"))) as features:
-        write_partitioned(enrich_sales(sales, features, stores), paths["enriched"], ["Store", "Date"])
+    features = valid_features(read_table(spark, base, "store_features"))
+    write_partitioned(enrich_sales(sales, features, stores), paths["enriched"], ["Store", "Date"])
     weekly_trend(sales).write.mode("overwrite").parquet(paths["trend"])
-    with cached(report_state(sales)) as state:
-        reports = reports_from_state(state)
-        reports["store_report"].write.mode("overwrite").parquet(paths["store_report"])
-        reports["department_report"].write.mode("overwrite").parquet(paths["department_report"])
-        reports["holiday_report"].write.mode("overwrite").json(paths["holiday_report"])
+    with cached(sales_totals(sales)) as totals:
+        store_report(totals).write.mode("overwrite").parquet(paths["store_report"])
+        department_report(totals).write.mode("overwrite").parquet(paths["department_report"])
+        holiday_report(totals).write.mode("overwrite").json(paths["holiday_report"])
     return paths
 
 

@@ -19,10 +19,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.operators.aggregates import MONEY, money, ratio
-from quarry.operators.joins import fits
+from quarry.operators.aggregates import MONEY
+from quarry.operators.cleaning import fill_nulls
 from quarry.operators.layout import cached
-from quarry.plans.sales import enrich_sales, valid_features, valid_stores
+from quarry.plans.sales import (
+    TOTALS_KEYS, department_totals, enrich_sales, holiday_report, sales_totals, store_report, valid_features, valid_stores,
+)
 from quarry.session import use_utc, work_dir
 from quarry.sources.files import path_exists
 from quarry.streaming.runner import run_until_idle
@@ -37,56 +39,31 @@ UPDATES_SCHEMA = DEPARTMENT_SCHEMA + ", batch_id bigint"
 
 def prepare(sales: DataFrame) -> DataFrame:
     """Fill missing amounts and flags, then keep valid rows."""
-    f = sales.na.fill({"Weekly_Sales": 0.0, "IsHoliday": False})
+    f = fill_nulls(sales, {"Weekly_Sales": 0.0, "IsHoliday": False})
     return f.where(F.col("Store").isNotNull() & F.col("Dept").isNotNull() & F.col("Date").isNotNull()
                    & (F.col("Weekly_Sales") >= 0))
 
 
-def batch_state(valid: DataFrame) -> DataFrame:
-    return valid.groupBy("Store", "Dept", "IsHoliday").agg(
-        F.sum(money("Weekly_Sales")).cast(MONEY).alias("total"), F.count(F.lit(1)).alias("n"))
-
-
 def merge_state(old: DataFrame, new: DataFrame) -> DataFrame:
-    return old.unionByName(new).groupBy("Store", "Dept", "IsHoliday").agg(
+    return old.unionByName(new).groupBy(*TOTALS_KEYS).agg(
         F.sum("total").cast(MONEY).alias("total"), F.sum("n").cast("bigint").alias("n"))
 
 
-def department_report(state: DataFrame) -> DataFrame:
-    d = state.groupBy("Store", "Dept").agg(F.sum("total").cast(MONEY).alias("Total_Department_Sales"),
-                                           F.sum("n").cast("bigint").alias("Row_Count"))
-    return d.withColumn("Average_Department_Sales", ratio(F.col("Total_Department_Sales"), F.col("Row_Count")))
-
-
-def store_report(state: DataFrame) -> DataFrame:
-    s = state.groupBy("Store").agg(F.sum("total").cast(MONEY).alias("__t"), F.sum("n").alias("__n"))
-    return s.select("Store", (F.col("__t").cast("double") / 1_000_000.0).alias("Total_Weekly_Sales_Millions"),
-                    ratio(F.col("__t"), F.col("__n")).alias("Average_Weekly_Sales"))
-
-
-def holiday_report(state: DataFrame) -> DataFrame:
-    return state.groupBy("Store", "Dept").agg(
-        F.sum(F.when(F.col("IsHoliday"), F.col("total"))).cast(MONEY).alias("Holiday_Sales"),
-        F.sum(F.when(~F.col("IsHoliday"), F.col("total"))).cast(MONEY).alias("Non_Holiday_Sales"))
-
-
 def process_batch(batch: DataFrame, batch_id: int, out: str, features: DataFrame, stores: DataFrame,
-                  small_dims: tuple[bool, bool] | None = None, versions: RunVersions | None = None) -> None:
+                  versions: RunVersions | None = None) -> None:
     spark = batch.sparkSession
     valid = prepare(batch).persist()
     try:
         if valid.count() == 0:  # fills the cache; nothing valid leaves every output as it is
             return
         valid.write.mode("overwrite").parquet(f"{out}/history/batch_id={batch_id}")
-        small_f, small_s = small_dims if small_dims is not None else (None, None)
-        enrich_sales(valid, features, stores, small_f, small_s) \
-            .write.mode("overwrite").parquet(f"{out}/enriched/batch_id={batch_id}")
-        delta = batch_state(valid)
+        enrich_sales(valid, features, stores).write.mode("overwrite").parquet(f"{out}/enriched/batch_id={batch_id}")
+        delta = sales_totals(valid)
         prev = latest_version(spark, f"{out}/state", before=batch_id)
         state = merge_state(read_version(spark, f"{out}/state", prev, STATE_SCHEMA), delta) if prev is not None else delta
         write_version(state, f"{out}/state", batch_id)
         stored = read_version(spark, f"{out}/state", batch_id, STATE_SCHEMA)
-        dept = department_report(stored)
+        dept = department_totals(stored)
         write_version(dept, f"{out}/reports/department", batch_id)
         write_version(store_report(stored), f"{out}/reports/store", batch_id)
         write_version(holiday_report(stored), f"{out}/reports/holiday", batch_id, fmt="json")
@@ -108,14 +85,13 @@ def run_sales_stream(spark: SparkSession, base: str, out: str, trigger: dict | N
     Every report version stays, unless ``keep_versions`` asks for only the
     newest ones of this run."""
     use_utc(spark)
-    # static dimensions: validated once, cached for every batch, broadcast decision made once
+    # static dimensions: validated once, cached for every batch
     with cached(valid_features(read_table(spark, base, "store_features"))) as features, \
             cached(valid_stores(read_table(spark, base, "stores"))) as stores:
-        dims = (fits(features), fits(stores))
         versions = RunVersions(keep_versions) if keep_versions else None
         stream = stream_table(spark, base, "weekly_sales", max_files_per_trigger)
         w = stream.writeStream.option("checkpointLocation", f"{out}/_checkpoint").foreachBatch(
-            lambda df, batch_id: process_batch(df, batch_id, out, features, stores, dims, versions))
+            lambda df, batch_id: process_batch(df, batch_id, out, features, stores, versions))
         run_until_idle(w, trigger)
 
 

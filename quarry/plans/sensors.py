@@ -34,6 +34,8 @@ SUMMARY_SCHEMA = (
     "maxTemperature float, minHumidity float, maxHumidity float, weight bigint"
 )
 SUMMARY_COLUMNS = [c.split()[0] for c in SUMMARY_SCHEMA.split(", ")]
+CHECKED_SCHEMA = ("`partition` int, `offset` bigint, sensorId string, event_time timestamp, temperature float, "
+                  "humidity float, outcome string")
 READING_COLUMNS = ["partition", "offset", "sensorId", "event_time", "temperature", "humidity"]
 
 
@@ -71,10 +73,13 @@ def valid_readings(decoded: DataFrame) -> DataFrame:
     return decoded.where(F.col("reason").isNull())
 
 
-def readings(spark: SparkSession, base: str) -> DataFrame:
-    """Decoded sensor messages of a stored topic dump, with reasons."""
+def readings(spark: SparkSession, base: str, arrived: Column | None = None) -> DataFrame:
+    """Decoded sensor messages of a stored topic dump, with reasons.
+
+    ``arrived`` picks messages by their broker ``timestamp`` before they are decoded."""
     use_utc(spark)
-    return decode_readings(read_topics(spark, base, "sensor_messages", [TOPIC], ["timestamp", "value"]))
+    messages = read_topics(spark, base, "sensor_messages", [TOPIC], ["timestamp", "value"])
+    return decode_readings(messages if arrived is None else messages.where(arrived))
 
 
 # ---------------------------------------------------------------- summaries
@@ -158,7 +163,7 @@ def sensor_decode_validate(spark: SparkSession, base: str) -> DataFrame:
     payload = F.when(F.col("outcome") == "dead_letter", F.col("value"))  # kept with dead letters only
     d.select("topic", "partition", "offset", payload.alias("value"), *READING_COLUMNS[2:], "reason", "outcome") \
         .write.mode("overwrite").partitionBy("outcome").parquet(out)
-    back = spark.read.parquet(out)
+    back = spark.read.schema(CHECKED_SCHEMA).parquet(out)
     return back.where(F.col("outcome") == "valid").select(*READING_COLUMNS)
 
 

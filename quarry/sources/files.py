@@ -77,12 +77,13 @@ def scan_latest_partition(
     spark: SparkSession, path: str, column: str, schema: str, order_key=None
 ) -> DataFrame:
     """Rows of the newest ``column`` folder only; no rows when nothing is there.
+    The folder of rows without a value is never the newest.
 
     The newest value comes from the folder listing, then a partition filter
     prunes the scan to that one folder. ``order_key`` maps a folder value to
     a sortable key when text order is not time order.
     """
-    values = partition_values(spark, path, column)
+    values = [v for v in partition_values(spark, path, column) if v != "__HIVE_DEFAULT_PARTITION__"]
     if not values:
         return spark.createDataFrame([], schema)
     newest = max(values, key=order_key) if order_key else max(values)

@@ -14,6 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarry.session import use_state_on_disk
 from quarry.tables import read_table, stream_table
 
 IDENTITY = ["topic", "partition", "offset"]
@@ -38,9 +39,10 @@ def distinct_message_stream(df: DataFrame, topics: Sequence[str] | None = None)
 
     Messages may arrive in any order and any number of batches, so every
     identity seen is remembered: a limit in time would drop messages that come
-    later than newer ones. The state grows by one identity for each message;
-    for a long-lived stream, let the session keep it on disk (RocksDB).
+    later than newer ones. The state grows by one identity for each message
+    and is kept on disk.
     """
+    use_state_on_disk(df.sparkSession)
     if topics is not None:
         df = df.where(F.col("topic").isin(list(topics)))
     return df.dropDuplicates(IDENTITY)
@@ -60,9 +62,10 @@ def read_topics(spark: SparkSession, base: str, table: str, topics: Sequence[str
     return distinct_messages(df, topics)
 
 
-def replay_topics(spark: SparkSession, base: str, table: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """A stored topic dump replayed as a stream, file by file."""
-    return stream_table(spark, base, table, max_files_per_trigger)
+def replay_topics(spark: SparkSession, base: str, table: str, max_files_per_trigger: int | None = None,
+                  batch_bytes: int | None = 64 << 30) -> DataFrame:
+    """A stored topic dump replayed as a stream, in batches as :func:`stream_table` makes them."""
+    return stream_table(spark, base, table, max_files_per_trigger, batch_bytes)
 
 
 def subscribe(spark: SparkSession, servers: str, topics: Sequence[str], starting: str = "earliest") -> DataFrame:

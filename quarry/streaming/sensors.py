@@ -10,8 +10,7 @@ the batch id, so a replayed batch rewrites exactly what it wrote before:
 - ``state/version=n``: summary state = state ``n-1`` merged with the batch;
 - ``summary/version=n`` and ``summary_json/version=n``: the published summary.
 
-Stored copies of a message are removed upstream by a watermarked
-deduplication on the message identity.
+Stored copies of a message are removed upstream by their identity.
 """
 
 from __future__ import annotations
@@ -117,10 +116,7 @@ def read_archive(spark: SparkSession, out: str) -> DataFrame:
 def newest_archived_hour(spark: SparkSession, out: str) -> DataFrame:
     """The dashboard's view: archive rows of the newest event hour only,
     chosen from folder names and read with a pruned scan."""
-    from datetime import datetime
-
     return scan_latest_partition(
         spark, f"{out}/archive", "hour", ARCHIVE_SCHEMA,
-        order_key=lambda v: datetime.strptime(v, "%Y-%m-%d-%H"),
+        order_key=lambda v: [int(part) for part in v.rsplit("-", 3)],  # years may have more than four digits
     )
-

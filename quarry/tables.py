@@ -64,9 +64,13 @@ def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     return reader.parquet(table_path(base, name))
 
 
-def stream_table(spark: SparkSession, base: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
+def stream_table(spark: SparkSession, base: str, name: str, max_files_per_trigger: int | None = None,
+                 batch_bytes: int | None = 64 << 30) -> DataFrame:
     """Read one table of ``base`` as a file stream.
 
+    A batch takes files up to ``batch_bytes`` (None: all there are), or as many
+    files as ``max_files_per_trigger`` says.
+
     The table may be a single file or a folder of files; each new file is
     picked up once, in arrival order. A single file is addressed through a
     one-character glob because file streams take folders or globs.
@@ -76,4 +80,6 @@ def stream_table(spark: SparkSession, base: str, name: str, max_files_per_trigge
     reader = spark.readStream.schema(SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    elif batch_bytes:
+        reader = reader.option("maxBytesPerTrigger", str(batch_bytes))
     return reader.parquet(stream_path)

@@ -50,7 +50,7 @@ def test_broken_payloads_are_undecodable(spark):
     values = [
         good[:5],                                   # cut inside a string
         b"\x0a\x02\xff\xfe",                        # invalid UTF-8 in a string
-        good + b"\x28\x01",                         # field 5, not part of the shape
+        b"\x28\x01",                                # only field 5, which the shape does not have
         b"\x3e\x70\x81",                            # invalid wire type
         None,
     ]
@@ -60,6 +60,12 @@ def test_broken_payloads_are_undecodable(spark):
         assert out[i]["sensorId"] is None
 
 
+def test_further_fields_are_ignored(spark):
+    # made-up reading of a sender that added a field
+    r = _decode(spark, [_msg("sensor-2", "1700000000000", 20.0, 50.0, extra=b"\x28\x01")])[0]
+    assert r["decoded"] and (r["sensorId"], r["temperature"], r["humidity"]) == ("sensor-2", 20.0, 50.0)
+
+
 def test_encode_is_canonical_and_round_trips(spark):
     raw = _msg("sensor-9", "1700000000000", 21.5, 0.0)
     decoded = protobuf.decode(spark.createDataFrame([(raw,)], "value binary"), FIELDS)

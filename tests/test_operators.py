@@ -2,12 +2,14 @@
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
-from quarry.functions.dates import millis_text
+from quarry.functions.dates import millis_text, millis_to_timestamp
 from quarry.functions.text import message_key, remap_values
+from quarry.operators.aggregates import money
 from quarry.operators.cleaning import parse_delimited
-from quarry.operators.joins import flag_reference, join_lookup_default, split_by_reference
+from quarry.operators.joins import flag_reference, join_lookup_default
 from quarry.operators.layout import cached, partition_profile, write_copies
 from quarry.plans import messaging
 from quarry.sources.messages import as_messages
@@ -61,7 +63,7 @@ def test_reminder_decoding_checks_json_types(spark):
 def test_fan_in_keeps_duplicate_payloads(spark):
     a = _messages(spark, "network-message", ["x", "y"])
     b = _messages(spark, "app-message", ["x"])
-    out = messaging.fan_in(a, b, topic="all-messages").collect()
+    out = messaging.fan_in(a.unionByName(b), "all-messages").collect()
     assert len(out) == 3 and {r.topic for r in out} == {"all-messages"}
     assert sorted((r.source_topic, r.source_offset) for r in out) == [
         ("app-message", 0), ("network-message", 0), ("network-message", 1)]
@@ -77,8 +79,6 @@ def test_lookup_default_and_reference_checks(spark):
     assert got == {1: (10, "Desk"), 2: (99, "Unknown"), 3: (None, "Unknown")}
     flags = {r.rid: r.ok for r in flag_reference(fact, dim, "item", "id", "ok").collect()}
     assert flags == {1: True, 2: False, 3: False}
-    hit, miss = split_by_reference(fact.withColumnRenamed("item", "id"), dim.select("id"), "id")
-    assert [r.rid for r in hit.collect()] == [1] and sorted(r.rid for r in miss.collect()) == [2, 3]
 
 
 def test_parse_delimited_types_fields(spark):
@@ -116,3 +116,18 @@ def test_layout_copies_and_profile(spark, scratch):
     with cached(df) as c:
         assert c.is_cached
     assert not df.is_cached
+
+
+def test_objects_that_repeat_a_key_are_well_formed(spark):
+    # made-up message for the test
+    m = _messages(spark, "inbound-messages", ['{"messageType": "Other", "messageType": "AppMessage"}'])
+    assert [(r.destination, r.error) for r in messaging.route(m).collect()] == [("app-message", None)]
+
+
+def test_times_and_amounts_at_their_limits(spark):
+    late = spark.createDataFrame([(1_700_000_000_000_000,), (2**63 - 1,)], "ms bigint")
+    assert [r[0] for r in late.select(F.year(millis_to_timestamp(F.col("ms")))).collect()] == [55840, None]
+    amounts = spark.createDataFrame([(1.005,), (float("nan"),), (float("-inf"),), (None,)], "x double")
+    assert [str(r[0]) for r in amounts.select(money("x")).collect()] == ["1.01", "None", "None", "None"]
+    with pytest.raises(Exception, match="NUMERIC_VALUE_OUT_OF_RANGE"):
+        spark.createDataFrame([(1e17,)], "x double").select(money("x")).collect()

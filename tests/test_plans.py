@@ -3,8 +3,7 @@ dimensions are broadcast, and Python runs only where a job needs it."""
 
 import pytest
 
-from quarry.operators.joins import fits, maybe_broadcast
-from quarry.plans import commerce, exercises, ratings, sales, sensors
+from quarry.plans import commerce, exercises, office, ratings, sales, sensors
 from tests.helpers import data_dir
 
 
@@ -30,9 +29,12 @@ def test_small_dimension_is_broadcast_and_large_is_not(spark):
     base = data_dir("sf0.001")
     p = plan(ratings.movie_ratings_joined(spark, base))
     assert "BroadcastHashJoin" in p and "SortMergeJoin" not in p
-    big = spark.range(0, 50)
-    assert fits(big, 100) and not fits(big, 10)
-    assert "ResolvedHint" in maybe_broadcast(big, 100)._jdf.queryExecution().analyzed().toString()
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        p = plan(ratings.movie_ratings_joined(spark, base))
+        assert "SortMergeJoin" in p and "BroadcastHashJoin" not in p
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
 
 
 def test_customer_counts_aggregate_before_the_join(spark):
@@ -62,3 +64,12 @@ def test_sensor_decoding_is_one_batched_python_step(spark):
 def test_first_keys_are_limited_before_the_shuffle(spark):
     p = plan(exercises.bucket_profile(spark, data_dir("sf0.001")))
     assert "WindowGroupLimit" in p and "Partial" in p
+
+
+@pytest.mark.parametrize("job", [
+    office.equipment_allocation, office.equipment_release, office.outstanding_allocations, office.equipment_stock_levels,
+])
+def test_equipment_requests_are_read_and_decided_once(spark, job):
+    p = plan(job(spark, data_dir("sf0.001")))
+    assert len([line for line in p.splitlines() if "FileScan" in line and "topic_messages" in line]) == 1
+    assert p.count("MapInArrow") == 1

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from quarry.functions.text import code_points, line_tokens
 from quarry.operators import ledger
 from quarry.operators.aggregates import agg_dedup_audit, agg_duplicate_keys, agg_first_n, agg_holiday_comparison
-from quarry.operators.cleaning import filter_delimited, filter_modulo, filter_valid_ranges
+from quarry.operators.cleaning import filter_delimited, filter_modulo, in_ranges
 from quarry.operators.hierarchy import subtrees, tree_paths
 from quarry.operators.ordering import number_rows
 from quarry.plans import access, organization, sales, sensors
@@ -21,7 +21,7 @@ SALES = "Store bigint, Dept int, Date date, Weekly_Sales double, IsHoliday boole
 
 def test_range_check_keeps_closed_ends_and_drops_null_and_nan(spark):
     df = spark.createDataFrame([(v,) for v in [-50.0, 0.0, 150.0, 150.01, None, float("nan")]], "temperature double")
-    kept = [r[0] for r in filter_valid_ranges(df, {"temperature": (-50.0, 150.0)}).collect()]
+    kept = [r[0] for r in df.where(in_ranges({"temperature": (-50.0, 150.0)})).collect()]
     assert sorted(kept) == [-50.0, 0.0, 150.0]
 
 
@@ -56,7 +56,7 @@ def test_store_report_sums_exactly_and_orders(spark):
     d = dt.date(2022, 1, 7)
     rows = [(2, 1, d, 0.1, False)] * 3 + [(1, 1, d, 0.2, False), (1, 2, d, 0.1, True), (3, 1, d, -1.0, False),
                                           (3, None, d, 9.0, False)]
-    out = sales.store_report(sales.valid_sales(spark.createDataFrame(rows, SALES))).collect()
+    out = sales.store_report(sales.sales_totals(sales.valid_sales(spark.createDataFrame(rows, SALES)))).collect()
     assert [r.Store for r in out] == [1, 2]  # equal totals 0.3: ties by store
     assert out[0].Average_Weekly_Sales == 0.15 and out[1].Total_Weekly_Sales_Millions == 0.3 / 1e6
 
@@ -167,14 +167,14 @@ def test_access_rules(spark):
 
 
 def test_role_grants_expand_inheritance(spark):
-    own = spark.createDataFrame([(r, p) for r, ps in access.ROLE_OWN_PERMISSIONS.items() for p in ps],
-                                "role string, permission string")
-    parents = spark.createDataFrame(list(access.ROLE_PARENT.items()), "role string, parent string")
     got = {}
-    for r in access.role_grants(own, parents).collect():
+    for r in access.default_grants(spark).collect():
         got.setdefault(r.role, set()).add(r.permission)
     assert {k: len(v) for k, v in got.items()} == {"user": 6, "department_head": 14, "admin": 18, "super_admin": 20}
-    assert got == access.expanded_role_permissions()
+    expected, inherited = {}, set()
+    for role in ("user", "department_head", "admin", "super_admin"):
+        expected[role] = inherited = inherited | set(access.ROLE_OWN_PERMISSIONS[role])
+    assert got == expected
 
 
 def test_tree_paths_roots_cycles_and_depth(spark):
@@ -267,7 +267,7 @@ def test_sorted_pairs_text_folder_keeps_the_order(spark):
 def test_nan_amounts_do_not_break_money_sums(spark):
     d = dt.date(2022, 1, 7)
     rows = [(1, 1, d, float("nan"), False), (1, 1, d, 2.5, False), (1, 2, d, float("inf"), True)]
-    out = {r.Store: r for r in sales.store_report(sales.valid_sales(spark.createDataFrame(rows, SALES))).collect()}
+    out = {r.Store: r for r in sales.store_report(sales.sales_totals(sales.valid_sales(spark.createDataFrame(rows, SALES)))).collect()}
     assert out[1].Total_Weekly_Sales_Millions == 2.5 / 1e6
 
 

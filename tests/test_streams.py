@@ -7,7 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from quarry.plans import messaging, purchase_streams, sales_stream, sensors
+from quarry.plans import messaging, purchase_streams, sales, sales_stream, sensors
 from quarry.sources.messages import replay_topics
 from quarry.streaming import sensors as sensor_stream
 from tests.helpers import assert_same_rows, data_dir, spark_rows
@@ -76,7 +76,7 @@ def test_sales_stream_any_split_equals_batch(spark, scratch):
     sales_stream.run_sales_stream(spark, inp, out, max_files_per_trigger=2)
     got = sales_stream.read_department_report(spark, out)
     raw = spark.read.parquet(os.path.join(src, "weekly_sales.parquet"))
-    want = sales_stream.department_report(sales_stream.batch_state(sales_stream.prepare(raw)))
+    want = sales.department_totals(sales.sales_totals(sales_stream.prepare(raw)))
     assert_same_rows(spark_rows(got), spark_rows(want))
     history = spark.read.parquet(f"{out}/history")
     assert history.count() == sales_stream.prepare(raw).count()
@@ -191,7 +191,7 @@ def test_sales_stream_keeping_one_version_still_equals_batch(spark, scratch):
     split_table(src, inp, "weekly_sales", 3)
     sales_stream.run_sales_stream(spark, inp, out, max_files_per_trigger=1, keep_versions=1)
     raw = spark.read.parquet(os.path.join(src, "weekly_sales.parquet"))
-    want = sales_stream.department_report(sales_stream.batch_state(sales_stream.prepare(raw)))
+    want = sales.department_totals(sales.sales_totals(sales_stream.prepare(raw)))
     assert_same_rows(spark_rows(sales_stream.read_department_report(spark, out)), spark_rows(want))
     assert len([d for d in os.listdir(f"{out}/state") if d.startswith("version=")]) == 1
 
@@ -228,3 +228,24 @@ def test_sensor_summary_of_newest_batches_first(spark, newest_first, scratch):
     assert_same_rows(spark_rows(sensor_stream.read_summary(spark, scratch)), expected, places=9)
     # every published version stays
     assert len([d for d in os.listdir(f"{scratch}/summary") if not d.startswith(("_", "."))]) == 4
+
+
+def test_batches_are_bounded_by_size(spark, newest_first, scratch):
+    messages = replay_topics(spark, newest_first, "sensor_messages", batch_bytes=1)
+    sensor_stream.run_sensor_stream(messages, scratch, f"{scratch}/_checkpoint", outputs=("summary",))
+    assert len([d for d in os.listdir(f"{scratch}/summary") if d.startswith("version=")]) == 4
+    expected = spark_rows(batch_summary(spark, data_dir("sf0.001")))
+    assert_same_rows(spark_rows(sensor_stream.read_summary(spark, scratch)), expected, places=9)
+
+
+def test_newest_hour_skips_rows_without_one(spark, scratch):
+    spark.createDataFrame([(1, "2024-03-01-09"), (2, "2024-03-01-10"), (3, None), (4, "+33658-09-27-01")],
+                          "`partition` int, hour string").write.partitionBy("hour").parquet(f"{scratch}/archive")
+    assert [r.partition for r in sensor_stream.newest_archived_hour(spark, scratch).collect()] == [4]
+
+
+def test_an_empty_topic_has_no_readings(spark, scratch):
+    from quarry.tables import read_table
+
+    read_table(spark, data_dir("sf0.001"), "sensor_messages").limit(0).write.parquet(f"{scratch}/sensor_messages.parquet")
+    assert sensors.sensor_decode_validate(spark, scratch).collect() == []
