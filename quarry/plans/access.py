@@ -33,28 +33,34 @@ def role_grants(own: DataFrame, parents: DataFrame) -> DataFrame:
 
     ``parents`` has (role, parent). The ancestor closure grows one level per
     round until a round adds nothing; every role then holds its own grants
-    and those of all its ancestors.
+    and those of all its ancestors. Roles are configuration, a few rows, so
+    each round is one task without a shuffle.
     """
+    own, parents = own.coalesce(1), parents.coalesce(1)
     reach = parents.select("role", F.col("parent").alias("ancestor")).distinct()
     size = reach.count()
     while True:
         step = reach.join(parents.withColumnRenamed("role", "ancestor"), "ancestor") \
             .select("role", F.col("parent").alias("ancestor"))
-        reach = reach.unionByName(step).distinct()
+        reach = reach.unionByName(step).coalesce(1).distinct()
         grown = reach.count()
         if grown == size:
             break
         size = grown
     selves = own.select("role").distinct().withColumn("ancestor", F.col("role"))
-    closure = selves.unionByName(reach)
+    closure = selves.unionByName(reach).coalesce(1)
     return closure.join(own.withColumnRenamed("role", "ancestor"), "ancestor").select("role", "permission").distinct()
 
 
 def default_grants(spark: SparkSession) -> DataFrame:
     """The grants of the fixed roles, inherited ones included (58 rows)."""
+    def table(rows: list[tuple[str, str]], second: str) -> DataFrame:
+        """Constants of the plan, which need no Python worker."""
+        structs = [F.struct(F.lit(role).alias("role"), F.lit(value).alias(second)) for role, value in rows]
+        return spark.range(0, 1, 1, 1).select(F.inline(F.array(*structs)))
+
     own = [(role, permission) for role, permissions in ROLE_OWN_PERMISSIONS.items() for permission in permissions]
-    return role_grants(spark.createDataFrame(own, "role string, permission string"),
-                       spark.createDataFrame([*ROLE_PARENT.items()], "role string, parent string"))
+    return role_grants(table(own, "permission"), table([*ROLE_PARENT.items()], "parent"))
 
 
 def audit(requests: DataFrame, users: DataFrame, units: DataFrame, grants: DataFrame) -> DataFrame:
