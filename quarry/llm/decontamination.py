@@ -21,15 +21,21 @@ UNITS = ("mm|cm|km|m|in|ft|yd|mi|mg|kg|g|lb|oz|ml|l|s|sec|min|h|hours?|minutes?|
 MARK = "\u0001"
 
 
-def template_words(text: Column, with_values: bool = False) -> Column:
-    """Lower-case words of a text, with marks (and values, if asked for) instead of names, numbers and units.
+def template_words(text: Column) -> Column:
+    """Lower-case words of a text; names, numbers and units have a mark and their kind before them.
 
-    A capital letter inside a sentence marks a name.
+    A capital letter inside a sentence marks a name, which keeps its inner apostrophes and hyphens.
     """
-    for kind, pattern in (("n", r"(?<=[\p{Ll},;] )(\p{Lu}[\p{L}'’-]*)"), ("d", r"(?<![\p{L}\d])(\d+(?:[.,]\d+)*)"),
-                          ("u", rf"(?<=\d|{MARK}d) *({UNITS})(?![\p{{L}}\d])")):
-        text = F.regexp_replace(text, F.lit(pattern), F.lit(f" {MARK}{kind}" + ("$1 " if with_values else " ")))
-    return F.filter(F.split(F.lower(text), rf"[^\p{{L}}\p{{N}}{MARK}.,%]+|[.,]+(?!\d)"), lambda word: word != "")
+    text = F.translate(text, MARK + "’", " '")
+    for kind, pattern in (("n", r"(?<=[\p{Ll},;] )(\p{Lu}[\p{L}\p{M}]*(?:['-][\p{L}\p{M}]+)*)"),
+                          ("d", r"(?<![\p{L}\d])(\d+(?:[.,]\d+)*)"), ("u", rf"(?<=\d) *({UNITS})(?![\p{{L}}\d])")):
+        text = F.regexp_replace(text, F.lit(pattern), F.lit(f" {MARK}{kind}$1 "))
+    return F.regexp_extract_all(F.lower(text), F.lit(rf"{MARK}[^ ]+|[\p{{L}}\p{{M}}\p{{N}}]+"), F.lit(0))
+
+
+def without_values(words: Column) -> Column:
+    """Template words with nothing but the mark and kind of names, numbers and units."""
+    return F.transform(words, lambda w: F.when(F.startswith(w, F.lit(MARK)), F.left(w, F.lit(2))).otherwise(w))
 
 
 def template_runs(words: Column, size: int) -> Column:
@@ -48,16 +54,15 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, size: int = 8, least:
     nowhere; rows with the same ``doc_id`` count as one document, and rows
     without one are ignored.
     """
-    items = benchmark.select("item_id", template_words(F.col("text"), True).alias("words")).distinct()
-    plain = F.transform("words", lambda w: F.when(F.startswith(w, F.lit(MARK)), F.left(w, F.lit(2))).otherwise(w))
+    items = benchmark.select("item_id", template_words(F.col("text")).alias("words")).distinct()
     telling = F.size(F.filter(F.slice("plain", F.col("place"), size), lambda w: ~F.startswith(w, F.lit(MARK)))) * 2 >= size
     # a written table has a known size, by which Spark chooses the join
-    runs = stored(items.withColumn("plain", plain).select("item_id", "plain", F.inline(template_runs(F.col("plain"), size)))
+    runs = stored(items.withColumn("plain", without_values(F.col("words"))).select("item_id", "plain", F.inline(template_runs(F.col("plain"), size)))
                   .where(telling).select("item_id", F.col("place").alias("item_place"), "run"), "benchmark-runs")
     totals = runs.groupBy("item_id").agg(F.count("*").alias("runs"))
 
     texts = docs.where("doc_id IS NOT NULL AND text IS NOT NULL").select("doc_id", "text")
-    hits = (texts.select("doc_id", template_words(F.col("text")).alias("words"))
+    hits = (texts.select("doc_id", without_values(template_words(F.col("text"))).alias("words"))
             .select("doc_id", F.inline(template_runs(F.col("words"), size))).join(runs, "run")
             .groupBy("doc_id", "item_id", (F.col("place") - F.col("item_place")).alias("shift"))
             .agg(F.collect_set("item_place").alias("places")))
@@ -68,7 +73,7 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, size: int = 8, least:
 
     # the values of both texts, side by side, for what is left
     values = texts.join(enough.select("doc_id").distinct(), "doc_id", "left_semi").select(
-        "doc_id", template_words(F.col("text"), True).alias("doc_words"))
+        "doc_id", template_words(F.col("text")).alias("doc_words"))
     covered = F.array_distinct(F.flatten(F.transform("places", lambda p: F.sequence(p, p + size - 1))))
     pairs = F.filter(F.transform(covered, lambda i: F.struct(
         F.get("words", i - 1).alias("item"), F.get("doc_words", i + F.col("shift") - 1).alias("doc"))),

@@ -23,3 +23,12 @@ def test_finds_items_whose_values_fit(spark):
     assert found[2, 1] == (1.0, True)
     assert {doc for doc, _ in found} - {8} == {1, 2, 9, 11}
     assert benchmark_leaks(docs, items.limit(0)).count() == benchmark_leaks(docs.limit(0), items).count() == 0
+
+
+def test_names_with_apostrophes_and_hyphens(spark):
+    # made up for the test
+    item = "On most days the baker and Tom's uncle Jean-Luc bring 12 loaves to Tom's shop and take 12 coins home."
+    docs = spark.createDataFrame([(1, item), (2, "It was late and I'm sure that Jean-Luc's van had left. " + item),
+                                  (3, item.replace("Jean-Luc", "Karl").replace("12", "30"))], "doc_id long, text string")
+    items = spark.createDataFrame([(1, item)], "item_id long, text string")
+    assert sorted(map(tuple, benchmark_leaks(docs, items).collect())) == [(1, 1, 1.0, False), (2, 1, 1.0, False), (3, 1, 1.0, True)]
