@@ -7,6 +7,10 @@ are joined by hash. Runs with the same distance between their places in both
 texts belong together; their values are then compared. A value that returns in
 the item must return in the document as well, or the text only has a similar
 form.
+
+Runs of the words as they stand, in any case, are looked up as well. They find
+verbatim copies of items that are shorter than a run or have few words but names
+and numbers, and copies in other case.
 """
 
 from __future__ import annotations
@@ -19,6 +23,9 @@ from quarry.llm.tables import read_corpus, stored
 UNITS = ("mm|cm|km|m|in|ft|yd|mi|mg|kg|g|lb|oz|ml|l|s|sec|min|h|hours?|minutes?|seconds?|days?|weeks?|months?|years?|"
          "meters?|metres?|miles?|feet|inches|grams?|pounds?|liters?|litres?|dollars?|euros?|cents?|percent|%")
 MARK = "\u0001"
+#: Words, numbers, and signs that stand between numbers, brackets or single letters.
+LITERAL = (r"[\p{L}\p{M}][\p{L}\p{M}\p{N}]*|\d+(?:[.,]\d+)*|\p{N}+|%|"
+           r"[-+*/×÷^=<>](?= ?(?:[\d(]|\p{L}\b))(?<=(?:[\d)]|\b\p{L}) ?.)")
 
 
 def template_words(text: Column) -> Column:
@@ -38,38 +45,61 @@ def without_values(words: Column) -> Column:
     return F.transform(words, lambda w: F.when(F.startswith(w, F.lit(MARK)), F.left(w, F.lit(2))).otherwise(w))
 
 
-def template_runs(words: Column, size: int) -> Column:
-    """Hash of every run of ``size`` words with its place, from 1."""
-    starts = F.sequence(F.lit(1), F.size(words) - size + 1)
-    runs = F.transform(starts, lambda i: F.struct(i.alias("place"), F.xxhash64(F.slice(words, i, size)).alias("run")))
-    return F.when(F.size(words) >= size, runs)
+def literal_words(text: Column) -> Column:
+    """Lower-case words, numbers and signs of sums as they stand in a text."""
+    return F.regexp_extract_all(F.translate(F.lower(text), "–−", "--"), F.lit(LITERAL), F.lit(0))
+
+
+def hashed(words: Column) -> Column:
+    return F.transform(words, lambda word: F.xxhash64(word))
+
+
+def runs_of(words: Column, size: Column | int, literal: bool) -> Column:
+    """Hash of every run of ``size`` hashed words with its place, from 1."""
+    runs = F.transform(F.sequence(F.lit(1), F.size(words) - size + 1), lambda i: F.struct(
+        i.alias("place"), F.xxhash64(F.slice(words, i, size), F.lit(literal)).alias("run")))
+    return F.when(F.size(words) >= size, runs).otherwise(F.array().cast("array<struct<place: int, run: bigint>>"))
 
 
 def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, size: int = 8, least: float = 0.5) -> DataFrame:
     """Items found in documents: ``doc_id``, ``item_id``, ``found`` (share of the item's runs) and ``new_values``.
 
-    An item is found if ``least`` of its runs of ``size`` template words are in
-    the document with values that fit. Runs in which placeholders outnumber
-    words are not looked up. Items shorter than a run and null texts are found
-    nowhere; rows with the same ``doc_id`` count as one document, and rows
-    without one are ignored.
+    An item is found if ``least`` of its runs of ``size`` words are in the
+    document, either as they stand or as template words with values that fit.
+    Template runs in which placeholders outnumber words are not looked up. An
+    item shorter than a run is one run, found only as it stands. Items without
+    words and null texts are found nowhere; rows with the same ``doc_id`` count
+    as one document, and rows without one are ignored.
     """
-    items = benchmark.select("item_id", template_words(F.col("text")).alias("words")).distinct()
+    items = benchmark.select("item_id", template_words(F.col("text")).alias("words"),
+                             literal_words(F.col("text")).alias("literal_words")).distinct()
     telling = F.size(F.filter(F.slice("plain", F.col("place"), size), lambda w: ~F.startswith(w, F.lit(MARK)))) * 2 >= size
+    template = (items.withColumn("plain", without_values(F.col("words"))).withColumn("hashes", hashed(F.col("plain")))
+                .select("item_id", "plain", F.inline(runs_of(F.col("hashes"), size, False))).where(telling)
+                .select("item_id", F.lit(False).alias("literal"), F.lit(size).alias("length"), F.col("place").alias("item_place"), "run"))
+    literal = (items.where(F.size("literal_words") > 0)
+               .select("item_id", hashed(F.col("literal_words")).alias("hashes"), F.least(F.size("literal_words"), F.lit(size)).alias("length"))
+               .select("item_id", F.lit(True).alias("literal"), "length", F.inline(runs_of(F.col("hashes"), F.col("length"), True)))
+               .withColumnRenamed("place", "item_place"))
     # a written table has a known size, by which Spark chooses the join
-    runs = stored(items.withColumn("plain", without_values(F.col("words"))).select("item_id", "plain", F.inline(template_runs(F.col("plain"), size)))
-                  .where(telling).select("item_id", F.col("place").alias("item_place"), "run"), "benchmark-runs")
-    totals = runs.groupBy("item_id").agg(F.count("*").alias("runs"))
+    runs = stored(template.unionByName(literal), "benchmark-runs")
+    totals = runs.groupBy("item_id", "literal").agg(F.count("*").alias("runs"))
+    lengths = sorted(row.length for row in runs.where("literal").select("length").distinct().collect())
 
     texts = docs.where("doc_id IS NOT NULL AND text IS NOT NULL").select("doc_id", "text")
-    hits = (texts.select("doc_id", without_values(template_words(F.col("text"))).alias("words"))
-            .select("doc_id", F.inline(template_runs(F.col("words"), size))).join(runs, "run")
-            .groupBy("doc_id", "item_id", (F.col("place") - F.col("item_place")).alias("shift"))
+    hits = (texts.select("doc_id", hashed(without_values(template_words(F.col("text")))).alias("words"),
+                         hashed(literal_words(F.col("text"))).alias("literal_words"))
+            .select("doc_id", F.inline(F.concat(runs_of(F.col("words"), size, False), *(
+                runs_of(F.col("literal_words"), length, True) for length in lengths))))
+            .join(runs.drop("length"), "run")
+            .groupBy("doc_id", "item_id", "literal", F.when(~F.col("literal"), F.col("place") - F.col("item_place")).alias("shift"))
             .agg(F.collect_set("item_place").alias("places")))
     hits = stored(hits, "benchmark-hits")
-    enough = hits.groupBy("doc_id", "item_id").agg(
-        F.size(F.array_distinct(F.flatten(F.collect_list("places")))).alias("n")).join(totals, "item_id").where(
-        F.col("n") >= F.col("runs") * least).select("doc_id", "item_id", "runs")
+    enough = hits.groupBy("doc_id", "item_id", "literal").agg(
+        F.size(F.array_distinct(F.flatten(F.collect_list("places")))).alias("n")).join(totals, ["item_id", "literal"]).where(
+        F.col("n") >= F.col("runs") * least)
+    verbatim = enough.where("literal").select("doc_id", "item_id", (F.col("n") / F.col("runs")).alias("found"), F.lit(False).alias("new_values"))
+    enough = enough.where("NOT literal").select("doc_id", "item_id", "runs")
 
     # the values of both texts, side by side, for what is left
     values = texts.join(enough.select("doc_id").distinct(), "doc_id", "left_semi").select(
@@ -78,13 +108,17 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, size: int = 8, least:
     pairs = F.filter(F.transform(covered, lambda i: F.struct(
         F.get("words", i - 1).alias("item"), F.get("doc_words", i + F.col("shift") - 1).alias("doc"))),
         lambda pair: F.startswith(pair["item"], F.lit(MARK)))
-    aligned = hits.join(enough, ["doc_id", "item_id"]).join(values, "doc_id").join(items, "item_id").withColumn(
-        "pairs", F.array_distinct(pairs))
+    aligned = hits.where("NOT literal").join(enough, ["doc_id", "item_id"]).join(values, "doc_id").join(
+        items.select("item_id", "words"), "item_id").withColumn("pairs", F.array_distinct(pairs))
     fits = F.size("pairs") == F.size(F.array_distinct(F.transform("pairs", lambda pair: pair["item"])))
-    return aligned.where(fits).groupBy("doc_id", "item_id").agg(
+    similar = aligned.where(fits).groupBy("doc_id", "item_id").agg(
         (F.size(F.array_distinct(F.flatten(F.collect_list("places")))) / F.first("runs")).alias("found"),
         F.min(F.exists("pairs", lambda pair: pair["item"] != pair["doc"])).alias("new_values"),
     ).where(F.col("found") >= least)
+    # the fuller find counts, and of equal ones that without new values
+    best = F.max(F.struct("found", (~F.col("new_values")).alias("same")))
+    return similar.unionByName(verbatim).groupBy("doc_id", "item_id").agg(best.alias("best")).select(
+        "doc_id", "item_id", "best.found", (~F.col("best.same")).alias("new_values"))
 
 
 def leaked_items(spark: SparkSession, base: str) -> DataFrame:

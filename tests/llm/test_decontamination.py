@@ -32,3 +32,12 @@ def test_names_with_apostrophes_and_hyphens(spark):
                                   (3, item.replace("Jean-Luc", "Karl").replace("12", "30"))], "doc_id long, text string")
     items = spark.createDataFrame([(1, item)], "item_id long, text string")
     assert sorted(map(tuple, benchmark_leaks(docs, items).collect())) == [(1, 1, 1.0, False), (2, 1, 1.0, False), (3, 1, 1.0, True)]
+
+
+def test_short_items_and_sums_are_found_as_they_stand(spark):
+    # made up for the test
+    texts = ["What is the capital of France?", "12 + 7 - 3 =", "Anna 3 kg, Ben 4 kg, Carl 5 kg, Dora 6 kg, Emil 7 kg"]
+    docs = spark.createDataFrame([*enumerate(f"Some say: {t} Others do not." for t in texts), (3, " ".join(reversed(texts[0].split()))),
+                                  (4, "12 - 7 + 3"), (5, "12, 7, 3")], "doc_id long, text string")
+    items = spark.createDataFrame(list(enumerate(texts)), "item_id long, text string")
+    assert sorted(map(tuple, benchmark_leaks(docs, items).collect())) == [(i, i, 1.0, False) for i in range(3)]
