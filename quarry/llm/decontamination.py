@@ -20,29 +20,36 @@ from pyspark.sql import functions as F
 
 from quarry.llm.tables import read_corpus, stored
 
-UNITS = ("mm|cm|km|m|in|ft|yd|mi|mg|kg|g|lb|oz|ml|l|s|sec|min|h|hours?|minutes?|seconds?|days?|weeks?|months?|years?|"
-         "meters?|metres?|miles?|feet|inches|grams?|pounds?|liters?|litres?|dollars?|euros?|cents?|percent|%")
-MARK = "\u0001"
+UNITS = ("mm cm km m in ft yd mi mg kg g lb oz ml l s sec min h hour hours minute minutes second seconds day days week weeks "
+         "month months year years meter meters metre metres mile miles foot feet inch inches gram grams pound pounds liter "
+         "liters litre litres dollar dollars euro euros cent cents percent %").split()
+#: A capitalised word keeps its inner apostrophes and hyphens.
+NAME = r"\p{Lu}[\p{L}\p{M}\p{N}]*+(?:['-][\p{L}\p{M}]+)*+"
+WORD = NAME + r"|[\p{L}\p{M}][\p{L}\p{M}\p{N}]*+|\d+(?:[.,]\d+)*+|\p{N}+|%"
 #: Words, numbers, and signs that stand between numbers, brackets or single letters.
 LITERAL = (r"[\p{L}\p{M}][\p{L}\p{M}\p{N}]*|\d+(?:[.,]\d+)*|\p{N}+|%|"
            r"[-+*/×÷^=<>](?= ?(?:[\d(]|\p{L}\b))(?<=(?:[\d)]|\b\p{L}) ?.)")
 
 
 def template_words(text: Column) -> Column:
-    """Lower-case words of a text; names, numbers and units have a mark and their kind before them.
+    """Words of a text, in their case."""
+    return F.regexp_extract_all(F.translate(text, "’", "'"), F.lit(WORD), F.lit(0))
 
-    A capital letter inside a sentence marks a name, which keeps its inner apostrophes and hyphens.
+
+def placeholder(words: str, word: Column, i: Column) -> Column:
+    """Kind of a number (1), unit (2) or name (3), null for other words.
+
+    Every capitalised word counts as a name, so one that begins a sentence can be replaced as well.
     """
-    text = F.translate(text, MARK + "’", " '")
-    for kind, pattern in (("n", r"(?<=[\p{Ll},;] )(\p{Lu}[\p{L}\p{M}]*(?:['-][\p{L}\p{M}]+)*)"),
-                          ("d", r"(?<![\p{L}\d])(\d+(?:[.,]\d+)*)"), ("u", rf"(?<=\d) *({UNITS})(?![\p{{L}}\d])")):
-        text = F.regexp_replace(text, F.lit(pattern), F.lit(f" {MARK}{kind}$1 "))
-    return F.regexp_extract_all(F.lower(text), F.lit(rf"{MARK}[^ ]+|[\p{{L}}\p{{M}}\p{{N}}]+"), F.lit(0))
+    number, first = (word >= "0") & (word < ":"), F.left(word, F.lit(1))
+    before = F.get(words, i - 1)
+    return (F.when(number, 1).when(word.isin(UNITS) & (before >= "0") & (before < ":"), 2)
+            .when((word < "[") | (word >= "{") & (first != F.lower(first)), 3))
 
 
-def without_values(words: Column) -> Column:
-    """Template words with nothing but the mark and kind of names, numbers and units."""
-    return F.transform(words, lambda w: F.when(F.startswith(w, F.lit(MARK)), F.left(w, F.lit(2))).otherwise(w))
+def template(words: str) -> Column:
+    """Hashes of template words; names, numbers and units have only their kind."""
+    return F.transform(words, lambda w, i: F.coalesce(placeholder(words, w, i).cast("long"), F.xxhash64(F.lower(w))))
 
 
 def literal_words(text: Column) -> Column:
@@ -50,15 +57,19 @@ def literal_words(text: Column) -> Column:
     return F.regexp_extract_all(F.translate(F.lower(text), "–−", "--"), F.lit(LITERAL), F.lit(0))
 
 
-def hashed(words: Column) -> Column:
-    return F.transform(words, lambda word: F.xxhash64(word))
+def hashed(words: str) -> Column:
+    return F.transform(words, lambda word: F.xxhash64(word, F.lit("literal")))
 
 
-def runs_of(words: Column, size: Column | int, literal: bool) -> Column:
-    """Hash of every run of ``size`` hashed words with its place, from 1."""
-    runs = F.transform(F.sequence(F.lit(1), F.size(words) - size + 1), lambda i: F.struct(
-        i.alias("place"), F.xxhash64(F.slice(words, i, size), F.lit(literal)).alias("run")))
-    return F.when(F.size(words) >= size, runs).otherwise(F.array().cast("array<struct<place: int, run: bigint>>"))
+def with_runs(df: DataFrame, hashes: str, length: int, name: str) -> DataFrame:
+    """``df`` with hashes of all runs of ``length`` words, by their places, made from those of shorter runs."""
+    df, covered = df.withColumn(name, F.col(hashes)), 1
+    while covered < length:
+        step = min(covered, length - covered)
+        later = F.slice(name, step + 1, F.greatest(F.size(name) - step, F.lit(0)))
+        df = df.withColumn(name, F.zip_with(name, later, lambda a, b: F.xxhash64(a, b)))
+        covered += step
+    return df.withColumn(name, F.slice(name, 1, F.greatest(F.size(name) - length + 1, F.lit(0))))
 
 
 def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, size: int = 8, least: float = 0.5) -> DataFrame:
@@ -71,27 +82,34 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, size: int = 8, least:
     words and null texts are found nowhere; rows with the same ``doc_id`` count
     as one document, and rows without one are ignored.
     """
-    items = benchmark.select("item_id", template_words(F.col("text")).alias("words"),
-                             literal_words(F.col("text")).alias("literal_words")).distinct()
-    telling = F.size(F.filter(F.slice("plain", F.col("place"), size), lambda w: ~F.startswith(w, F.lit(MARK)))) * 2 >= size
-    template = (items.withColumn("plain", without_values(F.col("words"))).withColumn("hashes", hashed(F.col("plain")))
-                .select("item_id", "plain", F.inline(runs_of(F.col("hashes"), size, False))).where(telling)
-                .select("item_id", F.lit(False).alias("literal"), F.lit(size).alias("length"), F.col("place").alias("item_place"), "run"))
-    literal = (items.where(F.size("literal_words") > 0)
-               .select("item_id", hashed(F.col("literal_words")).alias("hashes"), F.least(F.size("literal_words"), F.lit(size)).alias("length"))
-               .select("item_id", F.lit(True).alias("literal"), "length", F.inline(runs_of(F.col("hashes"), F.col("length"), True)))
-               .withColumnRenamed("place", "item_place"))
+    items = benchmark.where("text IS NOT NULL").select(
+        "item_id", template_words(F.col("text")).alias("words"), literal_words(F.col("text")).alias("literal_words"),
+        F.regexp_extract_all(F.translate("text", "’", "'"), F.lit(rf"(?<=[\p{{Ll}},;] ){NAME}"), F.lit(0)).alias("names")).distinct()
+    items = items.withColumn("kinds", F.transform("words", lambda w, i: placeholder("words", w, i)))
+    telling = F.size(F.filter(F.slice("kinds", F.col("place") + 1, size), lambda kind: kind.isNull())) * 2 >= size
+    runs = (with_runs(items.withColumn("hashes", template("words")), "hashes", size, "runs")
+            .select("item_id", "kinds", F.posexplode("runs").alias("place", "run")).where(telling)
+            .select("item_id", F.lit(False).alias("literal"), "place", "run"))
+    length = F.least(F.size("literal_words"), F.lit(size))
+    lengths = sorted(row.length for row in items.select(length.alias("length")).distinct().collect() if row.length)
+    for n in lengths:
+        runs = runs.unionByName(
+            with_runs(items.where(length == n).withColumn("hashes", hashed("literal_words")), "hashes", n, "runs")
+            .select("item_id", F.lit(True).alias("literal"), F.posexplode("runs").alias("place", "run")))
     # a written table has a known size, by which Spark chooses the join
-    runs = stored(template.unionByName(literal), "benchmark-runs")
+    runs = stored(runs.withColumnRenamed("place", "item_place"), "benchmark-runs")
     totals = runs.groupBy("item_id", "literal").agg(F.count("*").alias("runs"))
-    lengths = sorted(row.length for row in runs.where("literal").select("length").distinct().collect())
 
     texts = docs.where("doc_id IS NOT NULL AND text IS NOT NULL").select("doc_id", "text")
-    hits = (texts.select("doc_id", hashed(without_values(template_words(F.col("text")))).alias("words"),
-                         hashed(literal_words(F.col("text"))).alias("literal_words"))
-            .select("doc_id", F.inline(F.concat(runs_of(F.col("words"), size, False), *(
-                runs_of(F.col("literal_words"), length, True) for length in lengths))))
-            .join(runs.drop("length"), "run")
+    found = texts.select("doc_id", template_words(F.col("text")).alias("words"), literal_words(F.col("text")).alias("literal_words"))
+    found = with_runs(found.select("doc_id", template("words").alias("words"), hashed("literal_words").alias("literal_words")),
+                      "words", size, "runs")
+    for n in lengths:
+        found = with_runs(found, "literal_words", n, f"runs_{n}")
+    # template runs come first, so their places stay; those of literal runs are not needed. The outer form keeps Spark
+    # from computing all runs a second time to filter out texts without any.
+    hits = (found.select("doc_id", F.posexplode_outer(F.concat("runs", *(f"runs_{n}" for n in lengths))).alias("place", "run"))
+            .join(runs, "run")
             .groupBy("doc_id", "item_id", "literal", F.when(~F.col("literal"), F.col("place") - F.col("item_place")).alias("shift"))
             .agg(F.collect_set("item_place").alias("places")))
     hits = stored(hits, "benchmark-hits")
@@ -105,12 +123,14 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, size: int = 8, least:
     values = texts.join(enough.select("doc_id").distinct(), "doc_id", "left_semi").select(
         "doc_id", template_words(F.col("text")).alias("doc_words"))
     covered = F.array_distinct(F.flatten(F.transform("places", lambda p: F.sequence(p, p + size - 1))))
-    pairs = F.filter(F.transform(covered, lambda i: F.struct(
-        F.get("words", i - 1).alias("item"), F.get("doc_words", i + F.col("shift") - 1).alias("doc"))),
-        lambda pair: F.startswith(pair["item"], F.lit(MARK)))
+    pairs = F.transform(F.filter(covered, lambda i: F.get("kinds", i).isNotNull()), lambda i: F.struct(
+        F.lower(F.get("words", i)).alias("item"), F.lower(F.get("doc_words", i + F.col("shift"))).alias("doc"),
+        ((F.get("kinds", i) < 3) | F.array_contains("names", F.get("words", i))).alias("returns")))
     aligned = hits.where("NOT literal").join(enough, ["doc_id", "item_id"]).join(values, "doc_id").join(
-        items.select("item_id", "words"), "item_id").withColumn("pairs", F.array_distinct(pairs))
-    fits = F.size("pairs") == F.size(F.array_distinct(F.transform("pairs", lambda pair: pair["item"])))
+        items.select("item_id", "words", "kinds", "names"), "item_id").withColumn("pairs", F.array_distinct(pairs))
+    # a word that only begins sentences may be no name, so it need not return
+    returning = F.filter("pairs", lambda pair: pair["returns"])
+    fits = F.size(returning) == F.size(F.array_distinct(F.transform(returning, lambda pair: pair["item"])))
     similar = aligned.where(fits).groupBy("doc_id", "item_id").agg(
         (F.size(F.array_distinct(F.flatten(F.collect_list("places")))) / F.first("runs")).alias("found"),
         F.min(F.exists("pairs", lambda pair: pair["item"] != pair["doc"])).alias("new_values"),

@@ -19,9 +19,9 @@ def test_finds_items_whose_values_fit(spark):
     docs = spark.createDataFrame([(*r, 1) for r in DOCS], "doc_id long, text string, item_id int")
     items = spark.createDataFrame([(1, ITEM), (2, "too short"), (3, None), (4, "9 9 9 9 9 9 9 9 9 9 9"), (1, ITEM)], "item_id long, text string")
     found = {(r.doc_id, r.item_id): (round(r.found, 2), r.new_values) for r in benchmark_leaks(docs, items).collect()}
-    assert found[1, 1] == found[9, 1] == found[11, 1] == (1.0, False)
+    assert found[1, 1] == found[9, 1] == found[11, 1] == found[8, 1] == (1.0, False)
     assert found[2, 1] == (1.0, True)
-    assert {doc for doc, _ in found} - {8} == {1, 2, 9, 11}
+    assert {doc for doc, _ in found} == {1, 2, 8, 9, 11}
     assert benchmark_leaks(docs, items.limit(0)).count() == benchmark_leaks(docs.limit(0), items).count() == 0
 
 
@@ -41,3 +41,12 @@ def test_short_items_and_sums_are_found_as_they_stand(spark):
                                   (4, "12 - 7 + 3"), (5, "12, 7, 3")], "doc_id long, text string")
     items = spark.createDataFrame(list(enumerate(texts)), "item_id long, text string")
     assert sorted(map(tuple, benchmark_leaks(docs, items).collect())) == [(i, i, 1.0, False) for i in range(3)]
+
+
+def test_new_names_that_begin_sentences(spark):
+    # made up for the test
+    item = "Natalia made 48 clips. Natalia then sold half of them to friends. Tom bought the rest for 2 dollars. How much did they earn?"
+    docs = spark.createDataFrame([(1, item.replace("Natalia", "Anna").replace("Tom", "Karl").replace("48", "60")), (2, item.lower())],
+                                 "doc_id long, text string")
+    items = spark.createDataFrame([(1, item)], "item_id long, text string")
+    assert sorted(map(tuple, benchmark_leaks(docs, items).collect())) == [(1, 1, 1.0, True), (2, 1, 1.0, False)]
