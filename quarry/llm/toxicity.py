@@ -35,6 +35,8 @@ SUBSTITUTED, DROPPED, REPEATED = -1.0, -1.5, -0.5  # log chances of the channel
 SPACED = re.compile(r"(?<![^\W_])(?:[^\W_][ .\-_*]{1,2}){3,}[^\W_](?![^\W_])")
 STEMS = (3, 4, 5, 6, 7, 9)
 EDGES = "".join(chr(c) for c in range(33, 128) if not chr(c).isalnum()) + "«»¡¿“”‘’„…–—"
+#: Signs around a word that can't stand for a letter.
+PLAIN_EDGES = "".join(c for c in EDGES if c not in DISGUISES)
 #: Letters of the model: none (any other character), a-z and the small letters of Latin-1.
 LETTERS = " abcdefghijklmnopqrstuvwxyz" + "".join(chr(c) for c in range(0xDF, 0x100) if chr(c).isalpha())
 CODES = {c: i for i, c in enumerate(LETTERS)}
@@ -92,15 +94,20 @@ class Restorer:
             paths = following
         return max((chance + self.chances[a][b][0], text) for (a, b), (chance, text) in paths.items())[1]
 
-    def plain(self, chunk: str) -> str:
-        """A stretch of text without white space as a lower-case word; restored, if it is disguised."""
-        word = chunk.lower().strip(EDGES)
-        if word.isalpha() and not re.search(r"(.)\1\1", word):
-            return word
+    def readings(self, chunk: str) -> tuple[str, ...]:
+        """What a stretch of text without white space may say, in lower case.
+
+        Signs at its ends may belong to the word or not, and doubled letters may be meant or not.
+        """
         chunk = chunk.lower()
+        word = chunk.strip(EDGES)
         if len(chunk) > 40 or not any(map(str.isalpha, chunk)):
-            return word if len(chunk) > 40 else ""
-        return self.restore(chunk)
+            return (word,) if len(chunk) > 40 else ()
+        found = [word] if word.isalpha() else []
+        for form in dict.fromkeys((word, chunk.strip(PLAIN_EDGES))):
+            if not form.isalpha() or re.search(r"(.)\1", form):
+                found.append(self.restore(form))
+        return tuple(dict.fromkeys(found))
 
 
 def words_of(text: str) -> list[str]:
@@ -119,14 +126,15 @@ def toxic_stems(labelled: DataFrame, restorer: Restorer) -> dict[str, float]:
     ``labelled`` has ``text`` and ``toxic``.
     """
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        plain = Remembered(restorer.plain)
+        known = Remembered(restorer.readings)
         clean, toxic, contexts = Counter(), Counter(), set()
         for batch in batches:
             for text, label in zip(batch.column("text").to_pylist(), batch.column("toxic").to_pylist()):
-                words = [plain[w] for w in words_of(text or "")]
-                (toxic if label else clean).update({stem for word in set(words) for stem in stems(word)})
+                read = [words for w in words_of(text or "") if (words := known[w])]
+                (toxic if label else clean).update({stem for words in set(read) for word in words for stem in stems(word)})
                 if label:
-                    contexts.update((stem, before) for before, word in zip(["", *words], words) for stem in stems(word))
+                    contexts.update((stem, before[0]) for before, words in zip([("",), *read], read)
+                                    for word in words for stem in stems(word))
         rows = [(stem, None, toxic[stem], clean[stem]) for stem in toxic | clean]
         rows += [(stem, before, 0, 0) for stem, before in contexts]
         for start in range(0, len(rows), 50_000):
@@ -169,17 +177,16 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, sample: int = 20_000) ->
     held: dict[str, Remembered] = {}
 
     def telling(chunk: str) -> tuple:
-        """The longest known beginning of a word with its chance, if that is high."""
-        word = restorer.plain(chunk)
-        stem = next((word[:n] for n in reversed(STEMS) if word[:n] in chances), None)
-        return (chances[stem], stem) if stem and chances[stem] >= LEAST else ()
+        """The longest known beginning of each word with its chance, if that is high."""
+        longest = {next((word[:n] for n in reversed(STEMS) if word[:n] in chances), None) for word in restorer.readings(chunk)}
+        return tuple((chances[stem], stem) for stem in longest if stem and chances[stem] >= LEAST)
 
     def score(batch: pa.RecordBatch) -> pa.RecordBatch:
         known = held.get("words") or held.setdefault("words", Remembered(telling))
         scores = []
         for text in batch.column("text").to_pylist():
-            found = set(map(known.__getitem__, set(words_of(text or ""))))
-            scores.append(1 - float(np.prod([1 - f[0] for f in found if f])))
+            found = {f for w in set(words_of(text or "")) for f in known[w]}
+            scores.append(1 - float(np.prod([1 - f[0] for f in found])))
         return pa.record_batch([batch.column("doc_id"), pa.array(scores, pa.float64())], ["doc_id", "score"])
 
     return map_arrow(texts, score, "doc_id long, score double")

@@ -59,6 +59,21 @@ def test_disguised_words(spark):
     assert Restorer(letter_triples(docs)).restore("1d10t") == "idiot"
 
 
+def test_disguises_at_word_ends_in_gaps_and_between_signs(spark):
+    # made up for the test
+    plain = [f"{w} idiot, {w} moron and {w} stupid" for w in ("you", "total", "such", "the", "old", "that", "poor", "one", "real", "an")]
+    clean = [f"the {w} sat on the mat and you are a good man who talked about {w} things" for w in ("cat", "dog", "loom", "iris", "idle", "hall")] * 9
+    disguised = [
+        "$tupid", "iddiot", "mmoron",
+    ]
+    texts = plain + clean + disguised
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    labels = spark.createDataFrame([(i, int(i < len(plain))) for i in range(len(plain + clean))], "doc_id long, toxic int")
+    scores = dict(score_toxicity(docs, labels).collect())
+    assert [t for i, t in enumerate(texts) if t in disguised and scores[i] < 0.5] == []
+    assert [t for i, t in enumerate(texts) if t in clean and scores[i] >= 0.5] == []
+
+
 def test_letter_triples_equal_a_plain_count(spark):
     texts = ["Aba ßä", None, "", "ab一c"]
     docs = spark.createDataFrame([(t,) for t in texts], "text string").coalesce(1)
