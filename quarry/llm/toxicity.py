@@ -32,7 +32,7 @@ DISGUISES = {"0": "o", "1": "il", "2": "z", "3": "e", "4": "a", "5": "s", "6": "
 LEAST = 0.6  # chance from which a word counts
 USUAL = 0.1  # chance that a document is toxic before anything is known of its words
 SUBSTITUTED, DROPPED, REPEATED = -1.0, -1.5, -0.5  # log chances of the channel
-SPACED = re.compile(r"(?<![^\W_])(?:[^\W_][ .\-_*]{1,2}){3,}[^\W_](?![^\W_])")
+SPACED = re.compile(r"(?<![^\W_])(?:(?:[^\W_]|[@$!|+€(£])[ .\-_*]{1,2}){3,}(?:[^\W_]|[@$!|+€(£])(?![^\W_])")
 STEMS = (3, 4, 5, 6, 7, 9)
 EDGES = "".join(chr(c) for c in range(33, 128) if not chr(c).isalnum()) + "«»¡¿“”‘’„…–—"
 #: Signs around a word that can't stand for a letter.
@@ -77,11 +77,16 @@ class Restorer:
         self.chances = np.log((triples + 5 * third) / (triples.sum(axis=2, keepdims=True) + 5)).tolist()
 
     def restore(self, word: str) -> str:
-        """The likeliest reading of a lower-case word; letters beyond the model's are dropped."""
+        """The likeliest reading of a lower-case word; letters beyond the model's are dropped.
+
+        A space may be the end of a word or nothing.
+        """
         paths = {(0, 0): (0.0, "")}  # by the last two letters
         for i, char in enumerate(word):
             readings = [(char, 0.0)] if char in CODES else [(c, SUBSTITUTED) for c in DISGUISES.get(char, "")] + [("", DROPPED)]
-            if i and char == word[i - 1]:
+            if char == " ":
+                readings.append(("", 0.0))
+            if i and char == word[i - 1 - (i > 1 and word[i - 1] == " ")]:
                 readings.append(("", REPEATED))
             following: dict[tuple[int, int], tuple[float, str]] = {}
             for (a, b), (chance, text) in paths.items():
@@ -94,12 +99,27 @@ class Restorer:
             paths = following
         return max((chance + self.chances[a][b][0], text) for (a, b), (chance, text) in paths.items())[1]
 
+    def spaced(self, letters: str) -> tuple[str, ...]:
+        """The words of letters with spaces between them.
+
+        They are read in pieces that share ten letters, so each word's beginning is whole in one of them; a
+        later piece begins within a word that the one before it has.
+        """
+        found: list[str] = []
+        for start in range(0, max(1, len(letters) - 20), 60):
+            piece = letters[start:start + 80]
+            if any(map(str.isalpha, piece)):
+                found += self.restore(piece).split()[start > 0:]
+        return tuple(dict.fromkeys(found))
+
     def readings(self, chunk: str) -> tuple[str, ...]:
         """What a stretch of text without white space may say, in lower case.
 
         Signs at its ends may belong to the word or not, and doubled letters may be meant or not.
         """
         chunk = chunk.lower()
+        if " " in chunk:
+            return self.spaced(chunk)
         word = chunk.strip(EDGES)
         if len(chunk) > 40 or not any(map(str.isalpha, chunk)):
             return (word,) if len(chunk) > 40 else ()
@@ -111,8 +131,8 @@ class Restorer:
 
 
 def words_of(text: str) -> list[str]:
-    """Stretches without white space, and those with letters spaced out as one word each."""
-    return text.split() + [re.sub(r"[\W_]", "", found) for found in SPACED.findall(text)]
+    """Stretches without white space, and those of spaced letters with one space in each gap."""
+    return text.split() + [" ".join(re.sub(r"[ .\-_*]", "", found)) for found in SPACED.findall(text)]
 
 
 def stems(word: str) -> set[str]:

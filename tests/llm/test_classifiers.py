@@ -65,6 +65,7 @@ def test_disguises_at_word_ends_in_gaps_and_between_signs(spark):
     clean = [f"the {w} sat on the mat and you are a good man who talked about {w} things" for w in ("cat", "dog", "loom", "iris", "idle", "hall")] * 9
     disguised = [
         "$tupid", "iddiot", "mmoron",
+        "you are a s t u p i d man", "y o u i d i o t", "i d ! o t",
     ]
     texts = plain + clean + disguised
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
