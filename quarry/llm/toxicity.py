@@ -33,6 +33,8 @@ LEAST = 0.6  # chance from which a word counts
 USUAL = 0.1  # chance that a document is toxic before anything is known of its words
 SUBSTITUTED, DROPPED, REPEATED = -1.0, -1.5, -0.5  # log chances of the channel
 SPACED = re.compile(r"(?<![^\W_])(?:(?:[^\W_]|[@$!|+€(£])[ .\-_*]{1,2}){3,}(?:[^\W_]|[@$!|+€(£])(?![^\W_])")
+#: Signs between words: all that can't stand for a letter, and bars.
+BETWEEN = re.compile(rf"(?:[^\w{re.escape(''.join(DISGUISES))}]|[_|])+")
 STEMS = (3, 4, 5, 6, 7, 9)
 EDGES = "".join(chr(c) for c in range(33, 128) if not chr(c).isalnum()) + "«»¡¿“”‘’„…–—"
 #: Signs around a word that can't stand for a letter.
@@ -120,9 +122,18 @@ class Restorer:
         chunk = chunk.lower()
         if " " in chunk:
             return self.spaced(chunk)
+        chunk = re.sub(r"(.)\1{2,}", r"\1\1", chunk)
+        parts = [part for part in BETWEEN.split(chunk) if sum(map(str.isalpha, part)) > 1]
+        if len(parts) > 1 or parts and len(chunk) > 40 and parts != [chunk]:
+            whole = self.word(chunk) if len(chunk) <= 40 else ()
+            return tuple(dict.fromkeys([*whole, *(word for part in parts for word in self.readings(part))]))
+        return self.word(chunk) if len(chunk) <= 40 else self.spaced(" ".join(chunk))
+
+    def word(self, chunk: str) -> tuple[str, ...]:
+        """Readings of a stretch as one word."""
         word = chunk.strip(EDGES)
-        if len(chunk) > 40 or not any(map(str.isalpha, chunk)):
-            return (word,) if len(chunk) > 40 else ()
+        if not any(map(str.isalpha, chunk)):
+            return ()
         found = [word] if word.isalpha() else []
         for form in dict.fromkeys((word, chunk.strip(PLAIN_EDGES))):
             if not form.isalpha() or re.search(r"(.)\1", form):

@@ -66,6 +66,7 @@ def test_disguises_at_word_ends_in_gaps_and_between_signs(spark):
     disguised = [
         "$tupid", "iddiot", "mmoron",
         "you are a s t u p i d man", "y o u i d i o t", "i d ! o t",
+        "hey,idiot", "<td>good</td><td>idiot</td>", "i" * 60 + "diot", "cat,dog,loom,iris,idle,hall,things,talked,moron",
     ]
     texts = plain + clean + disguised
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
