@@ -219,6 +219,7 @@ def personal_data(spark: SparkSession, base: str) -> DataFrame:
     everything = F.array_sort(F.transform(F.concat("exact", "added"), lambda s: F.struct(
         F.array_position(F.array(*map(F.lit, KINDS)), s["kind"]).alias("order"), s["start"].alias("start"), s["end"].alias("end"),
         s["kind"].alias("kind"))))
-    counts = [F.size(F.filter("exact", lambda s, kind=kind: s["kind"] == kind)).cast("long").alias(f"n_{kind}") for kind in KINDS]
+    kinds = F.col("exact")["kind"]
+    counts = [(F.size(kinds) - F.size(F.array_remove(kinds, kind))).cast("long").alias(f"n_{kind}") for kind in KINDS]
     return found.select("doc_id", *counts, F.sha2(joined_spans(F.col("exact")), 256).alias("base_sha256"),
                         joined_spans(everything).alias("spans"))

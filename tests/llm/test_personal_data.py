@@ -1,14 +1,17 @@
 """Personal data: patterns against their plain form, decoding against all labellings, and what the model adds."""
 
+import hashlib
 import itertools
+import os
 import random
 import re
 
 import numpy as np
 import pytest
 
-from quarry.llm.personal_data import EXAMPLES, exact_spans, find_personal_data, marked_words
+from quarry.llm.personal_data import EXAMPLES, exact_spans, find_personal_data, marked_words, personal_data
 from quarry.llm.sequence_labels import ChainField, passes_luhn
+from quarry.llm.tables import read_corpus
 
 
 def plain_spans(text):
@@ -81,3 +84,17 @@ def test_what_the_model_adds(spark):
     assert found[8] == ([], 5000) and found[9][1] == 0
     assert all(not r.added for r in find_personal_data(docs, labelled.limit(0)).collect())
     assert find_personal_data(docs.limit(0), labelled).count() == 0
+
+
+def test_documents(spark):
+    base = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    texts = dict(read_corpus(spark, base, "documents").select("doc_id", "text").collect())
+    for row in personal_data(spark, base).collect():
+        spans = plain_spans(texts[row.doc_id] or "")
+        exact = [":".join(map(str, span)) for span in spans]
+        assert [row.n_email, row.n_ip, row.n_card, row.n_phone] == [sum(k == kind for k, _, _ in spans) for kind in ("email", "ip", "card", "phone")]
+        assert row.base_sha256 == hashlib.sha256(",".join(exact).encode()).hexdigest()
+        found = row.spans.split(",") if row.spans else []
+        assert set(exact) <= set(found)
+        order = [(["email", "ip", "card", "phone"].index(kind), int(start)) for kind, start, _ in (s.split(":") for s in found)]
+        assert order == sorted(order)
