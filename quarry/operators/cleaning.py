@@ -6,6 +6,7 @@ from collections.abc import Callable, Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructType
 
 
 def in_ranges(ranges: Mapping[str, tuple[float, float]]) -> Column:
@@ -96,7 +97,30 @@ def _regex_literal(text: str) -> str:
 
 
 def parse_delimited(df: DataFrame, col: str, schema: str, sep: str = ",") -> DataFrame:
-    """Raw delimited lines to typed columns (fields beyond the schema are
-    ignored, missing or unparsable ones are null)."""
-    parsed = F.from_csv(F.col(col), schema, {"sep": sep, "mode": "PERMISSIVE"})
-    return df.withColumn("__parsed", parsed).select("*", "__parsed.*").drop("__parsed")
+    """Raw delimited lines to typed columns, split at every ``sep``: quotes mean nothing.
+
+    Fields beyond the schema are ignored; missing, empty or unparsable ones are null.
+    """
+    fields = StructType.fromDDL(schema).fields
+    return df.select("*", *(F.nullif(delimited_field(col, i, sep), F.lit("")).try_cast(f.dataType).alias(f.name)
+                            for i, f in enumerate(fields)))
+
+
+def checked_fields(line: str, schema: str, sep: str = ",") -> tuple[Column, list[Column]]:
+    """Whether a delimited line fits ``schema``, and its fields as the schema's columns.
+
+    The line is split at every ``sep``, whatever quotes or line breaks it
+    holds, and empty fields at its end don't count. It fits if it has enough
+    fields and its numbers are whole ones of their type: digits with an
+    optional sign. Text stays as it is, and further fields are ignored.
+    """
+    parts = F.split(F.rtrim(F.col(line), F.lit(sep)), _regex_literal(sep), -1)
+    columns = StructType.fromDDL(schema).fields
+    fits, fields = F.size(parts) >= len(columns), []
+    for i, column in enumerate(columns):
+        field = F.get(parts, F.lit(i))
+        if not isinstance(column.dataType, StringType):
+            number = F.when(field.rlike(r"\A[+-]?[0-9]+\z"), field.try_cast(column.dataType))
+            fits, field = fits & number.isNotNull(), number
+        fields.append(field.alias(column.name))
+    return F.coalesce(fits, F.lit(False)), fields

@@ -25,31 +25,26 @@ ROLE_OWN_PERMISSIONS = {
 # Each role inherits every permission of its parent role.
 ROLE_PARENT = {"department_head": "user", "admin": "department_head", "super_admin": "admin"}
 
+INHERITED_GRANTS = """
+WITH RECURSIVE held(role, ancestor, passed) AS (
+  SELECT role, role, array(role) FROM (SELECT role FROM {own} UNION SELECT role FROM {parents})
+  UNION ALL
+  SELECT h.role, p.parent, array_append(h.passed, p.parent)
+  FROM held h JOIN {parents} p ON p.role = h.ancestor WHERE NOT array_contains(h.passed, p.parent))
+SELECT DISTINCT h.role, o.permission FROM held h JOIN {own} o ON o.role = h.ancestor
+"""
+
 API_REQUEST = "requestId bigint, userId bigint, organizationId bigint, permission string"
 
 
 def role_grants(own: DataFrame, parents: DataFrame) -> DataFrame:
     """Expand (role, permission) grants through role inheritance.
 
-    ``parents`` has (role, parent). The ancestor closure grows one level per
-    round until a round adds nothing; every role then holds its own grants
-    and those of all its ancestors. Roles are configuration, a few rows, so
-    each round is one task without a shuffle.
+    ``parents`` has (role, parent). Every role holds its own grants and those
+    of all its ancestors; roles that inherit in a circle hold the same ones.
+    One recursive query does it, as part of the job that uses the grants.
     """
-    own, parents = own.coalesce(1), parents.coalesce(1)
-    reach = parents.select("role", F.col("parent").alias("ancestor")).distinct()
-    size = reach.count()
-    while True:
-        step = reach.join(parents.withColumnRenamed("role", "ancestor"), "ancestor") \
-            .select("role", F.col("parent").alias("ancestor"))
-        reach = reach.unionByName(step).coalesce(1).distinct()
-        grown = reach.count()
-        if grown == size:
-            break
-        size = grown
-    selves = own.select("role").distinct().withColumn("ancestor", F.col("role"))
-    closure = selves.unionByName(reach).coalesce(1)
-    return closure.join(own.withColumnRenamed("role", "ancestor"), "ancestor").select("role", "permission").distinct()
+    return own.sparkSession.sql(INHERITED_GRANTS, own=own, parents=parents)
 
 
 def default_grants(spark: SparkSession) -> DataFrame:
@@ -95,6 +90,25 @@ def access_audit(spark: SparkSession, base: str) -> DataFrame:
     return audit(reqs, read_table(spark, base, "users"), read_table(spark, base, "org_units"), default_grants(spark))
 
 
+def held_permissions(users: DataFrame, units: DataFrame, grants: DataFrame) -> DataFrame:
+    """One row per user and permission that the role grants and the organization's modules allow.
+
+    Users without a known role or organization hold none.
+    """
+    organizations = units.where("kind = 'organization'").select(
+        F.col("unit_id").alias("organization_id"), "meeting_enabled", "equipment_enabled")
+    held = users.select(F.col("id").alias("user_id"), "organization_id", F.lower("role").alias("role")).join(
+        organizations, "organization_id").join(grants, "role")
+    return held.where((~F.col("permission").endswith("_meeting") | F.col("meeting_enabled"))
+                      & (~F.col("permission").endswith("_equipment") | F.col("equipment_enabled"))).select(
+        "user_id", "organization_id", "role", "permission")
+
+
+def user_permission_matrix(spark: SparkSession, base: str) -> DataFrame:
+    """Every permission that each user really holds, for an access review."""
+    return held_permissions(read_table(spark, base, "users"), read_table(spark, base, "org_units"), default_grants(spark))
+
+
 # ---------------------------------------------------------------- the same results in SQL (DuckDB dialect), checked by the tests
 
 ACCESS_AUDIT_SQL = """
@@ -129,3 +143,21 @@ k AS (SELECT j.*, CASE
       FROM j)
 SELECT request_id, user_id, organization_id, permission, reason IS NULL AS allowed, reason FROM k
 """
+
+USER_PERMISSION_MATRIX_SQL = """
+WITH own(role, permission, level) AS (VALUES
+  ('user', 'read_user', 1), ('user', 'read_organization', 1), ('user', 'read_department', 1), ('user', 'read_meeting', 1),
+  ('user', 'read_equipment', 1), ('user', 'create_meeting', 1),
+  ('department_head', 'create_user', 2), ('department_head', 'update_user', 2), ('department_head', 'delete_user', 2),
+  ('department_head', 'update_meeting', 2), ('department_head', 'delete_meeting', 2), ('department_head', 'create_equipment', 2),
+  ('department_head', 'update_equipment', 2), ('department_head', 'delete_equipment', 2),
+  ('admin', 'update_organization', 3), ('admin', 'create_department', 3), ('admin', 'update_department', 3),
+  ('admin', 'delete_department', 3),
+  ('super_admin', 'create_organization', 4), ('super_admin', 'delete_organization', 4)),
+roles AS (SELECT DISTINCT role, level FROM own)
+SELECT u.id AS user_id, u.organization_id, r.role, o.permission
+FROM users u JOIN roles r ON r.role = lower(u.role) JOIN own o ON o.level <= r.level
+JOIN org_units g ON g.unit_id = u.organization_id AND g.kind = 'organization'
+WHERE (NOT suffix(o.permission, '_meeting') OR g.meeting_enabled)
+  AND (NOT suffix(o.permission, '_equipment') OR g.equipment_enabled)
+"""

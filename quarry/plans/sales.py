@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.operators.aggregates import MONEY, agg_holiday_comparison, agg_measure_totals, ratio
+from quarry.operators.forecast import seasonal_forecast
 from quarry.operators.layout import cached
 from quarry.operators.windows import lag_trend
 from quarry.session import work_dir
@@ -131,6 +132,19 @@ def weekly_sales_trend(spark: SparkSession, base: str) -> DataFrame:
     return weekly_trend(_valid(spark, base))
 
 
+def weekly_sales_forecast(spark: SparkSession, base: str, start: str = "2023-10-01") -> DataFrame:
+    """Sales of every store, department and week from ``start`` on, beside what earlier weeks let expect.
+
+    Repeated rows count once. Series without a sale before ``start`` are left out.
+    """
+    out = work_dir(spark, "weekly_sums")
+    sales = _valid(spark, base).where(~F.isnan("Weekly_Sales")).distinct()
+    agg_measure_totals(sales, ["Store", "Dept", "Date"], "Weekly_Sales", "Actual_Sales", "n").drop("n").write.parquet(out)
+    weeks = spark.read.schema("Store bigint, Dept int, Date date, Actual_Sales decimal(18,2)").parquet(out)
+    return seasonal_forecast(weeks.where(F.col("Date") < start), weeks.where(F.col("Date") >= start), ["Store", "Dept"], "Date",
+                             "Actual_Sales").withColumnRenamed("forecast", "Forecast_Sales")
+
+
 def holiday_sales_comparison(spark: SparkSession, base: str) -> DataFrame:
     """Holiday vs. other sales per store and department, stored as JSON lines
     (a side without sales is omitted from its object) and read back."""

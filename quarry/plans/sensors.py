@@ -12,6 +12,7 @@ merge exactly; means are derived when a summary is published.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,8 +21,10 @@ from quarry.functions import protobuf
 from quarry.functions.dates import hour_label, hour_start, millis_to_timestamp, previous_hour_label
 from quarry.operators.aggregates import ratio
 from quarry.operators.cleaning import filter_text, in_ranges
+from quarry.operators.windows import silent_periods
 from quarry.session import use_utc, work_dir
 from quarry.sources.messages import read_topics
+from quarry.tables import read_table
 
 TOPIC = "sensor-readings"
 # proto3 reading: field name (ours), field number, wire kind
@@ -225,6 +228,23 @@ def sensor_hourly_anomaly_rate(spark: SparkSession, base: str) -> DataFrame:
              "sensors")
 
 
+def sensor_outages(spark: SparkSession, base: str, limit_minutes: int = 60, as_of: str = "2024-03-11 00:00:00") -> DataFrame:
+    """Periods of more than ``limit_minutes`` in which a sensor sent nothing, those still going on at ``as_of`` included.
+
+    Readings out of range count: their sensor is alive. Stored copies of a
+    message have its event time, so they need not be removed.
+    """
+    use_utc(spark)
+    messages = read_table(spark, base, "sensor_messages").where(F.col("topic") == TOPIC)
+    alive = counted_readings(protobuf.decode(messages.select("value"), READING_FIELDS, "value", "decoded"))
+    until = int(datetime.fromisoformat(f"{as_of}+00:00").timestamp() * 1000)
+    found = silent_periods(alive.select("sensorId", F.col("event_ms").try_cast("bigint").alias("ms")), "sensorId", "ms",
+                           limit_minutes * 60_000, until)
+    return found.select(
+        "sensorId", F.timestamp_millis("last").alias("last_seen"), F.timestamp_millis("next").alias("resumed_at"),
+        (F.coalesce("next", F.lit(until)) - F.col("last")).alias("silent_ms"))
+
+
 def sensor_dead_letter_summary(spark: SparkSession, base: str) -> DataFrame:
     """Invalid messages per UTC broker day and reason, with the sensors they
     name (undecodable payloads name none): where bad producers show up."""

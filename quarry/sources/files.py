@@ -6,6 +6,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from quarry.operators.cleaning import checked_fields
 
 # Avro is built into Spark but, without the external package registered,
 # only reachable by the class name of its file format.
@@ -59,6 +62,20 @@ def read_avro(spark: SparkSession, path: str, schema: str | None = None) -> Data
     return reader.load(path)
 
 
+def load_delimited(lines: DataFrame, path: str, schema: str, line: str = "line", sep: str = ",") -> DataFrame:
+    """Load text lines into a typed table below ``path`` and return it.
+
+    Lines that don't fit ``schema`` go to ``path``/outcome=quarantine as they
+    are; one pass writes both (see ``quarry.operators.cleaning.checked_fields``).
+    """
+    fits, fields = checked_fields(line, schema, sep)
+    names = StructType.fromDDL(schema).fieldNames()
+    checked = lines.select(F.when(~fits, F.col(line)).alias("rejected"), *fields, F.when(fits, "loaded").otherwise("quarantine").alias("outcome"))
+    checked.write.partitionBy("outcome").parquet(path)
+    return lines.sparkSession.read.schema(f"{schema}, rejected string, outcome string").parquet(path).where(
+        "outcome = 'loaded'").select(*names)
+
+
 def write_text_lines(df: DataFrame, path: str, line: str = "line", mode: str = "overwrite") -> None:
     """One text line per row, in the DataFrame's order."""
     df.select(F.col(line).alias("value")).write.mode(mode).text(path)

@@ -1,6 +1,7 @@
 """Operators on small rows built here, including odd ones."""
 
 import datetime as dt
+import random
 
 import pytest
 from pyspark.sql import functions as F
@@ -8,9 +9,10 @@ from pyspark.sql import functions as F
 from quarry.functions.dates import millis_text, millis_to_timestamp
 from quarry.functions.text import message_key, remap_values
 from quarry.operators.aggregates import money
-from quarry.operators.cleaning import parse_delimited
+from quarry.operators.cleaning import checked_fields, parse_delimited
 from quarry.operators.joins import flag_reference, join_lookup_default
 from quarry.operators.layout import cached, partition_profile, write_copies
+from quarry.operators.windows import silent_periods
 from quarry.plans import messaging
 from quarry.sources.messages import as_messages
 
@@ -88,6 +90,31 @@ def test_parse_delimited_types_fields(spark):
     assert got == [(1, "Ann", "Norvale", 5), (2, "Bo", None, None), (3, None, None, None)]
 
 
+def test_quotes_mean_nothing_in_lines(spark):
+    # made up for the test
+    lines = ['1,"a,b",c,5', '2,"Ann",Norvale,-7,x,y', "3,two\nlines,,+08,d,,", "4,Bo,,9,,", "5,Cy,X, 9,d", "x,Di,X,9,d",
+             "99999999999999999999,Ed,X,9,d", "6,Flo,X,3000000000,d", "", ",,,,", None, "7,,,1,d"]
+    df = spark.createDataFrame([(line,) for line in lines], "line string")
+    assert parse_delimited(df.limit(1), "line", "id bigint, name string").first()[1:] == (1, '"a')
+    fits, fields = checked_fields("line", "id bigint, name string, city string, salary int, department string")
+    got = [tuple(r)[1:] if r.fits else None for r in df.select(fits.alias("fits"), *fields).collect()]
+    assert got == [None, (2, '"Ann"', "Norvale", -7, "x"), (3, "two\nlines", "", 8, "d"), None, None, None, None, None, None, None, None,
+                   (7, "", "", 1, "d")]
+
+
+def test_silent_periods_equal_a_plain_search(spark):
+    rng = random.Random(6)
+    rows = [("busy", t) for t in rng.choices(range(40_000), k=4000)] + [("a", t) for t in rng.choices(range(40_000), k=30)]
+    rows += [("once", 5), ("late", 39_999), ("later", 50_000), ("edge", 0), ("edge", 60), ("edge", 121), (None, 3), ("b", None)]
+    df = spark.createDataFrame(rows, "k string, t long").repartition(5)
+    expected = []
+    for key in {k for k, t in rows if k is not None}:
+        times = sorted(t for k, t in rows if k == key and t is not None and t <= 40_000)
+        expected += [(key, a, b) for a, b in zip(times, times[1:]) if b - a > 60]
+        expected += [(key, times[-1], None)] if times and 40_000 - times[-1] > 60 else []
+    assert sorted(map(repr, map(tuple, silent_periods(df, "k", "t", 60, 40_000).collect()))) == sorted(map(repr, expected))
+
+
 def test_text_helpers(spark):
     df = spark.createDataFrame([("Sci-Fi", "Room  A", 0), ("Drama", "Ünï code", 1709200000123)],
                                "g string, n string, ms bigint")

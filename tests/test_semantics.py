@@ -189,6 +189,24 @@ def test_tree_paths_roots_cycles_and_depth(spark):
     assert sub == [(2, 2, 0), (2, 3, 1), (5, 5, 0), (5, 6, 1)]
 
 
+def test_long_chains_and_cycles_end(spark):
+    rows = [(i, i - 1 if i else None, f"u{i}") for i in range(1000)] + [(2000 + i, 2000 + (i + 1) % 5, "c") for i in range(5)] + [(3000, 2002, "t")]
+    units = spark.createDataFrame(rows, "unit_id bigint, parent_id bigint, name string")
+    paths = tree_paths(units).collect()
+    assert sorted((r.unit_id, r.root_id, r.depth) for r in paths) == [(i, 0, i) for i in range(1000)]
+    assert all(list(r.path_ids) == [*range(r.unit_id + 1)] for r in paths)
+    below = subtrees(units, units.where("unit_id IN (990, 2000, 3000)")).collect()
+    assert sorted(map(tuple, below)) == [(990, 990 + i, i) for i in range(10)] + [
+        (2000, 2000, 0), (2000, 2001, 4), (2000, 2002, 3), (2000, 2003, 2), (2000, 2004, 1), (2000, 3000, 4), (3000, 3000, 0)]
+
+
+def test_roles_that_inherit_in_a_circle(spark):
+    own = spark.createDataFrame([("a", "x"), ("b", "y"), ("c", "z")], "role string, permission string")
+    parents = spark.createDataFrame([("a", "b"), ("b", "a"), ("c", "a"), ("d", "c")], "role string, parent string")
+    held = sorted(map(tuple, access.role_grants(own, parents).collect()))
+    assert held == [(r, p) for r, ps in (("a", "xy"), ("b", "xy"), ("c", "xyz"), ("d", "xyz")) for p in ps]
+
+
 def test_latest_partition_compares_hours_as_times(spark, scratch):
     from datetime import datetime
 

@@ -138,6 +138,21 @@ def test_anomalies(spark, expected):
     assert_same_rows(spark_rows(sensors.sensor_hourly_anomaly_rate(spark, base)), want)
 
 
+def test_outages(spark, expected):
+    base, recs = expected
+    until, hour = dt.datetime(2024, 3, 11, tzinfo=UTC), dt.timedelta(hours=1)
+    seen = defaultdict(list)
+    for r in recs:
+        if r.get("counted") and r["event"] <= until:
+            seen[r["sensorId"]].append(r["event"])
+    want = []
+    for sensor, times in seen.items():
+        times.sort()
+        pairs = [*zip(times, times[1:]), (times[-1], None)]
+        want += [(sensor, a, b, round(((b or until) - a) / dt.timedelta(milliseconds=1))) for a, b in pairs if (b or until) - a > hour]
+    assert_same_rows(spark_rows(sensors.sensor_outages(spark, base)), want, places=15)
+
+
 def test_latest_snapshot_labels_and_page(spark, expected):
     base, recs = expected
     valid = [r for r in recs if not r["reason"]]
