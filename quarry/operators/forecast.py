@@ -26,7 +26,7 @@ def seasonal_forecast(past: DataFrame, future: DataFrame, keys: Sequence[str], d
     weeks = past.select(*keys, date, F.col(amount).cast("double").alias("amount")).withColumns({
         "week": F.weekofyear(date), "mean": F.avg("amount").over(series), "newest": F.max(date).over(series)})
     season = weeks.groupBy("week").agg(
-        ((F.sum("amount") + steadiness * F.avg("mean")) / (F.sum("mean") + steadiness * F.avg("mean"))).alias("season"))
+        F.try_divide(F.sum("amount") + steadiness * F.avg("mean"), F.sum("mean") + steadiness * F.avg("mean")).alias("season"))
     # nothing sold at all says nothing about a season
     season = season.withColumn("season", F.when(F.col("season") > 0, F.col("season")).otherwise(1.0))
     weight = F.pow(F.lit(0.5), F.datediff("newest", date) / (7 * half_life))
