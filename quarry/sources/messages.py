@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.session import use_state_on_disk
+from quarry.streaming.seen import unseen_messages
 from quarry.tables import read_table, stream_table
 
 IDENTITY = ["topic", "partition", "offset"]
@@ -37,15 +37,12 @@ def distinct_messages(df: DataFrame, topics: Sequence[str] | None = None) -> Dat
 def distinct_message_stream(df: DataFrame, topics: Sequence[str] | None = None) -> DataFrame:
     """Streaming form of :func:`distinct_messages`.
 
-    Messages may arrive in any order and any number of batches, so every
-    identity seen is remembered: a limit in time would drop messages that come
-    later than newer ones. The state grows by one identity for each message
-    and is kept on disk.
+    Messages may arrive in any order and any number of batches. Which ones have
+    been seen is kept as ranges of offsets (see ``quarry.streaming.seen``).
     """
-    use_state_on_disk(df.sparkSession)
     if topics is not None:
         df = df.where(F.col("topic").isin(list(topics)))
-    return df.dropDuplicates(IDENTITY)
+    return unseen_messages(df)
 
 
 def read_topics(spark: SparkSession, base: str, table: str, topics: Sequence[str] | None = None,

@@ -97,3 +97,36 @@ def test_merged_summaries_of_any_split_equal_the_whole(spark, readings):
             (w.weight, w.minTemperature, w.maxTemperature, w.minHumidity, w.maxHumidity)
         assert abs(m.avgTemperature - w.avgTemperature) <= 1e-9 * max(1.0, abs(w.avgTemperature))
         assert abs(m.avgHumidity - w.avgHumidity) <= 1e-9 * max(1.0, abs(w.avgHumidity))
+
+
+@given(st.lists(st.lists(st.integers(0, 60), max_size=30), max_size=6))
+@settings(max_examples=200, deadline=None)
+def test_seen_offsets_are_kept_as_ranges(batches):
+    """Every offset passes once, and the ranges are those of a plain set."""
+    import pandas as pd
+
+    from quarry.streaming.seen import SeenOffsets
+
+    class Value:
+        held = None
+
+        def exists(self):
+            return self.held is not None
+
+        def get(self):
+            return self.held
+
+        def update(self, value):
+            self.held = value
+
+    processor, seen = SeenOffsets(), set()
+    processor.ranges = Value()
+    for offsets in batches:
+        half = len(offsets) // 2
+        frames = [pd.DataFrame({"offset": pd.Series(part, dtype="int64")}) for part in (offsets[:half], offsets[half:])]
+        passed = [o for frame in processor.handleInputRows((), iter(frames), None) for o in frame["offset"]]
+        assert sorted(passed) == sorted(set(offsets) - seen)
+        seen |= set(offsets)
+        starts = [o for o in sorted(seen) if o - 1 not in seen]
+        ends = [o + 1 for o in sorted(seen) if o + 1 not in seen]
+        assert (processor.ranges.held or ([], [])) == (starts, ends)
