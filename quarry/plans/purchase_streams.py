@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from quarry.functions.dates import millis_to_timestamp
 from quarry.session import use_state_on_disk, use_utc, work_dir
-from quarry.sources.messages import distinct_message_stream, payload_text, replay_topics
+from quarry.sources.messages import distinct_message_stream, payload_text, replay_by_time, replay_topics
 from quarry.streaming.runner import run_until_idle
 from quarry.tables import read_table
 
@@ -38,28 +38,31 @@ def window_totals(transactions: DataFrame, size: str = "10 seconds", delay: str
                       "total_amount")
 
 
-def _decoded_transactions(spark: SparkSession, base: str) -> DataFrame:
-    """Transactions of a stored topic in one batch: stored files are in no
-    order of event time, so a second batch would drop some as late."""
-    use_state_on_disk(spark)
-    msgs = replay_topics(spark, base, "topic_messages", batch_bytes=None).where(F.col("topic") == "transactions")
+def decoded_transactions(messages: DataFrame) -> DataFrame:
     p = F.from_json(payload_text(), TRANSACTION)
-    d = msgs.select("topic", "partition", "offset", p.alias("p"))
-    return d.select("topic", "partition", "offset", "p.amount",
-                    millis_to_timestamp(F.col("p.eventTime")).alias("event_time"))
+    return messages.select("topic", "partition", "offset", p.alias("p")).select(
+        "topic", "partition", "offset", "p.amount", millis_to_timestamp(F.col("p.eventTime")).alias("event_time"))
+
 
+def run_window_updates(spark: SparkSession, base: str, out: str, trigger: dict | None = None, batch_messages: int = 50_000_000) -> None:
+    """Emit the changed windows of each batch (update mode) into batch-id folders.
 
-def run_window_updates(spark: SparkSession, base: str, out: str, trigger: dict | None = None) -> None:
-    """Emit the changed windows of each batch (update mode) into batch-id folders."""
+    Batches follow each other in broker time, so that only messages behind the
+    watermark are late, whatever order the stored files are in.
+    """
     use_utc(spark)
-    totals = window_totals(_decoded_transactions(spark, base))
+    use_state_on_disk(spark)
 
     def batch(df: DataFrame, batch_id: int) -> None:
         df.where(F.col("total_amount").isNotNull()).withColumn("batch_id", F.lit(batch_id).cast("bigint")) \
             .write.mode("overwrite").parquet(f"{out}/updates/batch_id={batch_id}")
 
-    w = totals.writeStream.outputMode("update").option("checkpointLocation", f"{out}/_checkpoint").foreachBatch(batch)
-    run_until_idle(w, trigger)
+    def start(messages: DataFrame) -> None:
+        totals = window_totals(decoded_transactions(messages))
+        run_until_idle(totals.writeStream.outputMode("update").option("checkpointLocation", f"{out}/_checkpoint").foreachBatch(batch), trigger)
+
+    stored = read_table(spark, base, "topic_messages").where(F.col("topic") == "transactions")
+    replay_by_time(stored.select("topic", "partition", "offset", "timestamp", "value"), f"{out}/messages", start, batch_messages)
 
 
 def _read_updates(spark, out):

@@ -9,10 +9,12 @@ same identity is one message.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from math import ceil
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 from quarry.streaming.seen import unseen_messages
 from quarry.tables import read_table, stream_table
@@ -65,6 +67,26 @@ def replay_topics(spark: SparkSession, base: str, table: str, max_files_per_trig
     return stream_table(spark, base, table, max_files_per_trigger, batch_bytes)
 
 
+def replay_by_time(messages: DataFrame, path: str, start: Callable[[DataFrame], None], batch_messages: int = 50_000_000) -> None:
+    """Replay stored ``messages`` in the order of their broker time, in batches of about ``batch_messages``.
+
+    Stored files are in no order of time, and a stream that drops late rows
+    needs one. Messages are laid out in slices of time below ``path``, and each
+    slice becomes one batch: it is added to the stream's folder, and ``start``
+    is called to process what is new, always with the same checkpoint. Messages
+    of the same time stay together.
+    """
+    spark, at = messages.sparkSession, F.unix_micros("timestamp")
+    slices = max(1, ceil(messages.count() / batch_messages))
+    bounds = messages.select(F.percentile_approx(at, [i / slices for i in range(1, slices)], 10_000)).first()[0] if slices > 1 else []
+    number = sum((F.when(at > bound, 1).otherwise(0) for bound in bounds or []), F.lit(0))
+    messages.withColumn("slice", number).write.partitionBy("slice").parquet(f"{path}/slices")
+    laid_out = spark.read.schema(StructType([*messages.schema.fields, StructField("slice", IntegerType())])).parquet(f"{path}/slices")
+    for i in range(slices):
+        laid_out.where(F.col("slice") == i).drop("slice").write.mode("append").parquet(f"{path}/replayed")
+        start(spark.readStream.schema(messages.schema).parquet(f"{path}/replayed"))
+
+
 def subscribe(spark: SparkSession, servers: str, topics: Sequence[str], starting: str = "earliest") -> DataFrame:
     """A live broker subscription with the same columns (needs the Kafka connector)."""
     return (

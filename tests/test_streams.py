@@ -88,13 +88,14 @@ def test_sales_stream_any_split_equals_batch(spark, scratch):
     assert_same_rows(spark_rows(newest), spark_rows(got))
 
 
-@pytest.mark.parametrize("parts", [1, 4])
-def test_transaction_windows_stay_within_bounds(spark, scratch, parts):
+@pytest.mark.parametrize("parts, batch_messages", [(1, 1_000_000), (4, 400)])
+def test_transaction_windows_stay_within_bounds(spark, scratch, parts, batch_messages):
     src = data_dir("sf0.01")
     inp, out = os.path.join(scratch, "in"), os.path.join(scratch, "out")
     split_table(src, inp, "topic_messages", parts)
-    purchase_streams.run_window_updates(spark, inp, out)
+    purchase_streams.run_window_updates(spark, inp, out, batch_messages=batch_messages)
     u = spark.read.parquet(f"{out}/updates")
+    assert (u.select("batch_id").distinct().count() > 2) == (batch_messages == 400)
     final = {}
     for r in u.collect():
         if r.window_start not in final or r.batch_id > final[r.window_start][0]:
