@@ -18,8 +18,9 @@ from quarry.llm.toxicity import score_toxicity
 
 
 def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    """``docs`` but for those whose ``doc_id`` is in ``rejected``; rows without an id stay."""
-    return docs.join(rejected.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    """``docs`` but for the rows whose ``doc_id`` and text are those of ``rejected`` (``doc_id``, ``text_key``)."""
+    gone = rejected.select(F.col("doc_id").alias("gone_id"), F.col("text_key").alias("gone_key")).distinct()
+    return docs.join(gone, docs["doc_id"].eqNullSafe(gone["gone_id"]) & (F.xxhash64(docs["text"]) == gone["gone_key"]), "left_anti")
 
 
 def good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -33,15 +34,15 @@ def not_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near-duplicates, and all that have no words."""
-    groups = near_duplicates(docs)
-    copies = groups.where("group_key IS NOT NULL AND NOT kept")
-    return without(docs, copies).dropDuplicates(["doc_id", "text"])
+    """One document of each group of near-duplicates, and all different ones without words."""
+    return without(docs, near_duplicates(docs).where("NOT chosen")).dropDuplicates(["doc_id", "text"])
 
 
 def not_in_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that contain no benchmark item."""
-    return without(docs, benchmark_leaks(docs, read_corpus(spark, sf_dir, "benchmark")))
+    """Documents that contain no benchmark item; rows that repeat an id with another text are judged by themselves."""
+    told_apart = docs.select(F.xxhash64("doc_id", "text").alias("doc_id"), "text")
+    leaks = benchmark_leaks(told_apart, read_corpus(spark, sf_dir, "benchmark")).select(F.col("doc_id").alias("leak")).distinct()
+    return docs.join(leaks, F.xxhash64(docs["doc_id"], docs["text"]) == leaks["leak"], "left_anti")
 
 
 def token_ids(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -10,7 +10,8 @@ form.
 
 Runs of the words as they stand, in any case, are looked up as well. They find
 verbatim copies of items that are shorter than a run or have few words but names
-and numbers, and copies in other case.
+and numbers, and copies in other case. An item of one to three words is common
+in any text, so it counts only where it fills a whole sentence or line.
 """
 
 from __future__ import annotations
@@ -31,6 +32,10 @@ LITERAL = (r"[\p{L}\p{M}][\p{L}\p{M}\p{N}]*|\d+(?:[.,]\d+)*|\p{N}+|%|"
            r"[-+*/×÷^=<>](?= ?(?:[\d(]|\p{L}\b))(?<=(?:[\d)]|\b\p{L}) ?.)")
 
 
+#: Items with fewer words must fill a sentence or line.
+FEW = 4
+
+
 def template_words(text: Column) -> Column:
     """Words of a text, in their case."""
     return F.regexp_extract_all(F.translate(text, "’", "'"), F.lit(WORD), F.lit(0))
@@ -78,10 +83,35 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, size: int = 8, least:
     An item is found if ``least`` of its runs of ``size`` words are in the
     document, either as they stand or as template words with values that fit.
     Template runs in which placeholders outnumber words are not looked up. An
-    item shorter than a run is one run, found only as it stands. Items without
-    words and null texts are found nowhere; rows with the same ``doc_id`` count
-    as one document, and rows without one are ignored.
+    item shorter than a run is one run, found only as it stands. Rows with the
+    same ``item_id`` but other texts are looked up one by one, and the fullest
+    find counts; an item without an id is found as well. Items without words
+    and null texts are found nowhere; rows with the same ``doc_id`` count as
+    one document, and rows without one are ignored.
     """
+    texts = benchmark.where("text IS NOT NULL").select("item_id", F.xxhash64("item_id", "text").alias("key"), "text").distinct()
+    found = text_leaks(docs, texts.select(F.col("key").alias("item_id"), "text"), size, least)
+    return fullest(found.withColumnRenamed("item_id", "key").join(texts.select("key", "item_id"), "key"))
+
+
+def fullest(found: DataFrame) -> DataFrame:
+    """One row for each document and item: the fuller find counts, and of equal ones that without new values."""
+    best = F.max(F.struct("found", (~F.col("new_values")).alias("same")))
+    return found.groupBy("doc_id", "item_id").agg(best.alias("best")).select(
+        "doc_id", "item_id", "best.found", (~F.col("best.same")).alias("new_values"))
+
+
+def filled_sentences(texts: DataFrame, items: DataFrame) -> DataFrame:
+    """Items of few words that are all of a sentence or line of a document."""
+    few = F.size("literal_words").between(1, FEW - 1)
+    sentences = texts.select("doc_id", F.explode(F.split("text", r"[.!?\n]+")).alias("text")).select(
+        "doc_id", literal_words(F.col("text")).alias("literal_words")).where(few)
+    return sentences.join(items.where(few).select("item_id", "literal_words"), "literal_words").select(
+        "doc_id", "item_id", F.lit(1.0).alias("found"), F.lit(False).alias("new_values"))
+
+
+def text_leaks(docs: DataFrame, benchmark: DataFrame, size: int, least: float) -> DataFrame:
+    """As ``benchmark_leaks``, for items that have one text each."""
     items = benchmark.where("text IS NOT NULL").select(
         "item_id", template_words(F.col("text")).alias("words"), literal_words(F.col("text")).alias("literal_words"),
         F.regexp_extract_all(F.translate("text", "’", "'"), F.lit(rf"(?<=[\p{{Ll}},;] ){NAME}"), F.lit(0)).alias("names")).distinct()
@@ -91,7 +121,8 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, size: int = 8, least:
             .select("item_id", "kinds", F.posexplode("runs").alias("place", "run")).where(telling)
             .select("item_id", F.lit(False).alias("literal"), "place", "run"))
     length = F.least(F.size("literal_words"), F.lit(size))
-    lengths = sorted(row.length for row in items.select(length.alias("length")).distinct().collect() if row.length)
+    found_lengths = [row.length for row in items.select(length.alias("length")).distinct().collect() if row.length]
+    lengths = sorted(n for n in found_lengths if n >= FEW)
     for n in lengths:
         runs = runs.unionByName(
             with_runs(items.where(length == n).withColumn("hashes", hashed("literal_words")), "hashes", n, "runs")
@@ -135,10 +166,10 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, size: int = 8, least:
         (F.size(F.array_distinct(F.flatten(F.collect_list("places")))) / F.first("runs")).alias("found"),
         F.min(F.exists("pairs", lambda pair: pair["item"] != pair["doc"])).alias("new_values"),
     ).where(F.col("found") >= least)
-    # the fuller find counts, and of equal ones that without new values
-    best = F.max(F.struct("found", (~F.col("new_values")).alias("same")))
-    return similar.unionByName(verbatim).groupBy("doc_id", "item_id").agg(best.alias("best")).select(
-        "doc_id", "item_id", "best.found", (~F.col("best.same")).alias("new_values"))
+    found = similar.unionByName(verbatim)
+    if len(lengths) < len(found_lengths):
+        found = found.unionByName(filled_sentences(texts, items))
+    return fullest(found)
 
 
 def leaked_items(spark: SparkSession, base: str) -> DataFrame:

@@ -11,10 +11,10 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm.tables import fold, map_arrow, read_corpus
+from quarry.llm.tables import fold, hash_sample, map_arrow, read_corpus
 
 UNDETERMINED = "und"
 PIECE = 1000
@@ -44,20 +44,21 @@ class Compressors:
 def language_samples(docs: DataFrame, texts: int = 400, size: int = 100_000) -> dict[str, bytes]:
     """Lower-case text of each ``lang``, ``size`` bytes at most.
 
-    It comes from the first ``texts`` documents of each language by a hash,
-    cut into pieces. Documents quote other languages, or are labelled wrongly:
-    each half of the pieces is judged by dictionaries made from the other half,
-    and only pieces that are found to be in their own language remain.
+    It comes from about ``texts`` documents of each language, chosen by a hash
+    of their ids, and from each of them one piece, at any place of the whole
+    text. Only these pieces are gathered. Documents quote other languages, or
+    are labelled wrongly: each half of the pieces is judged by dictionaries
+    made from the other half, and only pieces that are found to be in their own
+    language remain.
     """
-    first = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id", "text"))
-    rows = (docs.where("lang IS NOT NULL AND text IS NOT NULL")
-            .select("lang", F.substring("text", 1, size).alias("text"), F.row_number().over(first).alias("n"))
-            .where(F.col("n") <= texts).collect())
+    known = docs.where("lang IS NOT NULL AND text IS NOT NULL")
+    totals = known.groupBy("lang").agg(F.count("*").alias("total"))
+    chosen = hash_sample(known.select("doc_id", "lang", "text").join(totals, "lang"), ["doc_id", "lang"], texts)
+    place = F.pmod(F.xxhash64("lang", "doc_id"), F.greatest(F.length("text") - PIECE + 1, F.lit(1))) + 1
+    rows = chosen.select("lang", "doc_id", F.substr("text", place.cast("int"), F.lit(PIECE)).alias("piece")).collect()
     halves: tuple[dict[str, list[bytes]], ...] = ({}, {})
-    share = max(1, 4 * size // texts // PIECE)
-    for lang, text, n in sorted(rows, key=lambda row: (row.lang, row.n)):
-        data = text.lower().encode()
-        halves[n % 2].setdefault(lang, []).extend(data[i * PIECE:(i + 1) * PIECE] for i in range(share) if data[i * PIECE:])
+    for n, (lang, _, piece) in enumerate(sorted(rows, key=lambda row: (row.lang, row.doc_id or 0, row.piece))):
+        halves[n % 2].setdefault(lang, []).append(piece.lower().encode())
 
     def joined(pieces: dict[str, list[bytes]]) -> dict[str, bytes]:
         return {lang: b"\n".join(found)[:size] for lang, found in pieces.items()}

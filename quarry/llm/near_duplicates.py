@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from quarry.llm.components import connected_components
 from quarry.llm.shingles import mix, set_key, shingle_set
-from quarry.llm.tables import map_arrow, read_corpus, stored
+from quarry.llm.tables import map_arrow, read_corpus, stored, text_key
 
 #: 42 bands of 6 values: sets with 80 % in common miss each other in 3 of a million cases.
 BANDS, BAND_PERMUTATIONS = 42, 3
@@ -47,19 +47,20 @@ def band_keys(shingles: np.ndarray) -> np.ndarray:
 
 
 def signatures(docs: DataFrame, words: int) -> DataFrame:
-    """``doc_id``, ``n_shingles``, ``set_key`` and ``bands``; the last two are null for texts without words."""
+    """``doc_id``, ``text_key``, ``n_shingles``, ``set_key`` and ``bands``; the last two are null for texts without words."""
 
     def sign(batch: pa.RecordBatch) -> pa.RecordBatch:
         sets = [shingle_set(text, words) for text in batch.column("text").to_pylist()]
         return pa.record_batch({
             "doc_id": batch.column("doc_id"),
+            "text_key": batch.column("text_key"),
             "n_shingles": pa.array(map(len, sets), pa.int64()),
             "set_key": pa.array([set_key(s) if len(s) else None for s in sets], pa.int64()),
             "bands": pa.array([band_keys(s) if len(s) else None for s in sets], pa.list_(pa.int64())),
         })
 
-    return map_arrow(docs.select(F.col("doc_id").cast("long"), "text"), sign,
-                     "doc_id long, n_shingles long, set_key long, bands array<long>")
+    return map_arrow(docs.select(F.col("doc_id").cast("long"), text_key(), "text"), sign,
+                     "doc_id long, text_key long, n_shingles long, set_key long, bands array<long>")
 
 
 def confirmed_links(keys: list[int], sets: list[np.ndarray], sides: np.ndarray, percent: int) -> list[tuple[int, int]]:
@@ -121,41 +122,49 @@ def cluster_links(members: DataFrame, words: int, percent: int) -> DataFrame:
 
 
 def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, block_shingles: int = 500_000) -> DataFrame:
-    """Near-duplicate groups of all rows: ``doc_id``, ``n_shingles``, ``component_id``, ``kept``, ``group_key``.
+    """Near-duplicate groups of all rows: ``doc_id``, ``n_shingles``, ``component_id``, ``kept``, ``text_key``, ``chosen``.
 
     Two documents are linked if their shingle sets have at least ``percent``
     percent of their union in common. ``component_id`` is the smallest
-    ``doc_id`` of a document's group and ``kept`` marks the rows that have it;
-    rows that repeat such an id share its ``group_key``. Null texts and texts
-    without words are linked with nothing and have no ``group_key``.
+    ``doc_id`` of a document's group and ``kept`` marks the rows that have it.
+    ``chosen`` marks one text of each group, also where an id repeats with
+    other texts; ``text_key`` tells those rows apart. Null texts and texts
+    without words are linked with nothing, kept and chosen. Rows without an id
+    are linked like others; a group of them alone has no ``component_id``.
     """
     signed = stored(signatures(docs, words), "signatures")
+    # of the documents with a set, the one with the smallest id stands for it; those without an id come last
+    order = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_key")
     sets = signed.where("set_key IS NOT NULL").groupBy("set_key").agg(
-        F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"), F.first("bands").alias("bands"))
+        F.min(order).alias("least"), F.first("n_shingles").alias("n_shingles"), F.first("bands").alias("bands")).select(
+        "set_key", "least.doc_id", "least.text_key", "n_shingles", "bands")
     buckets = sets.select("set_key", F.explode("bands").alias("band"))
     hubs = buckets.groupBy("band").agg(F.min("set_key").alias("hub"), F.count("*").alias("n")).where("n > 1")
     clusters = connected_components(buckets.join(hubs.select("band", "hub"), "band").select(
         F.col("set_key").alias("a"), F.col("hub").alias("b")))
 
     clusters = clusters.select(F.col("node").alias("set_key"), F.col("component").alias("cluster")).join(
-        sets.select("set_key", "doc_id", "n_shingles"), "set_key")
+        sets.select("set_key", "doc_id", "text_key", "n_shingles"), "set_key")
     blocks = clusters.groupBy("cluster").agg(F.ceil(F.sum("n_shingles") / block_shingles).cast("int").alias("blocks"))
     side = F.pmod(F.hash("set_key"), F.col("blocks"))
     members = (clusters.join(blocks, "cluster").withColumn("side", side)
                .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
                .select("cluster", F.least("side", "other").alias("first"), F.greatest("side", "other").alias("second"),
-                       "side", "set_key", "doc_id"))
-    texts = docs.select(F.col("doc_id").cast("long"), "text")
-    groups = connected_components(cluster_links(members.join(texts, "doc_id"), words, percent))
+                       "side", "set_key", F.col("doc_id").alias("id"), F.col("text_key").alias("key")))
+    texts = docs.select(F.col("doc_id").cast("long"), text_key(), "text")
+    found = members.join(texts, F.col("id").eqNullSafe(F.col("doc_id")) & (F.col("key") == F.col("text_key")))
+    groups = connected_components(cluster_links(found, words, percent))
 
-    grouped = signed.select("doc_id", "n_shingles", "set_key").join(
+    grouped = signed.select("doc_id", "text_key", "n_shingles", "set_key").join(
         groups.toDF("set_key", "component"), "set_key", "left").withColumn("group_key", F.coalesce("component", "set_key"))
-    first = grouped.where("group_key IS NOT NULL").groupBy("group_key").agg(F.min("doc_id").alias("component_id"))
+    first = grouped.where("group_key IS NOT NULL").groupBy("group_key").agg(F.min(order).alias("least"))
+    alone = F.col("least").isNull()
+    kept = alone | F.col("doc_id").eqNullSafe(F.col("least.doc_id"))
     return grouped.join(first, "group_key", "left").select(
-        "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"),
-        F.coalesce(F.col("component_id") == F.col("doc_id"), F.lit(True)).alias("kept"), "group_key")
+        "doc_id", "n_shingles", F.when(alone, F.col("doc_id")).otherwise(F.col("least.doc_id")).alias("component_id"), kept.alias("kept"),
+        "text_key", (alone | kept & (F.col("text_key") == F.col("least.text_key"))).alias("chosen"))
 
 
 def duplicate_groups(spark: SparkSession, base: str) -> DataFrame:
     """Near-duplicate groups of all documents, over runs of four words."""
-    return near_duplicates(read_corpus(spark, base, "documents"), words=4).drop("group_key")
+    return near_duplicates(read_corpus(spark, base, "documents"), words=4).drop("text_key", "chosen")

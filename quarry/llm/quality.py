@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.llm.additive_model import AdditiveModel
-from quarry.llm.tables import fold, map_arrow, read_corpus, stored
+from quarry.llm.tables import fold, hash_sample, map_arrow, read_corpus, stored, text_key
 
 #: Shares of these bytes in a text are features.
 CLASSES = [b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"0123456789", b".,;:'\"-()", b"!?", b"|<>{}[]=/\\_~", b"#$%&*+@^", b"\n"]
@@ -34,31 +34,35 @@ def measures(text: str) -> list[float]:
 
 
 def score_quality(docs: DataFrame, labels: DataFrame, sample: int = 20_000) -> DataFrame:
-    """``doc_id`` and ``score`` (0 to 1, higher: better text) for every row of ``docs``.
+    """``doc_id``, ``text_key`` and ``score`` (0 to 1, higher: better text) for every row of ``docs``.
 
     ``labels`` has ``doc_id`` and ``quality`` (0 or 1; null is ignored, and of
-    an id's labels the lowest counts). The model learns from at most
-    ``sample`` labelled documents, the first by a hash of their ids. Null
-    texts count as empty; without any labels every score is 0.5.
+    an id's labels the lowest counts). The model learns from about ``sample``
+    labelled documents at most, chosen by a hash of their ids before anything
+    is gathered. Null texts count as empty; without any labels every score is
+    0.5. ``text_key`` tells rows apart that repeat an id with another text.
     """
     def measure(batch: pa.RecordBatch) -> pa.RecordBatch:
         found = [measures(text or "") for text in batch.column("text").to_pylist()]
-        return pa.record_batch([batch.column("doc_id"), pa.array(found, pa.list_(pa.float64()))], ["doc_id", "measures"])
+        return pa.record_batch([batch.column("doc_id"), batch.column("text_key"), pa.array(found, pa.list_(pa.float64()))],
+                               ["doc_id", "text_key", "measures"])
 
-    measured = stored(map_arrow(docs.select(F.col("doc_id").cast("long"), "text"), measure,
-                                "doc_id long, measures array<double>"), "measures")
+    measured = stored(map_arrow(docs.select(F.col("doc_id").cast("long"), text_key(), "text"), measure,
+                                "doc_id long, text_key long, measures array<double>"), "measures")
     labelled = labels.where("quality IS NOT NULL").groupBy(F.col("doc_id").cast("long").alias("doc_id")).agg(
         F.min("quality").alias("quality"))
-    rows = measured.join(labelled, "doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").select(
-        "measures", "quality").limit(sample).collect()
+    chosen = hash_sample(labelled.withColumn("total", F.lit(labelled.count())), ["doc_id"], sample)
+    rows = measured.join(F.broadcast(chosen), "doc_id").select("doc_id", "text_key", "measures", "quality").collect()
+    rows.sort(key=lambda row: (row.doc_id, row.text_key or 0))  # sums of floats depend on the order
     size = 6 + len(CLASSES)
     model = AdditiveModel(np.array([r.measures for r in rows]).reshape(-1, size), np.array([r.quality for r in rows], float))
 
     def score(batch: pa.RecordBatch) -> pa.RecordBatch:
         values = batch.column("measures").flatten().to_numpy().reshape(-1, size)
-        return pa.record_batch([batch.column("doc_id"), pa.array(model.score(values))], ["doc_id", "score"])
+        return pa.record_batch([batch.column("doc_id"), batch.column("text_key"), pa.array(model.score(values))],
+                               ["doc_id", "text_key", "score"])
 
-    return map_arrow(measured, score, "doc_id long, score double", rows=10_000)
+    return map_arrow(measured, score, "doc_id long, text_key long, score double", rows=10_000)
 
 
 def quality_scores(spark: SparkSession, base: str) -> DataFrame:

@@ -24,7 +24,9 @@ def canonical_url(url: Column) -> Column:
     """Scheme and host in lower case, without default port and fragment, with a path."""
     parts = r"(?s)^([^:/?#]+)://([^/?#]*)([^?#]*)(\?[^#]*)?"
     scheme, path = F.lower(F.regexp_extract(url, parts, 1)), F.regexp_extract(url, parts, 3)
-    host = F.regexp_replace(F.lower(F.regexp_extract(url, parts, 2)), r"(?<!:):(80|443)?$", "")
+    host = F.regexp_replace(F.lower(F.regexp_extract(url, parts, 2)), r"(?<!:):$", "")
+    for usual, port in (("http", 80), ("https", 443)):
+        host = F.when(scheme == usual, F.regexp_replace(host, rf"(?<!:):{port}$", "")).otherwise(host)
     whole = F.concat(scheme, F.lit("://"), host, F.when(path == "", "/").otherwise(path), F.regexp_extract(url, parts, 4))
     return F.when(scheme == "", url).otherwise(whole)
 

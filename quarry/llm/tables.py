@@ -20,6 +20,20 @@ def fold(doc_id: str, folds: int) -> F.Column:
     return F.crc32(F.col(doc_id).cast("string")) % folds
 
 
+def text_key() -> F.Column:
+    """What tells rows with the same ``doc_id`` apart: a hash of their text."""
+    return F.xxhash64("text").alias("text_key")
+
+
+def hash_sample(df: DataFrame, keys: list[str], size: F.Column | int) -> DataFrame:
+    """Rows of ``df`` chosen by a hash of ``keys``, about ``size`` of those that have a ``total`` of rows.
+
+    Each row is judged by itself, so nothing is sorted or gathered.
+    """
+    share = F.pmod(F.xxhash64(*keys), F.lit(1 << 32)) / float(1 << 32)
+    return df.where(share * F.col("total") < size).drop("total")
+
+
 def map_arrow(df: DataFrame, function: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str,
               rows: int = 256) -> DataFrame:
     """Apply ``function`` to ``df`` in Arrow batches of at most ``rows`` rows, which bounds a task's memory."""

@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm.tables import Remembered, fold, map_arrow, read_corpus, stored
+from quarry.llm.tables import Remembered, fold, map_arrow, read_corpus, stored, text_key
 
 #: What a character other than a letter may stand for, besides nothing.
 DISGUISES = {"0": "o", "1": "il", "2": "z", "3": "e", "4": "a", "5": "s", "6": "g", "7": "t", "8": "b", "9": "g",
@@ -193,12 +193,13 @@ def toxic_stems(labelled: DataFrame, restorer: Restorer) -> dict[str, float]:
 
 
 def score_toxicity(docs: DataFrame, labels: DataFrame, sample: int = 20_000) -> DataFrame:
-    """``doc_id`` and ``score`` (0 to 1, higher: toxic likelier) for every row of ``docs``.
+    """``doc_id``, ``text_key`` and ``score`` (0 to 1, higher: toxic likelier) for every row of ``docs``.
 
     ``labels`` has ``doc_id`` and ``toxic`` (0 or 1; null is ignored, and of
     an id's labels the highest counts). At most ``sample`` labelled documents
     are learned from, the first by a hash of their ids. Null and empty texts
-    have score 0, and without labels all have.
+    have score 0, and without labels all have. ``text_key`` tells rows apart
+    that repeat an id with another text.
     """
     restorer = Restorer(letter_triples(docs))
     chosen = labels.where("toxic IS NOT NULL").groupBy(F.col("doc_id").cast("long").alias("doc_id")).agg(
@@ -218,9 +219,10 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, sample: int = 20_000) ->
         for text in batch.column("text").to_pylist():
             found = {f for w in set(words_of(text or "")) for f in known[w]}
             scores.append(1 - float(np.prod([1 - f[0] for f in found])))
-        return pa.record_batch([batch.column("doc_id"), pa.array(scores, pa.float64())], ["doc_id", "score"])
+        return pa.record_batch([batch.column("doc_id"), batch.column("text_key"), pa.array(scores, pa.float64())],
+                               ["doc_id", "text_key", "score"])
 
-    return map_arrow(texts, score, "doc_id long, score double")
+    return map_arrow(texts.select("doc_id", text_key(), "text"), score, "doc_id long, text_key long, score double")
 
 
 def toxicity_scores(spark: SparkSession, base: str) -> DataFrame:

@@ -52,7 +52,7 @@ def test_disguised_words(spark):
     texts = plain + clean + disguised + innocent
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     labels = spark.createDataFrame([(i, int(i < len(plain))) for i in range(len(plain + clean))], "doc_id long, toxic int")
-    scores = dict(score_toxicity(docs, labels).collect())
+    scores = dict(score_toxicity(docs, labels).select("doc_id", "score").collect())
     found = {text: scores[i] >= 0.5 for i, text in enumerate(texts)}
     assert [t for t in disguised if not found[t]] == []
     assert [t for t in innocent + clean if found[t]] == []
@@ -71,7 +71,7 @@ def test_disguises_at_word_ends_in_gaps_and_between_signs(spark):
     texts = plain + clean + disguised
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     labels = spark.createDataFrame([(i, int(i < len(plain))) for i in range(len(plain + clean))], "doc_id long, toxic int")
-    scores = dict(score_toxicity(docs, labels).collect())
+    scores = dict(score_toxicity(docs, labels).select("doc_id", "score").collect())
     assert [t for i, t in enumerate(texts) if t in disguised and scores[i] < 0.5] == []
     assert [t for i, t in enumerate(texts) if t in clean and scores[i] >= 0.5] == []
 

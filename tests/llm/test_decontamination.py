@@ -50,3 +50,14 @@ def test_new_names_that_begin_sentences(spark):
                                  "doc_id long, text string")
     items = spark.createDataFrame([(1, item)], "item_id long, text string")
     assert sorted(map(tuple, benchmark_leaks(docs, items).collect())) == [(1, 1, 1.0, True), (2, 1, 1.0, False)]
+
+
+def test_repeated_short_and_nameless_items(spark):
+    # made up for the test
+    other = "A ship with 30 sailors left the harbour at dawn and came back after nine days with 4 tons of salted fish."
+    third = "When all lamps in the long corridor are lit the guard walks slowly from the gate to the tower and counts them."
+    docs = spark.createDataFrame([(1, ITEM), (2, f"x {third} y"), (3, "The end is near. The dog ran."), (4, "So it was.\nThe\nNothing else"), (5, f"{other}")],
+                                 "doc_id long, text string")
+    items = spark.createDataFrame([(1, ITEM), (1, other), (1, third), (2, "The"), (None, third)], "item_id long, text string")
+    found = {(r.doc_id, r.item_id) for r in benchmark_leaks(docs, items).collect()}
+    assert found == {(1, 1), (2, 1), (5, 1), (2, None), (4, 2)}

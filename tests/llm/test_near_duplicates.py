@@ -60,3 +60,13 @@ def test_documents(spark):
     docs = read_corpus(spark, os.path.join(os.environ["TEST_DATA_DIR"], "odd"), "documents")
     rows = [tuple(r) for r in docs.where("doc_id IS NOT NULL").select("doc_id", "text").collect()]
     assert found_groups(near_duplicates(docs.where("doc_id IS NOT NULL"), words=4)) == slow_groups(rows, 4)
+
+
+def test_rows_without_an_id_are_linked(spark):
+    text = " ".join(f"w{i}" for i in range(40))
+    docs = spark.createDataFrame([(None, text), (4, text + " end"), (None, "a b c"), (None, None), (6, "b"), (2, "b"), (6, text + " and")],
+                                 "doc_id long, text string")
+    rows = near_duplicates(docs, words=4).collect()
+    assert sorted(repr((r.doc_id, r.component_id, r.kept, r.chosen)) for r in rows) == sorted(map(repr, [
+        (None, 4, False, False), (4, 4, True, True), (None, None, True, True), (None, None, True, True), (6, 2, False, False), (2, 2, True, True),
+        (6, 4, False, False)]))

@@ -3,7 +3,7 @@
 import datetime as dt
 import random
 
-from quarry.llm.revisits import resolve_revisits
+from quarry.llm.revisits import canonical_url, resolve_revisits
 
 
 def test_equals_searching_all_records(spark):
@@ -35,3 +35,10 @@ def test_equals_searching_all_records(spark):
             else:
                 assert found[i].headers is None and found[i].body is None
     assert resolve_revisits(records.limit(0)).count() == 0
+
+
+def test_usual_ports_belong_to_their_scheme(spark):
+    urls = ["http://a.org:80/x", "http://a.org:443/x", "https://a.org:443/x", "https://a.org:80/x", "http://[::80]/x", "HTTP://A.org:"]
+    df = spark.createDataFrame([(u,) for u in urls], "url string")
+    assert [r[0] for r in df.select(canonical_url(df.url)).collect()] == [
+        "http://a.org/x", "http://a.org:443/x", "https://a.org/x", "https://a.org:80/x", "http://[::80]/x", "http://a.org/"]
