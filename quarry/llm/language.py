@@ -53,7 +53,8 @@ def language_samples(docs: DataFrame, texts: int = 400, size: int = 100_000) ->
     """
     known = docs.where("lang IS NOT NULL AND text IS NOT NULL")
     totals = known.groupBy("lang").agg(F.count("*").alias("total"))
-    chosen = hash_sample(known.select("doc_id", "lang", "text").join(totals, "lang"), ["doc_id", "lang"], texts)
+    # there are as many totals as dictionaries, which every task holds anyway
+    chosen = hash_sample(known.select("doc_id", "lang", "text").join(F.broadcast(totals), "lang"), ["doc_id", "lang"], texts)
     place = F.pmod(F.xxhash64("lang", "doc_id"), F.greatest(F.length("text") - PIECE + 1, F.lit(1))) + 1
     rows = chosen.select("lang", "doc_id", F.substr("text", place.cast("int"), F.lit(PIECE)).alias("piece")).collect()
     halves: tuple[dict[str, list[bytes]], ...] = ({}, {})
