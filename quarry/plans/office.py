@@ -60,7 +60,9 @@ def equipment_decisions(spark: SparkSession, base: str) -> DataFrame:
         F.col("action").alias("kind"), F.col("requestId").alias("request_id"), "quantity", "ts", "part", "off",
         F.when(F.col("action") == "allocate", F.col("requestId")).otherwise(F.col("allocationRequestId")).alias("ref_id"),
         F.col("itemId").alias("item_id"), F.col("userId").alias("user_id"), F.col("returnCondition").alias("condition"))
-    together = Window.partitionBy("ref_id")
+    # a return that names no allocation is never valid; requests without an id are each by themselves
+    events = events.where(allocates | F.col("ref_id").isNotNull())
+    together = Window.partitionBy("ref_id", F.when(F.col("ref_id").isNull(), F.col("off")))
     events = events.withColumns({c: F.when(allocates, F.col(c)).otherwise(F.max(F.when(allocates, F.col(c))).over(together))
                                  for c in ("item_id", "user_id")})
     events = events.where(allocates | F.col("item_id").isNotNull())

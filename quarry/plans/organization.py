@@ -4,7 +4,7 @@ reports."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.functions.text import trim_space
@@ -13,6 +13,7 @@ from quarry.operators.cleaning import filter_compare, filter_in
 from quarry.operators.hierarchy import subtrees, tree_paths
 from quarry.operators.joins import flag_reference, join_nested
 from quarry.operators.ordering import number_rows
+from quarry.session import use_utc
 from quarry.sources.messages import payload_text, read_topics
 from quarry.tables import read_table
 
@@ -91,6 +92,31 @@ def user_change_apply(spark: SparkSession, base: str) -> DataFrame:
     return apply_changes(read_table(spark, base, "users"), user_changes(spark, base))
 
 
+def versions(table: DataFrame, changes: DataFrame) -> DataFrame:
+    """Every version of each user in ``table`` with the time it was in force.
+
+    An update begins the next version and a delete ends the last one; what
+    comes after a delete does nothing.
+    """
+    payload = {"name": "name", "role": "role", "department_id": "departmentId", "is_active": "isActive"}
+    first = table.select("id", F.lit("update").alias("op"), *payload, F.lit(None).cast("timestamp").alias("ts"),
+                         F.lit(None).cast("int").alias("part"), F.lit(None).cast("bigint").alias("off"))
+    later = changes.join(table.select("id"), "id", "left_semi").select(
+        "id", "op", *(F.col(old).alias(new) for new, old in payload.items()), "ts", "part", "off")
+    in_order = Window.partitionBy("id").orderBy(F.asc_nulls_first("ts"), F.asc_nulls_first("part"), F.asc_nulls_first("off"))
+    before = F.count_if(F.col("op") == "delete").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    steps = first.unionByName(later).withColumns({
+        "deleted": F.coalesce(before, F.lit(0)) > 0, "version": F.row_number().over(in_order) - 1, "valid_to": F.lead("ts").over(in_order)})
+    return steps.where("NOT deleted AND op = 'update'").select(
+        "id", "version", *payload, F.col("ts").alias("valid_from"), "valid_to")
+
+
+def user_history(spark: SparkSession, base: str) -> DataFrame:
+    """Every version of every user, to judge past events by the role and department held then."""
+    use_utc(spark)
+    return versions(read_table(spark, base, "users"), user_changes(spark, base))
+
+
 def user_append_ids(spark: SparkSession, base: str) -> DataFrame:
     """New accounts for users that updates mention but the table lacks.
 
@@ -214,3 +240,18 @@ FROM users WHERE salary IS NOT NULL GROUP BY department_id
 HIGH_EARNERS_IN_CITIES_SQL = """
 SELECT id, name, city, salary FROM users WHERE salary > 100000 AND city IN ('Norvale', 'Amberton')
 """
+
+USER_HISTORY_SQL = """
+WITH msgs AS (SELECT DISTINCT topic, "partition", "offset", "timestamp", value FROM topic_messages WHERE topic = 'user-changes'),
+c AS (SELECT CAST(json_extract(v, '$.id') AS BIGINT) AS id, json_extract_string(v, '$.op') AS op, json_extract_string(v, '$.name') AS name,
+             json_extract_string(v, '$.role') AS role, CAST(json_extract(v, '$.departmentId') AS BIGINT) AS department_id,
+             CAST(json_extract(v, '$.isActive') AS BOOLEAN) AS is_active, ts, part, off
+      FROM (SELECT decode(value) AS v, "timestamp" AS ts, "partition" AS part, "offset" AS off FROM msgs)),
+steps AS (SELECT id, 'update' AS op, name, role, department_id, is_active, NULL AS ts, NULL AS part, NULL AS off FROM users
+          UNION ALL SELECT * FROM c WHERE op IN ('update', 'delete') AND id IN (SELECT id FROM users)),
+numbered AS (SELECT *, row_number() OVER w - 1 AS version, lead(ts) OVER w AS valid_to FROM steps
+             WINDOW w AS (PARTITION BY id ORDER BY ts NULLS FIRST, part NULLS FIRST, off NULLS FIRST)),
+ended AS (SELECT id, min(version) AS last FROM numbered WHERE op = 'delete' GROUP BY id)
+SELECT n.id, CAST(n.version AS INTEGER) AS version, n.name, n.role, n.department_id, n.is_active, n.ts AS valid_from, n.valid_to
+FROM numbered n LEFT JOIN ended e USING (id) WHERE n.op = 'update' AND (e.last IS NULL OR n.version < e.last)
+"""

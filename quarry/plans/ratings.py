@@ -140,6 +140,31 @@ def ratings_by_year_layout(spark: SparkSession, base: str) -> DataFrame:
     return spark.read.schema(RATINGS_YEAR_SCHEMA).parquet(out).select("userId", "movieId", "rating", "year")
 
 
+def movie_catalogue_job(spark: SparkSession, base: str) -> DataFrame:
+    """Clean and store the catalogue and the ratings, and report each movie with its genres and mean rating.
+
+    Below one folder are stored: how many repeated catalogue rows were removed
+    (``removed``), the catalogue with repaired titles (``catalogue``), and the
+    ratings by year (``ratings``). The report reads the stored tables, with one
+    row for each movie on every side before they are joined.
+    """
+    use_utc(spark)
+    out, movies = work_dir(spark, "movie_catalogue"), read_table(spark, base, "movies")
+    agg_dedup_audit(movies).write.mode("overwrite").json(f"{out}/removed")
+    repair_titles(movies.distinct(), read_table(spark, base, "movie_metadata")).write.mode("overwrite").parquet(f"{out}/catalogue")
+    ratings = read_table(spark, base, "ratings").withColumn("year", year_of(F.col("timestamp"))).drop("timestamp")
+    write_partitioned(ratings, f"{out}/ratings", ["year"])
+
+    catalogue = spark.read.schema(SCHEMAS["movies"]).parquet(f"{out}/catalogue")
+    genres = movie_genres(catalogue).groupBy("movieId").agg(F.sort_array(F.collect_set("genre")).alias("genres"))
+    rated = spark.read.schema(RATINGS_YEAR_SCHEMA).parquet(f"{out}/ratings").where(F.col("rating").isNotNull()).groupBy("movieId").agg(
+        F.count("*").alias("rating_count"), F.avg("rating").alias("avg_rating"))
+    titles = catalogue.groupBy("movieId").agg(F.min("title").alias("title"))
+    return titles.join(genres, "movieId", "left").join(rated, "movieId", "left").select(
+        "movieId", "title", F.coalesce("genres", F.array().cast("array<string>")).alias("genres"),
+        F.coalesce("rating_count", F.lit(0)).alias("rating_count"), "avg_rating")
+
+
 # ---------------------------------------------------------------- the same results in SQL (DuckDB dialect), checked by the tests
 
 _TAGS_SQL = """tags AS (
@@ -201,3 +226,12 @@ RATINGS_BY_YEAR_LAYOUT_SQL = """
 SELECT userId, movieId, rating, CAST(year(try_strptime(timestamp, '%Y-%m-%d %H:%M:%S')) AS INTEGER) AS year
 FROM ratings
 """
+
+MOVIE_CATALOGUE_JOB_SQL = f"""
+WITH {_TAGS_SQL},
+titles AS (SELECT movieId, MIN(title) AS title FROM ({MOVIE_TITLE_REPAIR_SQL}) GROUP BY movieId),
+g AS (SELECT movieId, list(genre ORDER BY genre) AS genres FROM tags GROUP BY movieId),
+r AS (SELECT movieId, COUNT(*) AS rating_count, AVG(rating) AS avg_rating FROM ratings WHERE rating IS NOT NULL GROUP BY movieId)
+SELECT movieId, title, COALESCE(g.genres, []) AS genres, COALESCE(r.rating_count, 0) AS rating_count, r.avg_rating
+FROM titles LEFT JOIN g USING (movieId) LEFT JOIN r USING (movieId)
+"""

@@ -23,7 +23,7 @@ from quarry.operators.aggregates import MONEY
 from quarry.operators.cleaning import fill_nulls
 from quarry.operators.layout import cached
 from quarry.plans.sales import (
-    TOTALS_KEYS, department_totals, enrich_sales, holiday_report, sales_totals, store_report, valid_features, valid_stores,
+    ENRICHED_SCHEMA, TOTALS_KEYS, department_totals, enrich_sales, holiday_report, sales_totals, store_report, valid_features, valid_stores,
 )
 from quarry.session import use_utc, work_dir
 from quarry.sources.files import path_exists
@@ -118,6 +118,30 @@ def sales_stream_batch_updates(spark: SparkSession, base: str) -> DataFrame:
     return spark.read.schema(UPDATES_SCHEMA).parquet(f"{out}/updates")
 
 
+def read_enriched(spark: SparkSession, out: str) -> DataFrame:
+    """The enriched rows of all batches so far."""
+    if not path_exists(spark, f"{out}/enriched"):
+        return spark.createDataFrame([], ENRICHED_SCHEMA)
+    return spark.read.schema(ENRICHED_SCHEMA).parquet(f"{out}/enriched").drop("batch_id")
+
+
+def sales_enriched_history(spark: SparkSession, base: str) -> DataFrame:
+    """Every enriched sale that the stream appended, batch by batch."""
+    out = work_dir(spark, "sales_stream")
+    run_sales_stream(spark, base, out)
+    return read_enriched(spark, out)
+
+
+SALES_ENRICHED_HISTORY_SQL = """
+WITH v AS (SELECT Store, Dept, Date, COALESCE(Weekly_Sales, 0) AS Weekly_Sales, COALESCE(IsHoliday, false) AS IsHoliday FROM weekly_sales
+           WHERE Store IS NOT NULL AND Dept IS NOT NULL AND Date IS NOT NULL AND COALESCE(Weekly_Sales, 0) >= 0),
+f AS (SELECT DISTINCT * FROM store_features WHERE Store IS NOT NULL AND Date IS NOT NULL),
+s AS (SELECT * FROM stores WHERE Store IS NOT NULL AND Type IS NOT NULL AND Size IS NOT NULL)
+SELECT v.*, f.Temperature, f.Fuel_Price, f.MarkDown1, f.MarkDown2, f.MarkDown3, f.MarkDown4, f.MarkDown5, f.CPI, f.Unemployment,
+       s.Type, s.Size
+FROM v LEFT JOIN f ON v.Store = f.Store AND v.Date = f.Date AND v.IsHoliday = f.IsHoliday LEFT JOIN s ON v.Store = s.Store
+"""
+
 SALES_STREAM_REFRESH_SQL = """
 WITH v AS (SELECT Store, Dept, CAST(COALESCE(Weekly_Sales, 0) AS DECIMAL(18,2)) AS ws FROM weekly_sales
            WHERE Store IS NOT NULL AND Dept IS NOT NULL AND Date IS NOT NULL AND COALESCE(Weekly_Sales, 0) >= 0)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from quarry.plans import messaging, purchase_streams, sales, sales_stream, sensors
 from quarry.sources.messages import replay_topics
 from quarry.streaming import sensors as sensor_stream
-from tests.helpers import assert_same_rows, data_dir, spark_rows
+from tests.helpers import assert_same_rows, data_dir, duckdb_rows, spark_rows
 
 
 def split_table(src_base, dst_base, name, parts, keep=None):
@@ -74,6 +74,8 @@ def test_sales_stream_any_split_equals_batch(spark, scratch):
     sales_stream.run_sales_stream(spark, inp, out, max_files_per_trigger=1)
     split_table(src, inp, "weekly_sales", 4)
     sales_stream.run_sales_stream(spark, inp, out, max_files_per_trigger=2)
+    _, history = duckdb_rows(src, sales_stream.SALES_ENRICHED_HISTORY_SQL)
+    assert_same_rows(spark_rows(sales_stream.read_enriched(spark, out)), history)
     got = sales_stream.read_department_report(spark, out)
     raw = spark.read.parquet(os.path.join(src, "weekly_sales.parquet"))
     want = sales.department_totals(sales.sales_totals(sales_stream.prepare(raw)))
