@@ -199,6 +199,32 @@ def completed_orders_export(spark: SparkSession, base: str, status: str = "F") -
     return spark.read.schema(SCHEMAS["orders"]).parquet(out)
 
 
+def bought_together(purchases: DataFrame, min_common: int = 5) -> DataFrame:
+    """Pairs of products that at least ``min_common`` customers have both bought, with their lift over chance.
+
+    Only products with that many buyers can be in such a pair, so all others
+    leave before products are paired within each customer. Spark splits the
+    rows of very active customers over several tasks.
+    """
+    bought = purchases.where(F.col("customer_id").isNotNull()).select("customer_id", "product_id").distinct()
+    buyers = bought.groupBy("product_id").agg(F.count("*").alias("buyers")).where(F.col("buyers") >= min_common)
+    known = bought.join(buyers, "product_id")
+
+    def side(name: str) -> DataFrame:
+        return known.select("customer_id", F.col("product_id").alias(f"product_{name}"), F.col("buyers").alias(f"buyers_{name}"))
+
+    pairs = side("a").join(side("b"), "customer_id").where("product_a < product_b").groupBy(
+        "product_a", "product_b", "buyers_a", "buyers_b").agg(F.count("*").alias("common_buyers")).where(F.col("common_buyers") >= min_common)
+    customers = bought.select(F.count_distinct("customer_id")).scalar()
+    chance = F.col("buyers_a").cast("double") * F.col("buyers_b")
+    return pairs.withColumn("lift", F.col("common_buyers").cast("double") * customers / chance)
+
+
+def products_bought_together(spark: SparkSession, base: str) -> DataFrame:
+    """Pairs of products with at least five common buyers, for offers and shelf planning."""
+    return bought_together(read_table(spark, base, "transactions"))
+
+
 # ---------------------------------------------------------------- the same results in SQL (DuckDB dialect), checked by the tests
 
 _COUNTS_SQL = """counts AS (
@@ -276,3 +302,12 @@ COMPLETED_ORDERS_EXPORT_SQL = """
 SELECT o_orderkey, o_custkey, o_orderstatus, o_totalprice, o_orderdate, o_orderpriority
 FROM orders WHERE o_orderstatus = 'F'
 """
+
+PRODUCTS_BOUGHT_TOGETHER_SQL = """
+WITH b AS (SELECT DISTINCT customer_id AS c, product_id AS p FROM transactions WHERE customer_id IS NOT NULL),
+n AS (SELECT p, COUNT(*) AS buyers FROM b GROUP BY p)
+SELECT x.p AS product_a, y.p AS product_b, any_value(nx.buyers) AS buyers_a, any_value(ny.buyers) AS buyers_b, COUNT(*) AS common_buyers,
+       CAST(COUNT(*) AS DOUBLE) * (SELECT COUNT(DISTINCT c) FROM b) / (CAST(any_value(nx.buyers) AS DOUBLE) * any_value(ny.buyers)) AS lift
+FROM b x JOIN b y ON x.c = y.c AND x.p < y.p JOIN n nx ON nx.p = x.p JOIN n ny ON ny.p = y.p
+GROUP BY x.p, y.p HAVING COUNT(*) >= 5
+"""
