@@ -8,12 +8,16 @@ exact decimal in cents, so totals do not depend on the order of addition.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+from operator import add, and_
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.operators.aggregates import MONEY, agg_holiday_comparison, agg_measure_totals, ratio
 from quarry.operators.forecast import seasonal_forecast
 from quarry.operators.layout import cached
+from quarry.operators.regression import grouped_effects
 from quarry.operators.windows import lag_trend
 from quarry.session import work_dir
 from quarry.sources.files import copy_as_csv, write_partitioned
@@ -145,6 +149,31 @@ def weekly_sales_forecast(spark: SparkSession, base: str, start: str = "2023-10-
                              "Actual_Sales").withColumnRenamed("forecast", "Forecast_Sales")
 
 
+def sales_with_drivers(enriched: DataFrame) -> DataFrame:
+    """Enriched sales with finite numbers in all they need, beside what may drive them.
+
+    A markdown that is missing or not a finite number counts as 0.
+    """
+    def finite(name: str) -> Column:
+        return F.abs(F.col(name)) < float("inf")  # NaN is the largest value
+
+    markdowns = [F.when(finite(f"MarkDown{i}"), F.col(f"MarkDown{i}")).otherwise(0.0) for i in range(1, 6)]
+    needed = ["Weekly_Sales", "Temperature", "Fuel_Price", "CPI", "Unemployment"]
+    return enriched.where(reduce(and_, map(finite, needed))).select(
+        "Store", "Dept", "Weekly_Sales", F.col("IsHoliday").cast("double").alias("holiday"),
+        reduce(add, markdowns).alias("markdown"), *(F.col(c).alias(c.lower()) for c in needed[1:]))
+
+
+def sales_drivers(spark: SparkSession, base: str) -> DataFrame:
+    """How much holidays, markdowns, weather, prices and unemployment move the weekly sales of each store.
+
+    Departments sell at levels of their own; the effects are what is added to them."""
+    features = valid_features(read_table(spark, base, "store_features"))
+    enriched = enrich_sales(_valid(spark, base), features, valid_stores(read_table(spark, base, "stores")))
+    drivers = ["holiday", "markdown", "temperature", "fuel_price", "cpi", "unemployment"]
+    return grouped_effects(sales_with_drivers(enriched), "Store", "Dept", drivers, "Weekly_Sales").withColumnRenamed("n", "sale_count")
+
+
 def holiday_sales_comparison(spark: SparkSession, base: str) -> DataFrame:
     """Holiday vs. other sales per store and department, stored as JSON lines
     (a side without sales is omitted from its object) and read back."""
@@ -377,3 +406,14 @@ ORDER BY Store ASC NULLS FIRST, Dept ASC NULLS FIRST, Date ASC NULLS FIRST, Week
 """
 
 SALES_RAW_COPY_SQL = "SELECT Store, Dept, Date, Weekly_Sales, IsHoliday FROM weekly_sales"
+
+# the sales and drivers from which the effects are estimated
+SALES_WITH_DRIVERS_SQL = f"""
+WITH {_VALID_SQL},
+f AS (SELECT DISTINCT * FROM store_features WHERE Store IS NOT NULL AND Date IS NOT NULL)
+SELECT v.Store, v.Dept, CAST(v.IsHoliday AS DOUBLE) AS holiday,
+       {" + ".join(f"CASE WHEN isfinite(MarkDown{i}) THEN MarkDown{i} ELSE 0 END" for i in range(1, 6))} AS markdown,
+       Temperature, Fuel_Price, CPI, Unemployment, Weekly_Sales
+FROM valid v JOIN f ON v.Store = f.Store AND v.Date = f.Date AND v.IsHoliday = f.IsHoliday
+WHERE isfinite(Weekly_Sales) AND isfinite(Temperature) AND isfinite(Fuel_Price) AND isfinite(CPI) AND isfinite(Unemployment)
+"""

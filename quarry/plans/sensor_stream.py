@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from quarry.session import use_utc, work_dir
 from quarry.sources.messages import replay_topics
+from quarry.streaming import percentiles
 from quarry.streaming import sensors as stream
 
 
@@ -45,3 +46,11 @@ def sensor_archive_latest_hour(spark: SparkSession, base: str) -> DataFrame:
     out = run(spark, base, ("archive",))
     newest = stream.newest_archived_hour(spark, out)
     return newest.select(F.translate("hour", "-", "/").alias("hour"), "partition", "offset", "sensorId", "value")
+
+
+def sensor_percentiles(spark: SparkSession, base: str) -> DataFrame:
+    """Median, 95th and 99th percentile of each sensor's measures after the whole stream."""
+    use_utc(spark)
+    out = work_dir(spark, "sensor_percentiles")
+    percentiles.run_percentile_stream(replay_topics(spark, base, "sensor_messages"), out, f"{out}/_checkpoint")
+    return percentiles.read_percentiles(spark, out)

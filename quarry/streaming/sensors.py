@@ -24,7 +24,7 @@ from quarry.plans import sensors as S
 from quarry.sources.files import scan_latest_partition
 from quarry.sources.messages import distinct_message_stream
 from quarry.streaming.runner import run_until_idle
-from quarry.streaming.versions import RunVersions, latest_version, read_version, write_version
+from quarry.streaming.versions import RunVersions, latest_version, merge_version, read_version, write_version
 
 STATE_SCHEMA = (
     "sensorId string, sumTemperature double, sumHumidity double, minTemperature float, maxTemperature float, "
@@ -68,14 +68,7 @@ def process_batch(batch: DataFrame, batch_id: int, out: str, outputs=ALL_OUTPUTS
                 .partitionBy("hour", "batch_id").parquet(f"{out}/archive")
 
         if "summary" in outputs:
-            batch_state = S.summary_state(valid)
-            prev = latest_version(spark, f"{out}/state", before=batch_id)
-            if prev is not None:
-                state = S.merge_states(read_version(spark, f"{out}/state", prev, STATE_SCHEMA), batch_state)
-            else:
-                state = batch_state
-            write_version(state, f"{out}/state", batch_id)
-            stored = read_version(spark, f"{out}/state", batch_id, STATE_SCHEMA)
+            stored = merge_version(S.summary_state(valid), f"{out}/state", batch_id, STATE_SCHEMA, S.merge_states)
             published = S.publish(stored)
             write_version(published, f"{out}/summary", batch_id)
             write_version(published, f"{out}/summary_json", batch_id, fmt="json")

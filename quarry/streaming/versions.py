@@ -8,6 +8,8 @@ it with the same content, so replays change nothing.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from quarry.sources.files import list_folders, path_exists
@@ -45,6 +47,17 @@ def write_version(df: DataFrame, base: str, version: int, fmt: str = "parquet")
     df.write.mode("overwrite").format(fmt).save(f"{base}/version={version}")
 
 
+def merge_version(new: DataFrame, base: str, version: int, schema: str,
+                  merge: Callable[[DataFrame, DataFrame], DataFrame]) -> DataFrame:
+    """Store ``new`` merged with the newest version below ``version``; returns what was stored."""
+    spark = new.sparkSession
+    previous = latest_version(spark, base, before=version)
+    if previous is not None:
+        new = merge(read_version(spark, base, previous, schema), new)
+    write_version(new, base, version)
+    return read_version(spark, base, version, schema)
+
+
 def remove_version(spark: SparkSession, base: str, version: int) -> None:
     """Delete one version folder (only for versions the caller wrote itself)."""
     jvm = spark.sparkContext._jvm

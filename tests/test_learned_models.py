@@ -1,16 +1,19 @@
-"""Forecasts and recommendations on made-up series and ratings with a known structure, and on the tables."""
+"""Forecasts, recommendations and regressions on made-up series, ratings and rows with a known structure, and on the tables."""
 
 import datetime as dt
 import math
 import random
 
+import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from quarry.operators.factors import RatingModel
 from quarry.operators.forecast import seasonal_forecast
+from quarry.operators.regression import grouped_effects
 from quarry.plans import recommendations, sales
 from quarry.tables import read_table
-from tests.helpers import data_dir
+from tests.helpers import data_dir, duckdb_rows
 
 
 def test_forecast_finds_season_and_level(spark):
@@ -90,3 +93,53 @@ def test_recommendations_of_the_tables(spark, scratch):
     best = spark.read.parquet(f"{scratch}/best")
     assert best.join(ratings, ["userId", "movieId"]).isEmpty()
     assert best.select("userId").distinct().count() == past.select("userId").distinct().count()
+
+
+def best_share(rows):
+    """Explained share by plain least squares with one column for each base."""
+    bases = sorted({r[0] for r in rows})
+    drivers = np.array([r[1:-1] for r in rows], float)
+    dummies = np.array([[r[0] == b for b in bases] for r in rows], float)
+    target = np.array([r[-1] for r in rows], float)
+    scale = np.abs(drivers).max(axis=0) + 1e-9
+    both = np.hstack([dummies, drivers / scale])
+    left = target - both @ np.linalg.lstsq(both, target, rcond=None)[0]
+    level = target - dummies @ np.linalg.lstsq(dummies, target, rcond=None)[0]
+    return 1 - (left @ left) / (level @ level) if level @ level > 1e-9 else 0.0
+
+
+def test_effects_are_found_beside_base_amounts(spark):
+    # made-up rows: group 1 follows known effects, in group 2 a driver repeats another, group 3 never changes
+    rng = random.Random(4)
+    rows = []
+    for n in range(400):
+        base, x, y = n % 5, rng.random(), rng.random() * 1000 + 1e6
+        rows += [(1, base, x, y, 100.0 * base + 7 * x - 0.5 * y), (2, base, x, 3 * x, 4 * x + rng.random())]
+    rows += [(3, 0, 1.0, 2.0, 5.0)] * 3 + [(4, 0, 1.0, 2.0, 5.0)]
+    found = {r.g: r for r in grouped_effects(
+        spark.createDataFrame(rows, "g int, base int, x double, y double, amount double"), "g", "base", ["x", "y"], "amount").collect()}
+    assert abs(found[1].x_effect - 7) < 1e-3 and abs(found[1].y_effect + 0.5) < 1e-6 and found[1].explained_share > 0.999999
+    assert abs(found[2].explained_share - best_share([r[1:] for r in rows if r[0] == 2])) < 1e-6
+    assert tuple(found[3]) == (3, 3, 0.0, 0.0, 0.0) and tuple(found[4]) == (4, 1, 0.0, 0.0, 0.0)
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_sales_drivers_explain_as_much_as_plain_least_squares(spark, scale):
+    base = data_dir(scale)
+    names = ["holiday", "markdown", "temperature", "fuel_price", "cpi", "unemployment"]
+    _, rows = duckdb_rows(base, sales.SALES_WITH_DRIVERS_SQL)
+    stores = {}
+    for store, *row in rows:
+        stores.setdefault(store, []).append(row)
+    found = {r.Store: r for r in sales.sales_drivers(spark, base).collect()}
+    assert found.keys() == stores.keys()
+    for store, row in found.items():
+        assert row.sale_count == len(stores[store])
+        assert row.explained_share >= 0.999 * best_share(stores[store]) - 1e-9
+        # the share is that of the effects given
+        levels = {}
+        for dept, *drivers, amount in stores[store]:
+            rest = amount - sum(row[f"{n}_effect"] * d for n, d in zip(names, drivers))
+            levels.setdefault(dept, []).append((amount, rest))
+        spread = [sum(np.var([pair[i] for pair in level]) * len(level) for level in levels.values()) for i in (0, 1)]
+        assert abs(row.explained_share - (1 - spread[1] / spread[0] if spread[0] else 0)) < 1e-6

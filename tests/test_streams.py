@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from quarry.plans import messaging, purchase_streams, sales, sales_stream, sensors
 from quarry.sources.messages import replay_topics
+from quarry.streaming import percentiles
 from quarry.streaming import sensors as sensor_stream
 from tests.helpers import assert_same_rows, data_dir, duckdb_rows, spark_rows
 
@@ -252,3 +253,49 @@ def test_an_empty_topic_has_no_readings(spark, scratch):
 
     read_table(spark, data_dir("sf0.001"), "sensor_messages").limit(0).write.parquet(f"{scratch}/sensor_messages.parquet")
     assert sensors.sensor_decode_validate(spark, scratch).collect() == []
+
+
+def test_percentiles_are_near_for_any_split_and_replay(spark, scratch):
+    src = data_dir("sf0.01")
+    inp, out = os.path.join(scratch, "in"), os.path.join(scratch, "out")
+    measures = {}
+    for r in sensors.valid_readings(sensors.readings(spark, src)).select("sensorId", *sensors.MEASURES).collect():
+        for name in sensors.MEASURES:
+            measures.setdefault((r.sensorId, name), []).append(r[name])
+
+    def check(found):
+        assert {(r.sensorId, m) for r in found for m in sensors.MEASURES} == measures.keys()
+        for r in found:
+            for name in sensors.MEASURES:
+                values = measures[r.sensorId, name]
+                n, slack = len(values), max(1, len(values) / 100)
+                assert r.reading_count == n
+                for p in percentiles.PERCENTILES:
+                    value = r[f"{name}_p{p}"]
+                    assert min(values) <= value <= max(values)
+                    assert sum(v <= value for v in values) >= n * p / 100 - slack
+                    assert sum(v >= value for v in values) >= n * (100 - p) / 100 - slack
+
+    def run():
+        percentiles.run_percentile_stream(replay_topics(spark, inp, "sensor_messages", 1), out, f"{out}/_checkpoint")
+
+    split_table(src, inp, "sensor_messages", 3, keep=2)
+    run()
+    split_table(src, inp, "sensor_messages", 3)
+    run()  # restart from the checkpoint with one more file
+    check(percentiles.read_percentiles(spark, out).collect())
+
+    # the last batch again, as after a loss before its commit
+    commits = os.path.join(out, "_checkpoint", "commits")
+    last = max(int(name) for name in os.listdir(commits) if name.isdigit())
+    for name in (f"{last}", f".{last}.crc"):
+        os.remove(os.path.join(commits, name))
+    run()
+    check(percentiles.read_percentiles(spark, out).collect())
+
+
+def test_a_sensor_takes_no_more_room_with_more_readings(spark):
+    valid = spark.range(400_000).selectExpr(
+        "if(id < 20000, 'few', 'many') AS sensorId", "cast(rand(1) AS float) AS temperature", "cast(1 AS float) AS humidity")
+    size = {r.sensorId: len(r.temperature) for r in percentiles.sketch_state(valid).collect()}
+    assert size["many"] < 1.2 * size["few"]
