@@ -13,7 +13,7 @@ can lie in any store it reaches, and a lost task writes its file again.
 from __future__ import annotations
 
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -117,6 +117,16 @@ class WaveletMatrix:
             place = low
         return place
 
+    def places(self, value: int) -> np.ndarray:
+        """Places of all occurrences in ascending order; like ``select``, for all of them at once."""
+        start, end = self.span(value, 0, self.size)
+        places = np.arange(start, end)
+        for level in reversed(range(len(self.planes) if end > start else 0)):
+            is_set = value >> (len(self.planes) - 1 - level) & 1
+            bits = np.unpackbits(self.planes[level], count=self.size)
+            places = np.flatnonzero(bits == is_set)[places - self.zeros[level] * is_set]
+        return places
+
 
 def write_tokens(docs: DataFrame, path: str, tokenizer: str | None = None, end_id: int = 1,
                  segment_ids: int = 1 << 18) -> None:
@@ -160,17 +170,72 @@ def write_tokens(docs: DataFrame, path: str, tokenizer: str | None = None, end_i
      .mapInArrow(segments, SEGMENT).write.parquet(path))
 
 
+def stored_segments(spark: SparkSession, path: str, *columns: str) -> DataFrame:
+    """The segments below ``path``: ``first`` (ids before them in the whole store) and some of their columns."""
+    stored = spark.read.schema(SEGMENT).parquet(path)
+    # one row for each file
+    starts = stored.groupBy("file").agg(F.sum("n_ids").alias("size")).select(
+        "file", (F.sum("size").over(Window.orderBy("file")) - F.col("size")).alias("before"))
+    return stored.join(F.broadcast(starts), "file").select((F.col("before") + F.col("first")).alias("first"), *columns)
+
+
+def stored_matrix(segment: dict) -> WaveletMatrix:
+    return WaveletMatrix(segment["n_ids"], segment["zeros"], segment["planes"], segment["counts"])
+
+
+def tokens_at(spark: SparkSession, path: str, places: Sequence[int]) -> DataFrame:
+    """``place`` and ``token`` for places in the whole store, counted from 0; those outside it have no row.
+
+    Only segments that hold such a place are searched."""
+    wanted = np.unique(np.array(places, np.int64))
+    inside = stored_segments(spark, path, "n_ids", "zeros", "planes", "counts").where(F.exists(
+        F.lit(wanted), lambda place: (place >= F.col("first")) & (place < F.col("first") + F.col("n_ids"))))
+
+    def look_up(batch: pa.RecordBatch) -> pa.RecordBatch:
+        segment = batch.to_pylist()[0]
+        matrix, first = stored_matrix(segment), segment["first"]
+        here = wanted[np.searchsorted(wanted, first):np.searchsorted(wanted, first + matrix.size)]
+        return pa.record_batch({"place": here, "token": pa.array([matrix[int(p - first)] for p in here], pa.int64())})
+
+    return map_arrow(inside, look_up, "place long, token long", rows=1)
+
+
+def count_tokens(spark: SparkSession, path: str, tokens: Sequence[int]) -> DataFrame:
+    """``token`` and ``occurrences`` in the whole store, 0 included, unless the store is empty.
+
+    Counted from the bits alone, without reading any sequence back."""
+    wanted = sorted(set(tokens))
+
+    def count(batch: pa.RecordBatch) -> pa.RecordBatch:
+        matrix = stored_matrix(batch.to_pylist()[0])
+        return pa.record_batch({"token": pa.array(wanted, pa.int64()),
+                                "occurrences": pa.array([matrix.count(t) for t in wanted], pa.int64())})
+
+    counts = map_arrow(stored_segments(spark, path, "n_ids", "zeros", "planes", "counts"), count,
+                       "token long, occurrences long", rows=1)
+    return counts.groupBy("token").agg(F.sum("occurrences").alias("occurrences"))
+
+
+def find_token(spark: SparkSession, path: str, token: int) -> DataFrame:
+    """Every occurrence of ``token``: ``doc_id``, ``position`` in the document and ``place`` in the whole store."""
+    def find(batch: pa.RecordBatch) -> pa.RecordBatch:
+        segment = batch.to_pylist()[0]
+        places, ends = stored_matrix(segment).places(token), np.array(segment["ends"])
+        document = np.searchsorted(ends, places, "right")
+        return pa.record_batch({
+            "doc_id": pa.array(segment["doc_ids"], pa.int64()).take(pa.array(document)),
+            "position": places - np.concatenate(([0], ends))[document], "place": places + segment["first"]})
+
+    return map_arrow(stored_segments(spark, path, "n_ids", "doc_ids", "ends", "zeros", "planes", "counts"), find,
+                     "doc_id long, position long, place long", rows=1)
+
+
 def read_tokens(spark: SparkSession, path: str) -> DataFrame:
     """Every stored document: ``doc_id``, ``start`` (ids before it in the whole store), ``n_tokens``, ``ids_crc32``.
 
     The checksum is that of the ids as little-endian unsigned 32-bit integers.
     """
-    stored = spark.read.schema(SEGMENT).parquet(path)
-    # one row for each file
-    starts = stored.groupBy("file").agg(F.sum("n_ids").alias("size")).select(
-        "file", (F.sum("size").over(Window.orderBy("file")) - F.col("size")).alias("before"))
-    placed = stored.join(F.broadcast(starts), "file").select(
-        (F.col("before") + F.col("first")).alias("first"), "n_ids", "doc_ids", "ends", "zeros", "planes")
+    placed = stored_segments(spark, path, "n_ids", "doc_ids", "ends", "zeros", "planes")
 
     def documents(batch: pa.RecordBatch) -> pa.RecordBatch:
         row = batch.to_pylist()[0]

@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from quarry.llm.bpe import Bpe, encode_documents, read_description
-from quarry.llm.token_store import WaveletMatrix, read_tokens, write_tokens
+from quarry.llm.token_store import WaveletMatrix, count_tokens, find_token, read_tokens, tokens_at, write_tokens
 
 # made up for the test: white space of all kinds, marks, capitals with special rules, special tokens
 ODD = ["", None, " ", "ΣΑΣ σας İstanbul", "a<|endoftext|>b <|startoftext|>", "\x1cab\x1d c\x85d e", "don't I'LL 's",
@@ -59,12 +59,25 @@ def test_documents_with_odd_rows(spark, library, scratch):
         assert tuple(row) == (doc_id, start, len(ids), zlib.crc32(ids))
         start += len(ids)
 
+    # lookups in the files, against the plain list
+    plain = [(doc_id, i, t) for doc_id, ids in sorted((r[0], e) for r, e in zip(rows, expected)) for i, t in enumerate([*ids, 1])]
+    path, values = f"{scratch}/ids", [t for *_, t in plain]
+    common = max(set(values), key=values.count)
+    places = [0, 7, len(plain) - 1, len(plain), -1, 7]
+    assert sorted(map(tuple, tokens_at(spark, path, places).collect())) == [(p, values[p]) for p in sorted({*places[:3]})]
+    assert dict(count_tokens(spark, path, [1, common, 49_000, 10**9]).collect()) == {
+        t: values.count(t) for t in (1, common, 49_000, 10**9)}
+    for token in (1, common, 10**9):
+        assert sorted(map(tuple, find_token(spark, path, token).collect()), key=lambda r: r[2]) == [
+            (doc_id, i, place) for place, (doc_id, i, t) in enumerate(plain) if t == token]
+
 
 def test_empty_table(spark, scratch):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert encode_documents(docs).count() == 0
     write_tokens(docs, f"{scratch}/ids")
     assert read_tokens(spark, f"{scratch}/ids").count() == 0
+    assert find_token(spark, f"{scratch}/ids", 1).count() == 0
 
 
 @settings(max_examples=60, deadline=None)
@@ -77,4 +90,5 @@ def test_wavelet_matrix_equals_the_list(values):
         assert matrix[place] == value
         assert matrix.count(value, 0, place) == values[:place].count(value)
         assert matrix.select(value, values[:place].count(value)) == place
-    assert matrix.count(99_999_999) == 0
+        assert matrix.places(value).tolist() == [i for i, v in enumerate(values) if v == value]
+    assert matrix.count(99_999_999) == 0 and matrix.places(99_999_999).tolist() == []
