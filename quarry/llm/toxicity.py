@@ -182,10 +182,11 @@ def toxic_stems(labelled: DataFrame, restorer: Restorer) -> dict[str, float]:
     found = {}
     for n, shorter in zip(STEMS, (0, *STEMS)):
         usual = chance(F.col("t") - F.col("toxic"), F.col("c") - F.col("clean"), F.col("u"))
-        level = (evidence.where(F.length("stem") == n).withColumn("start", F.left("stem", F.lit(shorter)))
-                 .join(known, "start").withColumn("usual", usual)
-                 .withColumn("chance", chance(F.col("toxic"), F.col("clean"), F.col("usual")))
-                 .withColumn("above", chance(F.col("t"), F.col("c"), F.col("u"))))
+        level = stored(
+            evidence.where(F.length("stem") == n).withColumn("start", F.left("stem", F.lit(shorter)))
+            .join(known, "start").withColumn("usual", usual)
+            .withColumn("chance", chance(F.col("toxic"), F.col("clean"), F.col("usual")))
+            .withColumn("above", chance(F.col("t"), F.col("c"), F.col("u"))), "stem_chances")
         found |= dict(level.where("chance >= 0.5 OR above >= 0.5").select("stem", "chance").collect())
         known = level.select(F.col("stem").alias("start"), F.col("toxic").alias("t"), F.col("clean").alias("c"),
                              F.col("usual").alias("u"))
