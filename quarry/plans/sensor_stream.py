@@ -14,6 +14,7 @@ from quarry.session import use_utc, work_dir
 from quarry.sources.messages import replay_topics
 from quarry.streaming import percentiles
 from quarry.streaming import sensors as stream
+from quarry.streaming import upkeep
 
 
 def run(spark: SparkSession, base: str, outputs=stream.ALL_OUTPUTS) -> str:
@@ -54,3 +55,14 @@ def sensor_percentiles(spark: SparkSession, base: str) -> DataFrame:
     out = work_dir(spark, "sensor_percentiles")
     percentiles.run_percentile_stream(replay_topics(spark, base, "sensor_messages"), out, f"{out}/_checkpoint")
     return percentiles.read_percentiles(spark, out)
+
+
+def sensor_archive_upkeep(spark: SparkSession, base: str, as_of: str = "2024-03-11 06:00:00", keep_days: int = 7) -> DataFrame:
+    """Archive the stream, then delete expired hours and old summaries and merge small files; returns the hours that remain."""
+    use_utc(spark)
+    out = work_dir(spark, "sensor_upkeep")
+    keeper = upkeep.ArchiveUpkeep(spark, out)
+    stream.run_sensor_stream(replay_topics(spark, base, "sensor_messages"), out, f"{out}/_checkpoint",
+                             outputs=("archive", "summary"))
+    keeper.run(as_of, keep_days)
+    return upkeep.kept_hours(spark, out)

@@ -58,11 +58,15 @@ def merge_version(new: DataFrame, base: str, version: int, schema: str,
     return read_version(spark, base, version, schema)
 
 
+def remove_folder(spark: SparkSession, folder: str) -> None:
+    """Delete a folder (only for folders the caller wrote itself)."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def remove_version(spark: SparkSession, base: str, version: int) -> None:
     """Delete one version folder (only for versions the caller wrote itself)."""
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(f"{base}/version={version}")
-    path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+    remove_folder(spark, f"{base}/version={version}")
 
 
 class RunVersions:

@@ -11,6 +11,7 @@ from quarry.plans import messaging, purchase_streams, sales, sales_stream, senso
 from quarry.sources.messages import replay_topics
 from quarry.streaming import percentiles
 from quarry.streaming import sensors as sensor_stream
+from quarry.streaming import upkeep
 from tests.helpers import assert_same_rows, data_dir, duckdb_rows, spark_rows
 
 
@@ -299,3 +300,29 @@ def test_a_sensor_takes_no_more_room_with_more_readings(spark):
         "if(id < 20000, 'few', 'many') AS sensorId", "cast(rand(1) AS float) AS temperature", "cast(1 AS float) AS humidity")
     size = {r.sensorId: len(r.temperature) for r in percentiles.sketch_state(valid).collect()}
     assert size["many"] < 1.2 * size["few"]
+
+
+def test_upkeep_keeps_the_same_hours_after_restart_and_repetition(spark, scratch):
+    src, as_of = data_dir("sf0.001"), "2024-03-11 06:00:00"
+    inp, out = os.path.join(scratch, "in"), os.path.join(scratch, "out")
+    valid = sensors.valid_readings(sensors.readings(spark, src)).withColumn("hour", F.date_trunc("hour", "event_time"))
+    hours = valid.groupBy("hour").agg(F.count("*").alias("n"), F.count_distinct("sensorId"))
+    expected = spark_rows(hours.where("hour + INTERVAL 1 HOUR > TIMESTAMP '2024-03-11 06:00:00' - INTERVAL 7 DAYS"))
+    assert 0 < len(expected) < hours.count()
+
+    split_table(src, inp, "sensor_messages", 3, keep=2)
+    first = upkeep.ArchiveUpkeep(spark, out)
+    run_sensors(spark, inp, out)
+    first.run(as_of, 7)
+    assert [len([n for n in os.listdir(f"{out}/{name}") if n.startswith("version")]) for name in upkeep.SUMMARIES] == [1, 1, 1]
+    split_table(src, inp, "sensor_messages", 3)
+    second = upkeep.ArchiveUpkeep(spark, out)  # another process goes on with the stream
+    run_sensors(spark, inp, out)
+    for _ in range(2):
+        second.run(as_of, 7)
+        found = upkeep.kept_hours(spark, out)
+        assert_same_rows(spark_rows(found.drop("file_count")), expected)
+        assert {r.file_count for r in found.collect()} == {1}
+    assert_same_rows(spark_rows(sensor_stream.read_summary(spark, out)), spark_rows(batch_summary(spark, src)), places=12)
+    kept = upkeep.read_kept(spark, out)
+    assert kept.count() == kept.select("partition", "offset").distinct().count() == sum(r[1] for r in expected)
