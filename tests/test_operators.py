@@ -1,6 +1,7 @@
 """Operators on small rows built here, including odd ones."""
 
 import datetime as dt
+import os
 import random
 
 import pytest
@@ -14,6 +15,8 @@ from quarry.operators.joins import flag_reference, join_lookup_default
 from quarry.operators.layout import cached, partition_profile, write_copies
 from quarry.operators.windows import silent_periods
 from quarry.plans import messaging
+from quarry.session import MERGE_PARTITIONS
+from quarry.sources.files import read_partitioned, write_partitioned
 from quarry.sources.messages import as_messages
 
 MSG = "topic string, `partition` int, `offset` bigint, `timestamp` timestamp, key binary, value binary"
@@ -158,3 +161,14 @@ def test_times_and_amounts_at_their_limits(spark):
     assert [str(r[0]) for r in amounts.select(money("x")).collect()] == ["1.01", "None", "None", "None"]
     with pytest.raises(Exception, match="NUMERIC_VALUE_OUT_OF_RANGE"):
         spark.createDataFrame([(1e17,)], "x double").select(money("x")).collect()
+
+
+def test_small_folders_are_written_by_many_tasks(spark, scratch):
+    rows = spark.range(300).selectExpr("id % 60 AS k", "id")
+    merging = spark.conf.get(MERGE_PARTITIONS)
+    write_partitioned(rows, f"{scratch}/out", ["k"])
+    back = read_partitioned(spark, f"{scratch}/out", "k bigint, id bigint")
+    assert sorted(map(tuple, back.select("k", "id").collect())) == sorted((i % 60, i) for i in range(300))
+    files = [name for _, _, names in os.walk(f"{scratch}/out") for name in names if name.startswith("part-")]
+    assert len(files) == 60 and len({name.split("-")[1] for name in files}) > 4
+    assert spark.conf.get(MERGE_PARTITIONS) == merging
