@@ -79,6 +79,31 @@ def test_factors_predict_tastes(spark):
     assert RatingModel(spark.createDataFrame([], schema)).predict(spark.createDataFrame(later[:3], schema), 0.5, 5.0).count() == 3
 
 
+def test_best_items_are_those_of_all_pairs_without_scoring_them_all(spark, monkeypatch):
+    rng = np.random.default_rng(3)
+    users, items = rng.normal(size=(60, 4)).round(3), (rng.normal(size=(400, 4)) * rng.random((400, 1)) ** 3).round(3)
+    lifts = rng.normal(size=400).round(2)
+    model = RatingModel.__new__(RatingModel)
+    model.mean, model.rank, model.trust = 3.0, 4, (0.2, 0.4)
+    model.users = spark.createDataFrame([(u, 0.5, row.tolist()) for u, row in enumerate(users)], "user long, lift double, factors array<float>")
+    # the last items have no ratings, so nothing is known of them
+    model.items = spark.createDataFrame([(i, float(lifts[i]), items[i].tolist()) for i in range(380)], "item long, lift double, factors array<float>")
+    lifts[380:], items[380:] = 0, 0
+    rated = [(u, int(i)) for u in range(60) for i in rng.choice(400, 40, replace=False)]
+
+    pairs, scored = [], RatingModel.scored
+    monkeypatch.setattr(RatingModel, "scored", lambda self, u, i, *sizes: pairs.append(u.count() * i.count()) or scored(self, u, i, *sizes))
+    found = model.best_items(spark.range(400).select(F.col("id").alias("item")), spark.createDataFrame(rated, "user long, item long"),
+                             5, block_users=25, block_items=10).collect()
+    scores = 0.4 * users.astype("f4").astype(float) @ items.astype("f4").astype(float).T + 0.2 * lifts
+    for u, i in rated:
+        scores[u, i] = -np.inf
+    expected = {(u, r + 1, int(i)) for u in range(60) for r, i in enumerate(np.argsort(-scores[u], kind="stable")[:5])}
+    assert {(r.user, r.rank, r.item) for r in found} == expected
+    assert all(abs(r.score - (scores[r.user, r.item] + 0.2 * 0.5 + 3.0)) < 1e-9 for r in found)
+    assert len(pairs) > 1 and sum(pairs) < 60 * 400 / 2
+
+
 def test_recommendations_of_the_tables(spark, scratch):
     base = data_dir("sf0.001")
     ratings, movies = read_table(spark, base, "ratings"), read_table(spark, base, "movies")
