@@ -15,7 +15,7 @@ from quarry.operators.joins import flag_reference, join_lookup_default
 from quarry.operators.layout import cached, partition_profile, write_copies
 from quarry.operators.windows import silent_periods
 from quarry.plans import messaging
-from quarry.session import MERGE_PARTITIONS
+from quarry.session import MERGE_PARTITIONS, setting
 from quarry.sources.files import read_partitioned, write_partitioned
 from quarry.sources.messages import as_messages
 
@@ -172,3 +172,13 @@ def test_small_folders_are_written_by_many_tasks(spark, scratch):
     files = [name for _, _, names in os.walk(f"{scratch}/out") for name in names if name.startswith("part-")]
     assert len(files) == 60 and len({name.split("-")[1] for name in files}) > 4
     assert spark.conf.get(MERGE_PARTITIONS) == merging
+
+
+
+def test_a_failed_write_leaves_no_rows_in_place(spark, scratch):
+    # the folder written last holds a date that Parquet refuses
+    last = spark.range(100).where(F.pmod(F.hash("id"), F.lit(8)) == 7).first().id
+    rows = spark.range(100).select("id", F.when(F.col("id") == last, F.lit("1001-01-01")).otherwise("2024-01-01").cast("date").alias("day"))
+    with setting(spark, "spark.sql.parquet.datetimeRebaseModeInWrite", "EXCEPTION"), pytest.raises(Exception):
+        write_partitioned(rows, f"{scratch}/out", ["id"])
+    assert not [name for _, _, names in os.walk(f"{scratch}/out") for name in names if name.startswith("part-")]
