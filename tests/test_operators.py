@@ -16,7 +16,7 @@ from quarry.operators.layout import cached, partition_profile, write_copies
 from quarry.operators.windows import silent_periods
 from quarry.plans import messaging
 from quarry.session import MERGE_PARTITIONS, setting
-from quarry.sources.files import read_partitioned, write_partitioned
+from quarry.sources.files import GROUPS_PER_PARENT, read_partitioned, write_partitioned
 from quarry.sources.messages import as_messages
 
 MSG = "topic string, `partition` int, `offset` bigint, `timestamp` timestamp, key binary, value binary"
@@ -174,6 +174,15 @@ def test_small_folders_are_written_by_many_tasks(spark, scratch):
     assert spark.conf.get(MERGE_PARTITIONS) == merging
 
 
+def test_folders_of_one_parent_are_written_by_few_tasks(spark, scratch):
+    rows = spark.range(400).selectExpr("1 AS a", "id % 200 AS b", "id")
+    with setting(spark, "spark.sql.shuffle.partitions", "100"):
+        write_partitioned(rows, f"{scratch}/out", ["a", "b"])
+    back = read_partitioned(spark, f"{scratch}/out", "a int, b bigint, id bigint")
+    assert sorted(map(tuple, back.select("a", "b", "id").collect())) == sorted((1, i % 200, i) for i in range(400))
+    files = [name for _, _, names in os.walk(f"{scratch}/out/a=1") for name in names if name.startswith("part-")]
+    assert len(files) == 200 and 4 < len({name.split("-")[1] for name in files}) <= GROUPS_PER_PARENT
+
 
 def test_a_failed_write_leaves_no_rows_in_place(spark, scratch):
     # the folder written last holds a date that Parquet refuses
