@@ -191,3 +191,9 @@ def test_a_failed_write_leaves_no_rows_in_place(spark, scratch):
     with setting(spark, "spark.sql.parquet.datetimeRebaseModeInWrite", "EXCEPTION"), pytest.raises(Exception):
         write_partitioned(rows, f"{scratch}/out", ["id"])
     assert not [name for _, _, names in os.walk(f"{scratch}/out") for name in names if name.startswith("part-")]
+
+
+def test_small_folders_hold_no_checksum_files(spark, scratch):
+    write_partitioned(spark.range(20).selectExpr("id AS k", "id"), f"{scratch}/out", ["k"])
+    names = [name for folder, _, names in os.walk(f"{scratch}/out") if "k=" in folder for name in names]
+    assert len(names) == 20 and not [name for name in names if name.endswith(".crc")]
