@@ -82,25 +82,25 @@ def _decode_batches(batches, fields: tuple, col: str, arrow_schema):
     names = [f[0] for f in fields]
     for batch in batches:
         values = batch.column(batch.schema.get_field_index(col)).to_pylist()
-        cols = {n: [] for n in names}
-        ok = []
+        rows = []
         for raw in values:
-            msg = None
+            row = None
             if raw is not None:
                 msg = cls()
                 try:
                     msg.ParseFromString(raw)
-                    if len(unknown_fields.UnknownFieldSet(msg)) and not msg.ListFields():
-                        msg = None
+                    row = [getattr(msg, n) for n in names]
+                    # a value other than its default shows that a declared field is there
+                    if not any(row) and len(unknown_fields.UnknownFieldSet(msg)) and not msg.ListFields():
+                        row = None
                 except Exception:
-                    msg = None
-            ok.append(msg is not None)
-            for n in names:
-                cols[n].append(getattr(msg, n) if msg is not None else None)
+                    row = None
+            rows.append(row)
+        ok = [row is not None for row in rows]
         arrays = list(batch.columns)
         first = len(arrays)
-        for i, n in enumerate(names):
-            arrays.append(pa.array(cols[n], type=arrow_schema.field(first + i).type))
+        for i in range(len(names)):
+            arrays.append(pa.array([row and row[i] for row in rows], type=arrow_schema.field(first + i).type))
         arrays.append(pa.array(ok, type=pa.bool_()))
         yield pa.RecordBatch.from_arrays(arrays, schema=arrow_schema)
 

@@ -3,13 +3,14 @@ replayed batch all end with the batch result."""
 
 import os
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from quarry.plans import messaging, purchase_streams, sales, sales_stream, sensors
 from quarry.sources.messages import replay_topics
-from quarry.streaming import percentiles
+from quarry.streaming import percentiles, seen
 from quarry.streaming import sensors as sensor_stream
 from quarry.streaming import upkeep
 from tests.helpers import assert_same_rows, data_dir, duckdb_rows, spark_rows
@@ -326,3 +327,19 @@ def test_upkeep_keeps_the_same_hours_after_restart_and_repetition(spark, scratch
     assert_same_rows(spark_rows(sensor_stream.read_summary(spark, out)), spark_rows(batch_summary(spark, src)), places=12)
     kept = upkeep.read_kept(spark, out)
     assert kept.count() == kept.select("partition", "offset").distinct().count() == sum(r[1] for r in expected)
+
+
+def test_messages_travel_in_packs_of_one_stretch(monkeypatch):
+    offsets = [5, 2 * seen.STRETCH, 6, 5, 7]
+    batch = pa.RecordBatch.from_pydict({
+        "topic": ["t"] * 5, "partition": pa.array([0, 0, 0, 0, None], pa.int32()), "offset": offsets,
+        "value": [b"a", b"b", b"c", b"a", b"d"], "stretch": [o // seen.STRETCH for o in offsets]})
+    packs = pa.Table.from_batches(seen.pack_stretches([batch]))
+    assert packs.select(seen.STRETCH_KEYS).to_pylist() == [
+        {"topic": "t", "partition": p, "stretch": s} for p, s in ((0, 0), (0, 2), (None, 0))]
+    messages = pa.Table.from_batches(seen.unpack_messages(packs.select(["messages"]).to_batches()))
+    assert messages["offset"].to_pylist() == [5, 6, 5, 2 * seen.STRETCH, 7]
+    assert messages["value"].to_pylist() == [b"a", b"c", b"a", b"b", b"d"]
+
+    monkeypatch.setattr(seen, "PACK_BYTES", 1)  # large messages travel alone
+    assert sum(part.num_rows for part in seen.pack_stretches([batch])) == 5
