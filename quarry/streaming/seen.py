@@ -94,32 +94,44 @@ class SeenOffsets(StatefulProcessor):
         self.ranges = handle.getValueState("ranges", "starts array<bigint>, ends array<bigint>")
 
     def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
-        import pandas as pd
-        import pyarrow as pa
-
         kept = self.ranges.get() if self.ranges.exists() else ([], [])
         starts, ends = (np.array(part, np.int64) for part in kept)
-        known = starts
-        for packed in (packed for frame in rows for packed in frame["messages"]):
-            messages = unpack(packed)
-            offsets, first = np.unique(messages.column("offset").to_numpy(zero_copy_only=False), return_index=True)
+        known = starts, ends
+        for frame in rows:
+            frame = frame.drop_duplicates("offset")
+            offsets = frame["offset"].to_numpy()
             place = np.searchsorted(starts, offsets, side="right") - 1
             new = (place < 0) | (offsets >= ends[place]) if len(starts) else np.ones(len(offsets), bool)
             if new.any():
                 starts, ends = added(starts, ends, offsets[new])
-                whole = new.all() and len(new) == messages.num_rows
-                yield pd.DataFrame({"messages": [packed if whole else pack(messages.take(pa.array(np.sort(first[new]))))]})
-        if starts is not known:
+                yield frame[new]
+        if starts is not known[0]:
             self.ranges.update((starts.tolist(), ends.tolist()))
 
     def close(self) -> None:
         pass
 
 
+class SeenInPacks(SeenOffsets):
+    """Passes on packs with each offset of their stretch once."""
+
+    def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
+        import pandas as pd
+        import pyarrow as pa
+
+        def offsets() -> Iterator[pd.DataFrame]:
+            for packed in (packed for frame in rows for packed in frame["messages"]):
+                self.messages = unpack(packed)
+                yield pd.DataFrame({"offset": self.messages.column("offset").to_numpy(zero_copy_only=False)})
+
+        for new in super().handleInputRows(key, offsets(), timerValues):
+            yield pd.DataFrame({"messages": [pack(self.messages.take(pa.array(new.index.to_numpy())))]})
+
+
 def unseen_messages(messages: DataFrame) -> DataFrame:
     """Each (topic, partition, offset) of a stream once, whatever the order and the batches in which messages come."""
     use_state_on_disk(messages.sparkSession)
     stretches = messages.withColumn("stretch", F.floor(F.col("offset") / STRETCH))
     packs = stretches.mapInArrow(pack_stretches, "topic string, `partition` int, stretch bigint, messages binary")
-    unseen = packs.groupBy(*STRETCH_KEYS).transformWithStateInPandas(SeenOffsets(), "messages binary", "Append", "None")
+    unseen = packs.groupBy(*STRETCH_KEYS).transformWithStateInPandas(SeenInPacks(), "messages binary", "Append", "None")
     return unseen.mapInArrow(unpack_messages, messages.schema)
